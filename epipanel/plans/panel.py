@@ -47,25 +47,31 @@ class LookupMissError(ValueError):
 
 # ---------------------------------------------------------------- levels
 
+def label_counties(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add ``name = '<code>, <county>'`` from the lookup code of each row's jurisdiction.
+
+    A jurisdiction missing from the lookup fails the job, naming it.
+    """
+    codes = lookup.select(F.col("state_name").alias("_lk_name"), F.col("state_code").alias("_lk_code"))
+    joined = rows.join(codes, rows["state"] == codes["_lk_name"], "left")
+    missing = F.when(
+        F.col("_lk_code").isNull(),
+        F.raise_error(F.concat(F.lit("county jurisdiction missing from the code lookup: "),
+                               F.coalesce(F.col("state"), F.lit("<null>")))),
+    ).cast("string")
+    label = F.coalesce(F.concat(F.col("_lk_code"), F.lit(", "), F.col("county")), missing)
+    return joined.withColumn("name", label).drop("_lk_name", "_lk_code")
+
+
 def county_panel_from(cases_long: DataFrame, deaths_long: DataFrame, lookup: DataFrame) -> DataFrame:
     """County rows: cases left-joined with deaths/pop, labelled '<code>, <county>'.
 
-    A county whose jurisdiction is missing from the lookup fails the job with
-    the jurisdiction's name in the error.
+    Deaths rows without a cases row are lost; several matches give several rows.
     """
     keys = ["code", "county", "state", "date"]
     joined = cases_long.join(deaths_long, keys, "left")
-    labelled = joined.join(lookup, joined["state"] == lookup["state_name"], "left")
-    missing = F.when(
-        F.col("state_code").isNull(),
-        F.raise_error(F.concat(F.lit("county jurisdiction missing from the code lookup: "),
-                               F.coalesce(F.col("state"), F.lit("<null>")))),
-    )
-    return labelled.select(
-        F.lit("county").alias("type"),
-        "code",
-        F.coalesce(F.concat(F.col("state_code"), F.lit(", "), F.col("county")), missing.cast("string")).alias("name"),
-        "date", "pop", "cases", "deaths",
+    return label_counties(joined, lookup).select(
+        F.lit("county").alias("type"), "code", "name", "date", "pop", "cases", "deaths",
     )
 
 
@@ -249,3 +255,52 @@ def county_panel_export(
     (out.repartition("state_code", salt)
         .write.mode("overwrite").partitionBy("state_code").parquet(target))
     return spark.read.schema(out.schema).parquet(target).select(*cols)
+
+
+def _entity_digest(df: DataFrame) -> DataFrame:
+    """Per (type, name): row count and an order-free digest of every column."""
+    h = F.xxhash64(*[F.col(c) for c in PANEL_COLUMNS]).cast("decimal(38,0)")
+    return df.groupBy("type", "name").agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h"))
+
+
+def panel_incremental_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: AsOf = None,
+    path: str | None = None,
+    buckets: int = 64,
+) -> DataFrame:
+    """Refresh the stored panel from the current feeds, rewriting only the
+    storage partitions that hold changed entities; the result equals a full rebuild.
+
+    The stored table is partitioned by ``type`` and a hash bucket of the entity.
+    Per-entity digests of the stored and the rebuilt rows find the changed
+    entities; only their (type, bucket) partitions are overwritten (dynamic
+    partition overwrite), so unchanged entities are never rewritten.
+    """
+    target = path or output_path(spark, "unified_panel_incremental", tables_dir)
+    fresh = build_unified_panel(spark, tables_dir, as_of).withColumn(
+        "bucket", F.pmod(F.xxhash64("type", "name"), F.lit(buckets)).cast("int"))
+    schema = fresh.schema
+    try:
+        stored = spark.read.schema(schema).parquet(target)
+        stored.limit(1).collect()
+        have_stored = True
+    except Exception:
+        have_stored = False
+    if have_stored:
+        old, new = _entity_digest(stored), _entity_digest(fresh)
+        diff = old.join(new, ["type", "name"], "full").where(
+            ~(old["n"].eqNullSafe(new["n"]) & old["h"].eqNullSafe(new["h"])))
+        bucket_of = F.pmod(F.xxhash64("type", "name"), F.lit(buckets)).cast("int")
+        # At most (levels x buckets) small values: the partitions to rewrite.
+        touched = [(r["type"], r["bucket"]) for r in diff.select("type", bucket_of.alias("bucket")).distinct().collect()]
+        if touched:
+            wanted = F.lit(False)
+            for t, b in touched:
+                wanted = wanted | ((F.col("type") == t) & (F.col("bucket") == b))
+            (fresh.where(wanted).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("type", "bucket").parquet(target))
+    else:
+        fresh.write.mode("overwrite").partitionBy("type", "bucket").parquet(target)
+    return spark.read.schema(schema).parquet(target).select(*PANEL_COLUMNS)
