@@ -21,6 +21,7 @@ from epipanel.functions.text import canonical_country, canonical_state, clean_na
 from epipanel.operators.reduce import first_by_order, sum_by_key
 from epipanel.operators.reshape import columns_from, wide_to_long
 from epipanel.operators.series import fill_calendar
+from epipanel.plans import sqltext as _s
 from epipanel.sources.tables import (
     COUNTY_DAY_OFFSET,
     read_feed,
@@ -380,3 +381,88 @@ def country_population_from(pages: DataFrame) -> DataFrame:
 def country_population_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country populations from the country population pages."""
     return country_population_from(read_feed(spark, tables_dir, "population_pages"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STATE_LOOKUP_SQL = f"SELECT {_s.clean('state_code')} AS state_code, state_name FROM state_postal"
+
+COUNTY_CASES_LONG_SQL = f"""
+WITH kept AS (SELECT * EXCLUDE (UID, iso2, iso3, code3, Country_Region, Lat, Long_, Combined_Key)
+              FROM county_cases_wide WHERE FIPS IS NOT NULL AND Admin2 IS NOT NULL),
+long AS (SELECT * FROM kept UNPIVOT INCLUDE NULLS (cases FOR day IN (COLUMNS('^d_'))))
+SELECT {_s.pad('FIPS', 5)} AS code, {_s.clean('Admin2')} AS county, {_s.clean('Province_State')} AS state,
+       {_s.day('day', 'd_%Y_%m_%d')} AS date, CAST(cases AS DOUBLE) AS cases
+FROM long
+"""
+
+COUNTY_DEATHS_LONG_SQL = f"""
+WITH kept AS (SELECT * EXCLUDE (UID, iso2, iso3, code3, Country_Region, Lat, Long_, Combined_Key)
+              FROM county_deaths_wide WHERE FIPS IS NOT NULL AND Admin2 IS NOT NULL),
+long AS (SELECT * FROM kept UNPIVOT INCLUDE NULLS (deaths FOR day IN (COLUMNS('^d_'))))
+SELECT {_s.pad('FIPS', 5)} AS code, {_s.clean('Admin2')} AS county, {_s.clean('Province_State')} AS state,
+       Population AS pop,
+       {_s.day('day', 'd_%Y_%m_%d')} AS date, CAST(deaths AS DOUBLE) AS deaths
+FROM long
+"""
+
+_DAILY_SUMMED = f"""
+SELECT name, date, sum(cases) AS cases, sum(deaths) AS deaths FROM (
+  SELECT {_s.state('state')} AS name, {_s.day('submission_date', _s.DAILY)} AS date,
+         tot_cases AS cases, tot_death AS deaths FROM state_daily)
+WHERE name IS NOT NULL AND date IS NOT NULL GROUP BY name, date
+"""
+_WEEKLY_ROWS = f"""
+SELECT {_s.state('state')} AS name, {_s.day('date_updated', _s.DAILY)} AS date,
+       tot_cases AS cases, tot_deaths AS deaths FROM state_weekly
+"""
+
+
+def _gap_filled(union_sql: str) -> str:
+    return f"""
+WITH u AS ({union_sql}),
+grid AS (
+  SELECT n.name, CAST(g.date AS DATE) AS date
+  FROM (SELECT DISTINCT name FROM u WHERE name IS NOT NULL) n,
+       (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS date FROM u) g)
+SELECT grid.name, grid.date, u.cases, u.deaths
+FROM grid LEFT JOIN u ON grid.name = u.name AND grid.date = u.date
+"""
+
+
+STATE_CASES_DEATHS_SPLICED_SQL = _gap_filled(
+    f"SELECT * FROM ({_DAILY_SUMMED}) UNION ALL "
+    f"SELECT * FROM ({_WEEKLY_ROWS}) WHERE date >= DATE '{CUTOVER}' AND name IS NOT NULL")
+
+STATE_CASES_DEATHS_RECONCILED_SQL = _gap_filled(
+    f"SELECT * FROM ({_DAILY_SUMMED}) WHERE date < DATE '{CUTOVER}' UNION ALL "
+    f"SELECT name, date, sum(cases), sum(deaths) FROM ({_WEEKLY_ROWS}) "
+    f"WHERE date >= DATE '{CUTOVER}' AND name IS NOT NULL GROUP BY name, date")
+
+STATE_TESTS_DAILY_SQL = f"""
+SELECT name, date, sum(tests) AS tests FROM (
+  SELECT {_s.state(_s.tokens_null('state'))} AS name, {_s.day('date', _s.SLASHED)} AS date,
+         total_results_reported AS tests FROM state_tests)
+WHERE name IS NOT NULL GROUP BY name, date
+"""
+
+STATE_HOSP_DAILY_SQL = f"""
+SELECT name, date, sum(part) AS hosp FROM (
+  SELECT {_s.state('state')} AS name, {_s.day('date', _s.SLASHED)} AS date,
+         {HOSP_ADULT} + {HOSP_CHILD} AS part FROM state_hosp)
+WHERE name IS NOT NULL GROUP BY name, date
+"""
+
+COUNTRY_DAILY_CLEAN_SQL = f"""
+SELECT iso_code AS code, {_s.country('location')} AS name, {_s.day('date', _s.ISO)} AS date,
+       total_cases AS cases, total_deaths AS deaths, total_tests AS tests,
+       hosp_patients AS hosp, total_vaccinations AS vaccinations
+FROM country_daily
+"""
+
+LEGACY_STATE_DAILY_SQL = f"""
+SELECT {_s.pad('fips', 2)} AS code, {_s.clean('state')} AS name,
+       CAST(strptime(CAST(date AS VARCHAR), '%Y%m%d') AS DATE) AS date,
+       positive AS cases, death AS deaths, totalTestResults AS tests, hospitalizedCurrently AS hosp
+FROM state_legacy
+"""

@@ -18,6 +18,7 @@ from epipanel.functions.dates import day_number
 from epipanel.operators.reduce import last_by_order, largest_per_key
 from epipanel.operators.series import add_series_stats, forward_fill, series_window
 from epipanel.plans import feeds, panel
+from epipanel.plans import sqltext as _s
 from epipanel.plans.feeds import AsOf
 
 DEFAULT_DAY = "2022-01-15"
@@ -461,3 +462,96 @@ def population_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
         "name", "county_pop", "page_pop",
         F.when(F.col("page_pop") != 0, F.try_divide("county_pop", "page_pop")).alias("ratio"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TEST_POSITIVITY_DAILY_SQL = f"""
+SELECT name, date, positive, total,
+       CASE WHEN total <> 0 THEN positive / total END AS positivity
+FROM (
+  SELECT name, date,
+         sum(CASE WHEN overall_outcome = 'Positive' THEN total_results_reported END) AS positive,
+         sum(total_results_reported) AS total
+  FROM (SELECT {_s.state(_s.tokens_null('state'))} AS name, {_s.day('date', _s.SLASHED)} AS date,
+               overall_outcome, total_results_reported FROM state_tests)
+  WHERE name IS NOT NULL GROUP BY name, date)
+"""
+
+HOSP_BED_OCCUPANCY_SQL = f"""
+SELECT name, date, hosp, beds, CASE WHEN beds <> 0 THEN hosp / beds END AS occupancy
+FROM (
+  SELECT name, date, sum(part) AS hosp, sum(inpatient_beds) AS beds
+  FROM (SELECT {_s.state('state')} AS name, {_s.day('date', _s.SLASHED)} AS date, inpatient_beds,
+               {feeds.HOSP_ADULT} + {feeds.HOSP_CHILD} AS part FROM state_hosp)
+  WHERE name IS NOT NULL GROUP BY name, date)
+"""
+
+VACCINE_TYPE_MIX_SQL = f"""
+WITH d AS (
+  SELECT state, date, Vaccine_Type AS vaccine_type, max(Doses_admin) AS doses
+  FROM (SELECT {_s.clean('Province_State')} AS state, {_s.day('Date', _s.ISO)} AS date, Vaccine_Type, Doses_admin
+        FROM state_vaccinations)
+  WHERE state IS NOT NULL GROUP BY ALL),
+t AS (SELECT state, date, doses AS total FROM d WHERE vaccine_type = 'All')
+SELECT d.state, d.date, d.vaccine_type, d.doses, t.total,
+       CASE WHEN t.total <> 0 THEN d.doses / t.total END AS share
+FROM d LEFT JOIN t ON d.state = t.state AND d.date = t.date
+WHERE d.vaccine_type <> 'All'
+"""
+
+CONTINENT_DAILY_TOTALS_SQL = """
+WITH r AS (SELECT iso_code, continent, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date,
+                  total_cases, total_deaths
+           FROM country_daily WHERE continent IS NOT NULL AND iso_code IS NOT NULL),
+r2 AS (SELECT * FROM r WHERE date IS NOT NULL),
+v AS (SELECT iso_code, date, max(total_cases) AS cases, max(total_deaths) AS deaths FROM r2 GROUP BY ALL),
+m AS (SELECT DISTINCT continent, iso_code, date FROM r2)
+SELECT m.continent, m.date, sum(v.cases) AS cases, sum(v.deaths) AS deaths,
+       count(v.cases) AS countries
+FROM m JOIN v USING (iso_code, date) GROUP BY m.continent, m.date
+"""
+
+AGGREGATE_MEMBER_CHECK_SQL = """
+WITH r AS (SELECT *, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS d FROM country_daily),
+mem AS (SELECT iso_code, d, max(total_cases) AS v FROM r
+        WHERE d IS NOT NULL AND continent IS NOT NULL AND NOT starts_with(iso_code, 'AGG_') GROUP BY ALL),
+wld AS (SELECT d, max(total_cases) AS v FROM r WHERE d IS NOT NULL AND iso_code = 'AGG_WRL' GROUP BY d),
+days AS (SELECT d FROM mem UNION SELECT d FROM wld),
+ms AS (SELECT d, sum(v) AS member_cases, count(v) AS members FROM mem GROUP BY d)
+SELECT days.d AS date, wld.v AS world_cases, ms.member_cases, coalesce(ms.members, 0) AS members,
+       wld.v - ms.member_cases AS diff,
+       CASE WHEN wld.v <> 0 THEN ms.member_cases / wld.v END AS ratio
+FROM days LEFT JOIN wld USING (d) LEFT JOIN ms USING (d)
+"""
+
+WEEKLY_STATE_SUMMARY_SQL = f"""
+WITH r AS ({feeds.STATE_CASES_DEATHS_RECONCILED_SQL}),
+w AS (
+  SELECT name, CAST(date_trunc('week', date) AS DATE) AS week_start,
+         arg_max(cases, date) FILTER (WHERE cases IS NOT NULL) AS cases_end,
+         arg_max(deaths, date) FILTER (WHERE deaths IS NOT NULL) AS deaths_end,
+         count(cases) + count(deaths) AS n
+  FROM r GROUP BY ALL)
+SELECT a.name, a.week_start, a.cases_end, a.deaths_end,
+       a.cases_end - b.cases_end AS new_cases, a.deaths_end - b.deaths_end AS new_deaths
+FROM w a LEFT JOIN w b ON a.name = b.name AND b.week_start = a.week_start - INTERVAL 7 DAY AND b.n > 0
+WHERE a.n > 0
+"""
+
+COUNTY_SHARE_OF_STATE_SQL = f"""
+WITH c AS ({feeds.COUNTY_CASES_LONG_SQL})
+SELECT code, county, state, date, cases, state_cases,
+       CASE WHEN state_cases <> 0 THEN cases / state_cases END AS share
+FROM (SELECT *, sum(cases) OVER (PARTITION BY state, date) AS state_cases FROM c)
+"""
+
+SPLICE_OVERLAP_CHECK_SQL = f"""
+WITH d AS ({feeds._DAILY_SUMMED}),
+w AS (SELECT name, date, sum(cases) AS cases, sum(deaths) AS deaths
+      FROM ({feeds._WEEKLY_ROWS}) WHERE name IS NOT NULL GROUP BY name, date)
+SELECT d.name, d.date, d.cases AS daily_cases, w.cases AS weekly_cases,
+       d.deaths AS daily_deaths, w.deaths AS weekly_deaths,
+       w.cases - d.cases AS cases_diff, w.deaths - d.deaths AS deaths_diff
+FROM d JOIN w ON d.name = w.name AND d.date = w.date
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.dates import try_parse_date
 from epipanel.functions.text import clean_name
 from epipanel.plans import feeds
+from epipanel.plans import sqltext as _s
 from epipanel.plans.feeds import AsOf
 from epipanel.sources.tables import read_feed
 
@@ -80,3 +81,30 @@ def reporting_delay_summary(spark: SparkSession, tables_dir: str, late_days: int
         F.sum("n_late").alias("n_late"),
         F.count(F.when(F.col("n_filed") > 1, 1)).alias("n_revised"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STATE_DAILY_LATEST_REVISION_SQL = f"""
+SELECT reporter, date, r.created_at AS created_at, r.tot_cases AS tot_cases, r.tot_death AS tot_death,
+       n_versions
+FROM (
+  SELECT reporter, date,
+         max({{'created_at': created_at, 'tot_cases': tot_cases, 'tot_death': tot_death}}) AS r,
+         count(DISTINCT created_at) AS n_versions
+  FROM (SELECT {_s.clean('state')} AS reporter, {_s.day('submission_date', _s.DAILY)} AS date,
+               created_at, tot_cases, tot_death FROM state_daily)
+  WHERE reporter IS NOT NULL GROUP BY reporter, date)
+"""
+
+REPORTING_DELAY_SUMMARY_SQL = f"""
+WITH r AS (
+  SELECT {_s.clean('state')} AS reporter, CAST(try_strptime(submission_date, '%m/%d/%Y') AS DATE) AS day,
+         created_at FROM state_daily),
+d AS (SELECT *, date_diff('day', day, CAST(created_at AS DATE)) AS delay FROM r WHERE reporter IS NOT NULL),
+k AS (SELECT reporter, day, count(DISTINCT created_at) AS nf FROM d GROUP BY ALL)
+SELECT reporter, count(*) AS n_rows, CAST(max(delay) AS INTEGER) AS max_delay,
+       count(*) FILTER (WHERE delay > 7) AS n_late,
+       (SELECT count(*) FROM k WHERE k.reporter = d.reporter AND k.nf > 1) AS n_revised
+FROM d GROUP BY reporter
+"""

@@ -30,9 +30,20 @@ from epipanel.streaming.keyed import read_latest, run_to_end
 
 
 def feed_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A feed table read as a file stream with its declared schema."""
-    return (spark.readStream.schema(FEED_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(table_path(tables_dir, name)))
+    """A feed table read as a file stream with its declared schema.
+
+    A table stored as a folder of part files is streamed as that folder; a
+    table stored as one file is streamed from its parent folder, filtered to
+    that file's name.
+    """
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
 
 def _paths(spark: SparkSession, name: str, tables_dir: str, table: str | None, checkpoint: str | None):
