@@ -6,7 +6,7 @@ Tables are registered as views under their own names.
 
 from __future__ import annotations
 
-from epipanel.plans import feeds, reports, revisions
+from epipanel.plans import audits, feeds, reports, revisions
 
 ORACLES: dict[str, str] = {
     "state_lookup": feeds.STATE_LOOKUP_SQL,
@@ -28,4 +28,5 @@ ORACLES: dict[str, str] = {
     "splice_overlap_check": reports.SPLICE_OVERLAP_CHECK_SQL,
     "state_daily_latest_revision": revisions.STATE_DAILY_LATEST_REVISION_SQL,
     "reporting_delay_summary": revisions.REPORTING_DELAY_SUMMARY_SQL,
+    "county_file_mismatch": audits.COUNTY_FILE_MISMATCH_SQL,
 }

@@ -254,6 +254,55 @@ def name_canonical_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.unionByName(county)
 
 
+# ---------------------------------------------------------------- county files
+
+# Id columns of the wide county files that must agree between the two files.
+COUNTY_ATTRIBUTES = ["FIPS", "Admin2", "Province_State"]
+
+
+def county_file_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counties (by UID) found in only one wide county file, or described
+    differently in each (FIPS, county or state name, null equal to null).
+
+    Only the id columns are read; the day columns never leave the scan.
+    """
+    sides = {}
+    for measure in ("cases", "deaths"):
+        wide = read_wide_county(spark, tables_dir, measure)
+        sides[measure] = wide.select(
+            F.col("UID").alias("uid"), F.lit(True).alias(f"in_{measure}"),
+            *[F.col(c).alias(f"{measure}_{c}") for c in COUNTY_ATTRIBUTES])
+    both = sides["cases"].join(sides["deaths"], "uid", "full_outer")
+    differ = None
+    for c in COUNTY_ATTRIBUTES:
+        d = ~F.col(f"cases_{c}").eqNullSafe(F.col(f"deaths_{c}"))
+        differ = d if differ is None else differ | d
+    issue = (F.when(F.col("in_deaths").isNull(), "cases_only")
+             .when(F.col("in_cases").isNull(), "deaths_only")
+             .when(differ, "attributes_differ"))
+    return both.select(
+        "uid", issue.alias("issue"),
+        F.col("cases_Admin2").alias("cases_county"), F.col("deaths_Admin2").alias("deaths_county"),
+        F.col("cases_Province_State").alias("cases_state"),
+        F.col("deaths_Province_State").alias("deaths_state"),
+    ).where(F.col("issue").isNotNull())
+
+
+COUNTY_FILE_MISMATCH_SQL = """
+SELECT COALESCE(c.UID, d.UID) AS uid,
+       CASE WHEN d.UID IS NULL THEN 'cases_only'
+            WHEN c.UID IS NULL THEN 'deaths_only'
+            ELSE 'attributes_differ' END AS issue,
+       c.Admin2 AS cases_county, d.Admin2 AS deaths_county,
+       c.Province_State AS cases_state, d.Province_State AS deaths_state
+FROM county_cases_wide c FULL OUTER JOIN county_deaths_wide d ON c.UID = d.UID
+WHERE c.UID IS NULL OR d.UID IS NULL
+   OR c.FIPS IS DISTINCT FROM d.FIPS
+   OR c.Admin2 IS DISTINCT FROM d.Admin2
+   OR c.Province_State IS DISTINCT FROM d.Province_State
+"""
+
+
 # ---------------------------------------------------------------- panel checks
 
 CHECKS = ["repeated_key", "null_pop", "zero_pop", "negative_change", "all_null", "series"]

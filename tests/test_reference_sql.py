@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from epipanel.oracles import ORACLES
-from epipanel.plans import feeds, reports, revisions
+from epipanel.plans import audits, feeds, reports, revisions
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
 
@@ -16,7 +16,7 @@ TABLES = [
 
 
 def job(name: str):
-    for module in (feeds, reports, revisions):
+    for module in (feeds, reports, revisions, audits):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
