@@ -162,18 +162,33 @@ def panel_stats_from(panel: DataFrame, n: int = 7) -> DataFrame:
     return add_rates(stats, RATE_COLUMNS).select(*PANEL_COLUMNS)
 
 
-def stacked_panel(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    """County, jurisdiction and country rows stacked by column name."""
-    return stack_by_name([
-        county_panel(spark, tables_dir, as_of),
-        state_panel(spark, tables_dir, as_of),
-        country_panel(spark, tables_dir, as_of),
-    ])
+LEVEL_BUILDERS = {"county": county_panel, "state": state_panel, "country": country_panel}
 
 
-def panel_stats(spark: SparkSession, tables_dir: str, n: int = 7, as_of: AsOf = None) -> DataFrame:
-    """The stacked panel of all three levels with n-row statistics and rates."""
-    return panel_stats_from(stacked_panel(spark, tables_dir, as_of), n)
+def stacked_panel(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = None, levels: tuple[str, ...] = ("county", "state", "country")
+) -> DataFrame:
+    """Rows of the chosen levels (all three by default) stacked by column name.
+
+    Levels left out are never read, so an extract without counties plans no
+    scan of the wide county files.
+    """
+    unknown = [lv for lv in levels if lv not in LEVEL_BUILDERS]
+    if unknown or not levels:
+        raise ValueError(f"levels must be drawn from {sorted(LEVEL_BUILDERS)}, got {levels!r}")
+    return stack_by_name([LEVEL_BUILDERS[lv](spark, tables_dir, as_of) for lv in levels])
+
+
+def panel_stats(
+    spark: SparkSession, tables_dir: str, n: int = 7, as_of: AsOf = None,
+    levels: tuple[str, ...] = ("county", "state", "country"),
+) -> DataFrame:
+    """The stacked panel of the chosen levels with n-row statistics and rates.
+
+    A series never crosses levels, so the statistics of one level do not
+    depend on which other levels are stacked with it.
+    """
+    return panel_stats_from(stacked_panel(spark, tables_dir, as_of, levels), n)
 
 
 def build_unified_panel(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -212,7 +227,8 @@ def published_panel_csv(
     """Write the published extract as headed CSV (sorted by type, name, date),
     replacing the folder's contents, and return the rows read back."""
     target = path or output_path(spark, "published_panel_csv", tables_dir)
-    rows = published_rows(build_unified_panel(spark, tables_dir, as_of), cutoff)
+    # Counties are never published, so their level is not built at all.
+    rows = published_rows(panel_stats(spark, tables_dir, 7, as_of, levels=("state", "country")), cutoff)
     write_csv(rows.orderBy("type", "name", "date"), target)
     return rows.sparkSession.read.schema(rows.schema).csv(
         target, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,

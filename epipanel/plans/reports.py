@@ -87,7 +87,7 @@ def legacy_state_panel_stats(spark: SparkSession, tables_dir: str, n: int = 7) -
 
 def latest_per_entity(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """The last row (series order) of every jurisdiction and country series."""
-    p = panel.build_unified_panel(spark, tables_dir, as_of).where(F.col("type").isin("state", "country"))
+    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state", "country"))
     order = [F.col(c) for c in panel.SERIES_ORDER]
     values = ["date", "pop", "cases", "deaths", "cases_ac_pm", "deaths_ac_pm", "hosp_a_pm", "vaccinations_pm"]
     return last_by_order(p, ["type", "name"], order, values).select("type", "name", *values)
@@ -97,7 +97,7 @@ def top_states_by_case_rate(
     spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, k: int = 10, as_of: AsOf = None
 ) -> DataFrame:
     """The k jurisdictions with the highest 7-row average new cases per million on ``day``."""
-    p = panel.build_unified_panel(spark, tables_dir, as_of)
+    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state",))
     rows = p.where((F.col("type") == "state") & (F.col("date") == F.lit(day).cast("date"))
                    & F.col("cases_ac_pm").isNotNull())
     best = rows.groupBy("name").agg(F.max("cases_ac_pm").alias("cases_ac_pm"))
@@ -108,7 +108,7 @@ def top_states_by_case_rate(
 
 def hosp_peak_per_entity(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Peak 7-row mean hospital occupancy per entity with its first date."""
-    p = panel.build_unified_panel(spark, tables_dir, as_of).where(F.col("hosp_a").isNotNull())
+    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state", "country")).where(F.col("hosp_a").isNotNull())
     peak = F.max(F.struct("hosp_a", (-day_number("date")).alias("neg_day"), "hosp_a_pm"))
     return p.groupBy("type", "name").agg(
         peak.alias("p"), F.count_distinct("date").alias("n_days")
@@ -146,7 +146,7 @@ def case_fatality_ratio(spark: SparkSession, tables_dir: str, lag: int = 14, as_
 
 def jurisdiction_rank_daily(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Every jurisdiction ranked on every day by 7-row average new cases per million."""
-    p = panel.build_unified_panel(spark, tables_dir, as_of)
+    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state",))
     v = _state_daily_values(p, "cases_ac_pm").where(F.col("cases_ac_pm").isNotNull())
     per_day = Window.partitionBy("date")
     return v.select(
@@ -160,7 +160,7 @@ def doubling_time(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> D
     """Calendar days each jurisdiction's cumulative cases took to double, per day."""
     from epipanel.operators.search import doubling_days
 
-    p = panel.build_unified_panel(spark, tables_dir, as_of)
+    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state",))
     v = _state_daily_values(p, "cases")
     return doubling_days(v, "name", "date", "cases")
 
@@ -179,7 +179,7 @@ def days_since_threshold(
 
 def wave_peaks(spark: SparkSession, tables_dir: str, w: int = 28, as_of: AsOf = None) -> DataFrame:
     """Epidemic wave peaks of each jurisdiction in 7-row average new cases per million."""
-    p = panel.build_unified_panel(spark, tables_dir, as_of)
+    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state",))
     v = _state_daily_values(p, "cases_ac_pm").where(F.col("cases_ac_pm").isNotNull())
     by_day = _by_day(["name"])
     around = F.max("cases_ac_pm").over(by_day.rangeBetween(-w, w))
@@ -198,7 +198,7 @@ def report_anomalies(
 ) -> DataFrame:
     """Jurisdiction-days whose new cases stray more than k MADs from the median of
     the previous ``days`` calendar days (with at least ``min_base`` values)."""
-    p = panel.build_unified_panel(spark, tables_dir, as_of)
+    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state",))
     v = _state_daily_values(p, "cases")
     by_day = _by_day(["name"])
     new = v.withColumn("new", F.col("cases") - F.max("cases").over(by_day.rangeBetween(-1, -1)))
@@ -216,7 +216,7 @@ def report_anomalies(
 def approx_rate_quantiles(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Approximate daily median and 90th percentile of 7-row new cases per million
     across jurisdictions (values are always members of the day's data)."""
-    p = panel.build_unified_panel(spark, tables_dir, as_of)
+    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state",))
     rows = p.where((F.col("type") == "state") & F.col("cases_ac_pm").isNotNull())
     return rows.groupBy("date").agg(
         F.count(F.lit(1)).alias("n"),
@@ -238,7 +238,7 @@ def entity_series_extract(
     two dates (inclusive).  ``entities=None`` serves every published entity."""
     if measure not in RATE_MEASURES:
         raise ValueError(f"unknown measure {measure!r}")
-    rows = panel.published_rows(panel.build_unified_panel(spark, tables_dir, as_of))
+    rows = panel.published_rows(panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state", "country")))
     if entities is not None:
         wanted = spark.createDataFrame(
             [(str(t).strip().lower(), str(n).strip().lower()) for t, n in entities], "type string, name string"
