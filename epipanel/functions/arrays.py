@@ -6,17 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_median(arr: Column) -> Column:
-    """Median of a non-empty numeric array: the middle value, or the mean of
-    the two middle values; null for an empty array."""
-    s = F.sort_array(arr)
+def median_of_sorted(s: Column) -> Column:
+    """Median of an ascending-sorted numeric array: the middle value, or the
+    mean of the two middle values; null for an empty array.
+
+    ``s`` is used three times; pass a column, or a cheap expression, so the
+    array is not rebuilt for each use.
+    """
     n = F.size(s)
-    mid_hi = F.element_at(s, (n / 2).cast("int") + 1)
-    mid_lo = F.element_at(s, (n / 2).cast("int"))
-    odd = F.element_at(s, ((n + 1) / 2).cast("int"))
-    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, odd).otherwise((mid_lo + mid_hi) / 2.0)
+    lo = F.element_at(s, F.floor((n + 1) / 2).cast("int"))
+    hi = F.element_at(s, F.ceil((n + 1) / 2).cast("int"))
+    return F.when(n > 0, (lo + hi) / 2.0)
 
 
-def array_mad(arr: Column, center: Column) -> Column:
-    """Median absolute deviation of ``arr`` around ``center``."""
-    return array_median(F.transform(arr, lambda x: F.abs(x - center)))
+def deviations(s: Column, center: Column) -> Column:
+    """Absolute deviations of the elements of ``s`` from ``center``, sorted."""
+    return F.sort_array(F.transform(s, lambda x: F.abs(x - center)))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.functions.arrays import array_mad, array_median
+from epipanel.functions.arrays import deviations, median_of_sorted
 from epipanel.functions.dates import day_number
 from epipanel.operators.reduce import last_by_order, largest_per_key
 from epipanel.operators.series import add_series_stats, forward_fill, series_window
@@ -202,10 +202,16 @@ def report_anomalies(
     v = _state_daily_values(p, "cases")
     by_day = _by_day(["name"])
     new = v.withColumn("new", F.col("cases") - F.max("cases").over(by_day.rangeBetween(-1, -1)))
-    base = F.filter(F.collect_list("new").over(by_day.rangeBetween(-days, -1)), lambda x: x.isNotNull())
-    scored = new.withColumn("_base", base).where(F.col("new").isNotNull() & (F.size("_base") >= min_base))
-    scored = scored.withColumn("baseline", array_median(F.col("_base")))
-    scored = scored.withColumn("mad", array_mad(F.col("_base"), F.col("baseline")))
+    # The baseline and the value list are window outputs (plain columns), so the
+    # optimizer cannot inline them back into later expressions and filters;
+    # only the sorted deviation list is computed per row.
+    frame = by_day.rangeBetween(-days, -1)
+    scored = new.withColumns({
+        "_n": F.count("new").over(frame),
+        "baseline": F.percentile("new", 0.5).over(frame),
+        "_vals": F.collect_list("new").over(frame),
+    }).where(F.col("new").isNotNull() & (F.col("_n") >= min_base))
+    scored = scored.withColumn("mad", median_of_sorted(deviations(F.col("_vals"), F.col("baseline"))))
     flagged = scored.where((F.col("mad") > 0) & (F.abs(F.col("new") - F.col("baseline")) > k * F.col("mad")))
     return flagged.select(
         "name", "date", F.col("new").alias("new_cases"), "baseline", "mad",
