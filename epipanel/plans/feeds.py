@@ -11,6 +11,7 @@ then are rows grouped, so clamped rows can share a key.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,6 +62,25 @@ def state_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- counties
 
+# Day column names of the wide county files: d_<4-digit year>_<2-digit month>_<2-digit day>.
+_DAY_COLUMN_NAME = re.compile(r"d_(\d{4})_(\d{2})_(\d{2})")
+
+
+def day_column_date(name: str) -> dt.date:
+    """The day a wide county column stands for; an unparseable name is an error.
+
+    Column names are schema metadata, so they are decoded once per column on
+    the driver rather than once per row.
+    """
+    m = _DAY_COLUMN_NAME.fullmatch(name)
+    try:
+        if m is None:
+            raise ValueError(name)
+        return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+    except ValueError:
+        raise ValueError(f"unparseable day column for format {FMT_DAY_COLUMN}: {name}") from None
+
+
 def county_long_from(wide: DataFrame, measure: str, as_of: AsOf = None) -> DataFrame:
     """Wide county file -> one row per county and day column.
 
@@ -81,7 +101,8 @@ def county_long_from(wide: DataFrame, measure: str, as_of: AsOf = None) -> DataF
     kept = wide.where(F.col("FIPS").isNotNull() & F.col("Admin2").isNotNull())
     long = wide_to_long(
         kept, ids, days, measure, key_name="date",
-        key_transform=lambda name: clamp_date(parse_date(name, FMT_DAY_COLUMN, what="day column"), as_of),
+        key_literals=[f"DATE'{day_column_date(c).isoformat()}'" for c in days],
+        key_transform=lambda day: clamp_date(day, as_of),
     )
     front = ["code", "county", "state"] + (["pop"] if measure == "deaths" else [])
     return long.select(*front, "date", measure)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,26 @@ def test_widest_table_tie_goes_to_lowest_index(spark):
         "page_id bigint, table_idx int, row_idx int, cells array<string>")
     got = feeds.page_table_choice_from(rows).first()
     assert (got.widest_idx, got.widest_width, got.largest_idx, got.largest_cells) == (1, 4, 2, 8)
+
+
+def test_day_column_names_decode_strictly():
+    assert feeds.day_column_date("d_2020_01_22") == d(22, 1, 2020)
+    for bad in ["d_2020_1_22", "d_2020_02_30", "x_2020_01_22", "d_2020_01_22_"]:
+        with pytest.raises(ValueError, match="unparseable day column"):
+            feeds.day_column_date(bad)
+
+
+def test_county_wide_to_long_keeps_null_cells_and_clamps_days(spark):
+    wide = spark.createDataFrame(
+        [(1001.0, "Autauga", "Alabama", 1.0, None, 3.0), (None, "Nowhere", "Alabama", 5.0, 6.0, 7.0)],
+        "FIPS double, Admin2 string, Province_State string, "
+        "d_2019_12_31 double, d_2020_01_01 double, d_2020_01_02 double",
+    )
+    for c in ["UID", "iso2", "iso3", "code3", "Country_Region", "Lat", "Long_", "Combined_Key"]:
+        wide = wide.withColumn(c, F.lit(None).cast("string"))
+    cols = ["UID", "iso2", "iso3", "code3", "FIPS", "Admin2", "Province_State", "Country_Region",
+            "Lat", "Long_", "Combined_Key", "d_2019_12_31", "d_2020_01_01", "d_2020_01_02"]
+    got = feeds.county_long_from(wide.select(*cols), "cases", as_of="2020-01-01").collect()
+    # The row without FIPS is dropped; the null cell stays; both edge days clamp to 2020-01-01.
+    assert Counter((r.code, r.county, r.date, r.cases) for r in got) == Counter(
+        [("01001", "autauga", d(1, 1, 2020), v) for v in (1.0, None, 3.0)])
