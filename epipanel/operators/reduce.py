@@ -15,17 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sum_by_key(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def sum_by_key(
+    df: DataFrame, keys: Sequence[str], measures: Sequence[str], keys_present: bool = False
+) -> DataFrame:
     """One row per key with each measure summed.
 
     Nulls are skipped and an all-null group gives null (not 0).  Rows with a
     null key are dropped first: a missing entity or day is not a group.
+    ``keys_present=True`` says the caller has already removed such rows (for
+    example by a cheap test on the raw columns), so the derived keys are not
+    evaluated a second time in a pushed-down null filter.
     """
-    return (
-        df.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(*[F.sum(m).alias(m) for m in measures])
-    )
+    rows = df if keys_present else df.dropna(subset=list(keys))
+    return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
 def first_by_order(

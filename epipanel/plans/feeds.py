@@ -194,10 +194,23 @@ def tests_rows(tests: DataFrame, as_of: AsOf = None) -> DataFrame:
     })
 
 
+def keys_present(name_col: str, date_col: str, tokens: bool) -> F.Column:
+    """True where the cleaned name and the parsed date will both be non-null.
+
+    A cleaned name is null exactly when its raw text is null (or, for loaders
+    that null missing-value tokens, is such a token), and a parsed date exactly
+    when its text is null (other text parses or fails the job), so the test
+    needs no cleaning or parsing.
+    """
+    raw = null_tokens(name_col) if tokens else F.col(name_col)
+    return raw.isNotNull() & F.col(date_col).isNotNull()
+
+
 def state_tests_daily_from(tests: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Cumulative test results per (name, date), summed over outcomes and labs."""
-    rows = tests_rows(tests, as_of).select("name", "date", F.col("total_results_reported").alias("tests"))
-    return sum_by_key(rows, ["name", "date"], ["tests"])
+    kept = tests.where(keys_present("state", "date", tokens=True))
+    rows = tests_rows(kept, as_of).select("name", "date", F.col("total_results_reported").alias("tests"))
+    return sum_by_key(rows, ["name", "date"], ["tests"], keys_present=True)
 
 
 def state_tests_daily(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -221,7 +234,9 @@ def hosp_rows(hosp: DataFrame, as_of: AsOf = None) -> DataFrame:
 
 def state_hosp_daily_from(hosp: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Hospital occupancy per (name, date): sum of the rows' adult+pediatric parts."""
-    return sum_by_key(hosp_rows(hosp, as_of).select("name", "date", "hosp"), ["name", "date"], ["hosp"])
+    kept = hosp.where(keys_present("state", "date", tokens=False))
+    return sum_by_key(hosp_rows(kept, as_of).select("name", "date", "hosp"), ["name", "date"], ["hosp"],
+                      keys_present=True)
 
 
 def state_hosp_daily(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
