@@ -24,12 +24,24 @@ from epipanel.plans import feeds, panel
 from epipanel.plans.feeds import AsOf
 
 
-def daily_new_cases(p: DataFrame, level: str = "state") -> DataFrame:
-    """(name, date, cases, new_cases): largest cases per day and its change from the
-    previous calendar day (null when that day has no value)."""
-    v = largest_per_key(p.where(F.col("type") == level), ["name", "date"], ["cases"])
-    prev = F.max("cases").over(Window.partitionBy("name").orderBy(day_number("date")).rangeBetween(-1, -1))
-    return v.withColumn("new_cases", F.col("cases") - prev)
+def daily_new_cases(reported: DataFrame) -> DataFrame:
+    """(name, date, new_cases): the cases new on each day, from cumulative counts.
+
+    Counts may come daily or weekly.  An increase is spread evenly over the days since
+    the series' previous count, so each day up to the last count has a value, the first
+    count's own day excepted (null).
+    """
+    counts = largest_per_key(reported.where(F.col("cases").isNotNull()), ["name", "date"], ["cases"])
+    series = Window.partitionBy("name").orderBy("date")
+    before, start = F.lag("cases").over(series), F.lag("date").over(series)
+    steps = counts.select("name", "date", "cases", before.alias("_before"), start.alias("_start"))
+    days = F.sequence(F.coalesce(F.date_add("_start", 1), F.col("date")), F.col("date"))
+    rate = (F.col("cases") - F.col("_before")) / F.datediff("date", "_start")
+    return steps.select("name", F.explode(days).alias("date"), rate.alias("new_cases"))
+
+
+def _jurisdiction_new_cases(spark: SparkSession, tables_dir: str, as_of: AsOf) -> DataFrame:
+    return daily_new_cases(panel.stacked_panel(spark, tables_dir, as_of, levels=("state",)))
 
 
 def reproduction_number(
@@ -41,7 +53,7 @@ def reproduction_number(
     ``window`` days ending ``generation`` days earlier); negative corrections
     count as 0; null unless both windows are complete and the base is above 0.
     """
-    new = daily_new_cases(panel.build_unified_panel(spark, tables_dir, as_of))
+    new = _jurisdiction_new_cases(spark, tables_dir, as_of)
     w = Window.partitionBy("name").orderBy(day_number("date"))
     pos = F.greatest(F.col("new_cases"), F.lit(0.0))
     recent = w.rangeBetween(-(window - 1), 0)
@@ -59,7 +71,12 @@ def case_forecast(
     spark: SparkSession, tables_dir: str, horizon: int = 14, history: int = 28, as_of: AsOf = None
 ) -> DataFrame:
     """Daily new-case forecast for each jurisdiction for the next ``horizon`` days."""
-    new = daily_new_cases(panel.build_unified_panel(spark, tables_dir, as_of))
+    return forecast_from(_jurisdiction_new_cases(spark, tables_dir, as_of), horizon, history)
+
+
+def forecast_from(new: DataFrame, horizon: int = 14, history: int = 28) -> DataFrame:
+    """Project each series of ``new_cases`` by its trend, from its last known day on."""
+    new = new.where(F.col("new_cases").isNotNull())
     w = Window.partitionBy("name").orderBy(day_number("date"))
     smooth = new.withColumn("_avg", F.avg(F.greatest("new_cases", F.lit(0.0))).over(w.rangeBetween(-6, 0)))
     last = F.max("date").over(Window.partitionBy("name"))

@@ -17,7 +17,7 @@ from epipanel.operators.reshape import stack_by_name
 from epipanel.operators.series import add_rates, add_series_stats
 from epipanel.plans import feeds
 from epipanel.plans.feeds import AsOf
-from epipanel.session import output_path
+from epipanel.session import output_path, path_exists
 from epipanel.sources.csv import write_csv
 from epipanel.sources.tables import read_feed, read_wide_county
 
@@ -223,15 +223,19 @@ def published_panel_csv(
     as_of: AsOf = None,
     path: str | None = None,
     cutoff: str = PUBLISH_CUTOFF,
+    single_file: bool = False,
 ) -> DataFrame:
     """Write the published extract as headed CSV (sorted by type, name, date),
-    replacing the folder's contents, and return the rows read back."""
+    replacing the folder's contents, and return the rows read back.
+
+    With ``single_file`` the extract is one file, written by one task.
+    """
     target = path or output_path(spark, "published_panel_csv", tables_dir)
     # Counties are never published, so their level is not built at all.
     rows = published_rows(panel_stats(spark, tables_dir, 7, as_of, levels=("state", "country")), cutoff)
-    write_csv(rows.orderBy("type", "name", "date"), target)
+    write_csv(rows.orderBy("type", "name", "date"), target, single_file=single_file)
     return rows.sparkSession.read.schema(rows.schema).csv(
-        target, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        target, header=True, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     ).select(*PANEL_COLUMNS)
 
 
@@ -275,7 +279,8 @@ def county_panel_export(
 
 def _entity_digest(df: DataFrame) -> DataFrame:
     """Per (type, name): row count and an order-free digest of every column."""
-    h = F.xxhash64(*[F.col(c) for c in PANEL_COLUMNS]).cast("decimal(38,0)")
+    # The hash skips nulls, so which columns are null goes into it as well.
+    h = F.xxhash64(*PANEL_COLUMNS, *[F.col(c).isNull() for c in PANEL_COLUMNS]).cast("decimal(38,0)")
     return df.groupBy("type", "name").agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h"))
 
 
@@ -292,19 +297,16 @@ def panel_incremental_refresh(
     The stored table is partitioned by ``type`` and a hash bucket of the entity.
     Per-entity digests of the stored and the rebuilt rows find the changed
     entities; only their (type, bucket) partitions are overwritten (dynamic
-    partition overwrite), so unchanged entities are never rewritten.
+    partition overwrite), so unchanged entities are never rewritten.  A partition
+    whose entities are all gone is overwritten with one row without a name, which
+    readers of the table leave out.
     """
     target = path or output_path(spark, "unified_panel_incremental", tables_dir)
     fresh = build_unified_panel(spark, tables_dir, as_of).withColumn(
         "bucket", F.pmod(F.xxhash64("type", "name"), F.lit(buckets)).cast("int"))
     schema = fresh.schema
-    try:
-        stored = spark.read.schema(schema).parquet(target)
-        stored.limit(1).collect()
-        have_stored = True
-    except Exception:
-        have_stored = False
-    if have_stored:
+    if path_exists(spark, target):
+        stored = spark.read.schema(schema).parquet(target).where("name IS NOT NULL")
         old, new = _entity_digest(stored), _entity_digest(fresh)
         diff = old.join(new, ["type", "name"], "full").where(
             ~(old["n"].eqNullSafe(new["n"]) & old["h"].eqNullSafe(new["h"])))
@@ -315,8 +317,14 @@ def panel_incremental_refresh(
             wanted = F.lit(False)
             for t, b in touched:
                 wanted = wanted | ((F.col("type") == t) & (F.col("bucket") == b))
-            (fresh.where(wanted).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            rows = fresh.where(wanted)
+            left = {(r["type"], r["bucket"]) for r in rows.select("type", "bucket").distinct().collect()}
+            if gone := [pair for pair in touched if pair not in left]:
+                empty = spark.createDataFrame(gone, "type string, bucket int")
+                blank = [F.col(f.name) if f.name in empty.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+                rows = rows.unionByName(empty.select(*blank))
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("type", "bucket").parquet(target))
     else:
         fresh.write.mode("overwrite").partitionBy("type", "bucket").parquet(target)
-    return spark.read.schema(schema).parquet(target).select(*PANEL_COLUMNS)
+    return spark.read.schema(schema).parquet(target).where("name IS NOT NULL").select(*PANEL_COLUMNS)

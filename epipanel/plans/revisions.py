@@ -9,6 +9,8 @@ replaces only its own reporter's row.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,12 +51,7 @@ def state_daily_latest_revision(spark: SparkSession, tables_dir: str, as_of: AsO
     return latest_revisions(revision_rows(read_feed(spark, tables_dir, "state_daily"), as_of))
 
 
-DEFAULT_AT = "2022-06-30 00:00:00"
-
-
-def state_daily_as_of(
-    spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT, as_of: AsOf = None
-) -> DataFrame:
+def state_daily_as_of(spark: SparkSession, tables_dir: str, at: str, as_of: AsOf = None) -> DataFrame:
     """The daily feed as it stood at filing time ``at``: each reporter-day's latest
     revision filed by then."""
     rows = revision_rows(read_feed(spark, tables_dir, "state_daily"), as_of)
@@ -62,6 +59,12 @@ def state_daily_as_of(
     return latest_revisions(rows).drop("n_versions")
 
 
+def state_daily_as_of_now(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The daily feed as it stands when the job runs."""
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    return state_daily_as_of(spark, tables_dir, now, as_of)
+
+
 def reporting_delay_summary(spark: SparkSession, tables_dir: str, late_days: int = 7) -> DataFrame:
     """Per reporter: rows, longest and late filing delays, and revised days."""
     d = read_feed(spark, tables_dir, "state_daily")

@@ -46,6 +46,12 @@ def output_path(spark: SparkSession, name: str, source: str | None = None) -> st
     return f"{storage_root(spark)}/{name}{tag}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, never used folder under the storage root (one per call)."""
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -73,9 +73,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _require_columns(name: str, found: list[str], declared: T.StructType) -> None:
+    """Fail if a table lacks declared columns; a reader would fill them with nulls."""
+    there = {column.lower() for column in found}
+    if missing := [column for column in declared.names if column.lower() not in there]:
+        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+
+
 def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one feed table with its declared schema."""
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one feed table with its declared schema; a missing column is an error."""
+    path, declared = table_path(tables_dir, name), FEED_SCHEMAS[name]
+    _require_columns(name, spark.read.parquet(path).columns, declared)
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_wide_county(spark: SparkSession, tables_dir: str, measure: str) -> DataFrame:
@@ -85,7 +94,14 @@ def read_wide_county(spark: SparkSession, tables_dir: str, measure: str) -> Data
     """
     if measure not in COUNTY_DAY_OFFSET:
         raise ValueError(f"unknown county measure {measure!r}; expected 'cases' or 'deaths'")
-    return spark.read.parquet(table_path(tables_dir, f"county_{measure}_wide"))
+    name = f"county_{measure}_wide"
+    path, ids = table_path(tables_dir, name), COUNTY_ID_SCHEMA
+    if measure == "deaths":
+        ids = T.StructType([*ids.fields, T.StructField("Population", D)])
+    found = spark.read.parquet(path).columns
+    _require_columns(name, found, ids)
+    days = [T.StructField(column, D) for column in found if column not in ids.names]
+    return spark.read.schema(T.StructType([*ids.fields, *days])).parquet(path)
 
 
 def stored_order() -> Column:

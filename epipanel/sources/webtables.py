@@ -75,32 +75,17 @@ def _expand(rows: list[list[tuple[str, bool, int, int]]]) -> list[list[str | Non
     out: list[list[str | None]] = []
     pending: dict[int, tuple[str, int]] = {}  # column -> (text, rows still to fill)
     for cells in rows:
+        covered, pending = pending, {c: (text, left - 1) for c, (text, left) in pending.items() if left > 1}
         line: list[str | None] = []
-        col = 0
-        it = iter(cells)
-        nxt = next(it, None)
-        while nxt is not None or any(c >= col for c in pending):
-            if col in pending:
-                text, left = pending[col]
-                line.append(text)
-                if left > 1:
-                    pending[col] = (text, left - 1)
-                else:
-                    del pending[col]
-                col += 1
-                continue
-            if nxt is None:
-                # only spans further right remain: pad the gap
-                line.append(None)
-                col += 1
-                continue
-            text, _, colspan, rowspan = nxt
+        for text, _, colspan, rowspan in cells:
+            while len(line) in covered:
+                line.append(covered[len(line)][0])
             for _ in range(colspan):
-                line.append(text)
                 if rowspan > 1:
-                    pending[col] = (text, rowspan - 1)
-                col += 1
-            nxt = next(it, None)
+                    pending[len(line)] = (text, rowspan - 1)
+                line.append(text)
+        for col in range(len(line), max(covered, default=-1) + 1):
+            line.append(covered[col][0] if col in covered else None)
         out.append(line)
     return out
 
@@ -191,11 +176,10 @@ class _TableParser(HTMLParser):
             t.section = "body"
 
     def handle_data(self, data: str) -> None:
-        if self.skip_tag is None and self.stack and self.stack[-1].cell is not None:
-            self.stack[-1].cell.append(data)
-        elif self.skip_tag is None and len(self.stack) > 1 and self.stack[-2].cell is not None:
-            # text of a nested table also belongs to the enclosing cell
-            self.stack[-2].cell.append(data)
+        if self.skip_tag is None:
+            for table in self.stack:  # text of a nested table also belongs to the cells around it
+                if table.cell is not None:
+                    table.cell.append(data)
 
 
 def parse_tables(html: str | None) -> list[list[list[str | None]]]:
