@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from epipanel.llm.common import map_texts
 
 #: Labelled texts of each class that the model is fitted to, at most.
-SAMPLE_TEXTS = 4_000
+SAMPLE_TEXTS = 3_000
 #: Features that the model looks at: those that tell the classes apart best.
 WORDS = 2_000
 
