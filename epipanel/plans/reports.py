@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.arrays import deviations, median_of_sorted
 from epipanel.functions.dates import day_number
+from epipanel.functions.text import clean_name
 from epipanel.operators.reduce import last_by_order, largest_per_key
 from epipanel.operators.series import add_series_stats, forward_fill, series_window
 from epipanel.plans import feeds, panel
 from epipanel.plans import sqltext as _s
 from epipanel.plans.feeds import AsOf
+from epipanel.sources.tables import read_feed
 
 DEFAULT_DAY = "2022-01-15"
 RATE_MEASURES = [
@@ -165,6 +167,35 @@ def doubling_time(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> D
     return doubling_days(v, "name", "date", "cases")
 
 
+def county_doubling_time(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Calendar days each county's cumulative cases took to double, per day."""
+    from epipanel.operators.search import doubling_days
+
+    county = ["code", "county", "state"]
+    days = largest_per_key(feeds.county_cases_long(spark, tables_dir, as_of), [*county, "date"], ["cases"])
+    found = doubling_days(days.withColumn("_county", F.to_json(F.struct(*county))), "_county", "date", "cases")
+    parts = F.from_json("_county", ", ".join(f"{c} string" for c in county))
+    return found.select(*[parts[c].alias(c) for c in county], "date", "cases", "doubling_days")
+
+
+def vaccination_coverage(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Share of each jurisdiction's population with at least one dose, per day.
+
+    Repeated rows count once, by their largest value; jurisdictions without a
+    population keep their rows.
+    """
+    doses = read_feed(spark, tables_dir, "state_people_vaccinated").select(
+        clean_name("Province_State").alias("state"),
+        feeds.feed_date("Date", feeds.FMT_ISO, as_of).alias("date"),
+        F.col("People_At_Least_One_Dose").alias("people"),
+    )
+    people = largest_per_key(doses.where(F.col("state").isNotNull()), ["state", "date"], ["people"])
+    pop = feeds.state_population_from_pages(spark, tables_dir).withColumnRenamed("name", "state")
+    pop = largest_per_key(pop, ["state"], ["pop"])
+    share = F.when(F.col("pop") != 0, F.col("people") / F.col("pop"))
+    return people.join(pop, "state", "left").select("state", "date", "people", "pop", share.alias("coverage"))
+
+
 def days_since_threshold(
     spark: SparkSession, tables_dir: str, threshold: float = 100, as_of: AsOf = None
 ) -> DataFrame:

@@ -48,6 +48,9 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
         ("Doses_alloc", D), ("Doses_shipped", D), ("Doses_admin", D),
         ("Stage_One_Doses", D), ("Stage_Two_Doses", D),
     ),
+    "state_people_vaccinated": _schema(
+        ("Province_State", S), ("Date", S), ("UID", L), ("People_At_Least_One_Dose", D),
+    ),
     "country_daily": _schema(
         ("iso_code", S), ("continent", S), ("location", S), ("date", S),
         ("total_cases", D), ("new_cases", D), ("total_deaths", D), ("total_tests", D),

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from epipanel.plans import models, panel, revisions
+from epipanel.plans import models, panel, reports, revisions
 from epipanel.sources.tables import read_feed, read_wide_county
 from epipanel.sources.webtables import parse_tables
 from tests.conftest import data_dir
@@ -82,3 +82,25 @@ def test_refresh_equals_a_rebuild_after_a_country_is_gone(spark, tmp_path):
     want = panel.build_unified_panel(spark, str(changed))
     assert got.count() == want.count()
     assert got.exceptAll(want).isEmpty()
+
+
+def test_county_doubling_days(spark):
+    found = reports.county_doubling_time(spark, data_dir("sf0.001")).where("cases IS NOT NULL")
+    one = found.where("doubling_days IS NOT NULL").orderBy("code", "county", "state").head()
+    same = [F.col(c).eqNullSafe(F.lit(one[c])) for c in ("code", "county", "state")]
+    series = {r["date"]: r for r in found.where(same[0] & same[1] & same[2]).collect()}
+    for day, row in series.items():
+        back = [k for k in range(1, 1200) if (r := series.get(day - dt.timedelta(k))) and r["cases"] <= row["cases"] / 2]
+        assert row["doubling_days"] == (min(back, default=None) if row["cases"] > 0 else None)
+
+
+def test_vaccination_coverage(spark, tmp_path):
+    rows = [("North Yarrow", "2021-01-01", 1, 5.0), (" NORTH yarrow[b]", "2021-01-01", 1, 8.0), ("Nowhere", "2021-01-01", 2, 3.0), (None, "2021-01-01", 2, 3.0)]
+    schema = "Province_State string, Date string, UID long, People_At_Least_One_Dose double"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "state_people_vaccinated.parquet"))
+    (tmp_path / "population_pages.parquet").symlink_to(data_dir("sf0.001") + "/population_pages.parquet")
+    got = {r["state"]: r for r in reports.vaccination_coverage(spark, str(tmp_path)).collect()}
+    assert got.keys() == {"north yarrow", "nowhere"}
+    assert got["nowhere"]["people"] == 3.0 and got["nowhere"]["coverage"] is None
+    north = got["north yarrow"]
+    assert north["people"] == 8.0 and north["coverage"] == (8.0 / north["pop"] if north["pop"] else None)
