@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from epipanel.llm.common import map_texts
 
 #: Labelled texts of each class that the model is fitted to, at most.
-SAMPLE_TEXTS = 3_000
+SAMPLE_TEXTS = 1_500
 #: Features that the model looks at: those that tell the classes apart best.
 WORDS = 2_000
 
@@ -79,13 +79,12 @@ def fit(
 
     With one class only, the weights are those of its share: a constant.
     """
-    texts = [(features_of(words), label) for words, label in texts]
     toxic = sum(label for _, label in texts)
     if not texts or toxic in (0, len(texts)):
         return {b"": 4.0 if toxic else -4.0}
     seen = (Counter(), Counter())
     for words, label in texts:
-        seen[label].update(words)
+        seen[label].update(features_of(words))
     sizes = (len(texts) - toxic, toxic)
 
     def distance(word: bytes) -> float:
@@ -99,7 +98,7 @@ def fit(
     chosen += sorted(word for word in terms if word not in set(chosen) and seen[0][word] + seen[1][word])
     place = {word: i for i, word in enumerate(chosen)}
 
-    rows = [sorted(place[word] for word in words if word in place) for words, _ in texts]
+    rows = [sorted(place[word] for word in features_of(words) if word in place) for words, _ in texts]
     row_of = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
     column = np.concatenate([np.array(row, dtype=np.int64) for row in rows])
     labels = np.array([label for _, label in texts], dtype=float)
