@@ -8,6 +8,12 @@ unequal minima whose bits agree by chance, it estimates the similarity.  Candida
 whose estimate lies far below the threshold are dropped, and all others are confirmed
 on their full shingle sets.
 
+The estimate cannot tell pairs just below the threshold from pairs above it, and a
+large group of loosely similar texts is full of them.  So each set also has a parity
+map: its shingles are dealt to ``PARITY_BITS`` places, and a bit says whether a place got
+an odd number.  Where two maps differ, some shingle is in one set only, so the number of
+differing bits is a sure lower bound for the difference.  It rules out no linked pair.
+
 Large groups do not make all pairs.  Equal sets are one node from the start.  The
 members of a band's group are first compared with its smallest member only, and the
 links found so far are followed to their ends.  What is then left to compare are
@@ -37,6 +43,9 @@ CHANCE = 0.25
 #: Standard errors that an estimate may lie below the threshold before it is believed.
 SURE = 6
 
+#: Places of a parity map; well above the difference of linked texts of usual length.
+PARITY_BITS = 1024
+
 #: Texts whose shingle sets a task remembers while it compares pairs.
 SETS_KEPT = 64
 
@@ -84,6 +93,13 @@ def sign(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bands.view(np.int64), np.packbits(bits, axis=1).reshape(-1).view(np.int64)
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` places, whether an odd number of shingles falls on it, packed into words."""
+    places = (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(places, minlength=PARITY_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64)
+
+
 def _unequal(left: str, right: str) -> Column:
     """How many minima of two signatures differ in their two bits."""
     words = -(-HASHES // 64)
@@ -94,6 +110,12 @@ def _unequal(left: str, right: str) -> Column:
     return sum((F.bit_count(plane(i).bitwiseOR(plane(words + i))) for i in range(words)), F.lit(0))
 
 
+def _least_difference(left: str, right: str) -> Column:
+    """How many shingles two sets do not share, at least, by their parity maps."""
+    words = range(PARITY_BITS // 64)
+    return sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in words), F.lit(0))
+
+
 def _most_unequal(percent: int) -> int:
     share = (1 - percent / 100) * (1 - CHANCE)
     return int(HASHES * share + SURE * (HASHES * share * (1 - share)) ** 0.5) + 1
@@ -152,24 +174,24 @@ def find_near_copies(
         def handle(doc_id, text):
             shingles = shingles_of(text, shingle_words)
             if not len(shingles) or doc_id is None:
-                return doc_id, len(shingles), None, None, None, None
+                return doc_id, len(shingles), None, None, None, None, None
             one, two = (int(values.sum(dtype=np.uint64).view(np.int64)) for values in (shingles, _mixed(shingles)))
-            return doc_id, len(shingles), one, two, *sign(shingles)
+            return doc_id, len(shingles), one, two, *sign(shingles), parity_map(shingles)
 
         return handle
 
-    schema = f"id {id_type}, n long, one long, two long, bands array<long>, bits array<long>"
+    schema = f"id {id_type}, n long, one long, two long, bands array<long>, bits array<long>, parity array<long>"
     signed = checkpointed(map_texts(texts, ["id", "text"], signer, schema))
 
     # Rows with equal sets are one node, named by the smallest id.
-    least = F.min(F.struct("id", "n", "bands", "bits")).alias("least")
+    least = F.min(F.struct("id", "n", "bands", "bits", "parity")).alias("least")
     nodes = signed.where("one IS NOT NULL").groupBy("one", "two").agg(least).select("one", "two", "least.*")
     nodes = checkpointed(nodes)
 
     banded = nodes.select("id", F.explode("bands").alias("band"))
     groups = banded.groupBy("band").agg(F.min("id").alias("lead"), F.count("*").alias("size")).where("size > 1")
     members = banded.join(groups.select("band", "lead"), "band")
-    members = checkpointed(members.join(nodes.select("id", "n", "bits"), "id"))
+    members = checkpointed(members.join(nodes.select("id", "n", "bits", "parity"), "id"))
     wanted = members.select("id").distinct()
     compared = checkpointed(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]))
 
@@ -196,10 +218,13 @@ def find_near_copies(
 
     def near(left: str, right: str) -> Column:
         sizes = 100 * F.least(f"{left}.n", f"{right}.n") >= least_percent * F.greatest(f"{left}.n", f"{right}.n")
-        return sizes & (_unequal(f"{left}.bits", f"{right}.bits") <= most)
+        alike = _unequal(f"{left}.bits", f"{right}.bits") <= most
+        # Twice the shared shingles, and twice the union, are both sizes less and plus the difference.
+        both, apart = F.col(f"{left}.n") + F.col(f"{right}.n"), _least_difference(f"{left}.parity", f"{right}.parity")
+        return sizes & alike & (100 * (both - apart) >= least_percent * (both + apart))
 
-    leads = nodes.select(F.col("id").alias("lead"), "n", "bits").alias("y")
-    stars = members.where("id <> lead").select("id", "lead", "n", "bits").dropDuplicates(["id", "lead"]).alias("x")
+    leads = nodes.select(F.col("id").alias("lead"), "n", "bits", "parity").alias("y")
+    stars = members.where("id <> lead").select("id", "lead", "n", "bits", "parity").dropDuplicates(["id", "lead"]).alias("x")
     stars = stars.join(leads, (F.col("x.lead") == F.col("y.lead")) & near("x", "y"))
     linked = confirmed(stars.select(F.col("x.id").alias("a"), F.col("y.lead").alias("b")))
     reached = follow_links(linked)
@@ -209,7 +234,7 @@ def find_near_copies(
         F.col("node").alias("lead"), F.col("component").alias("lead_component")
     )
     placed = members.join(own, "id", "left").join(of_lead, "lead", "left").select(
-        "band", "id", "n", "bits", "lead",
+        "band", "id", "n", "bits", "parity", "lead",
         F.coalesce("component", "id").alias("component"),
         F.coalesce("lead_component", "lead").alias("lead_component"),
     )
