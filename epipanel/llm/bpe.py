@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm.common import map_texts
+from epipanel.llm.common import keep_in_worker, map_texts
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -148,16 +148,9 @@ def read_ranks(spark: SparkSession, tokenizer_dir: str | None = None, name: str
     return bytes(spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{name}").head()["content"])
 
 
-_encoders: dict[str, TextEncoder] = {}
-
-
 def worker_encoder(content: bytes) -> TextEncoder:
     """The encoder of a rank file, built once in each Python worker."""
-    key = hashlib.sha256(content).hexdigest()
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = TextEncoder(parse_ranks(content))
-    return _encoders[key]
+    return keep_in_worker(hashlib.sha256(content).hexdigest(), lambda: TextEncoder(parse_ranks(content)))
 
 
 def encode_documents(

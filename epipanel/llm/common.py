@@ -16,8 +16,15 @@ from epipanel.session import storage_root
 #: Rows handed back to Spark at once hold about this many bytes of text.
 OUTPUT_BYTES = 8 << 20
 
+#: Rows of a batch that are Python objects at once.
+ROWS_AT_ONCE = 256
+
 _shipped: set[str] = set()
 
+#: What this Python worker keeps from task to task, and which of it the current task uses.
+_kept_objects: dict[str, object] = {}
+_used_keys: set[str] = set()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the Python workers, once for each application.
@@ -47,6 +54,26 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def keep_in_worker(key: str, build: Callable[[], object]) -> object:
+    """The object of this key, built once in a Python worker; for use in ``per_task``.
+
+    It lives until the worker runs a task that does not ask for it, so the caches of
+    one operator do not take memory from the next one.
+    """
+    _used_keys.add(key)
+    if key not in _kept_objects:
+        _kept_objects[key] = build()
+    return _kept_objects[key]
+
+
+def _start_task(per_task: Callable[[], Callable[..., tuple]]) -> Callable[..., tuple]:
+    _used_keys.clear()
+    handle = per_task()
+    for key in _kept_objects.keys() - _used_keys:
+        del _kept_objects[key]
+    return handle
+
+
 def map_texts(
     df: DataFrame,
     columns: list[str],
@@ -64,11 +91,11 @@ def map_texts(
     to_arrow = _arrow_schema(narrow.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        handle = per_task()
+        handle = _start_task(per_task)
         for batch in batches:
             rows: list[tuple] = []
             size = 0
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
+            for row in _rows(batch):
                 made = handle(*row)
                 rows.append(made)
                 size += 64 + sum(len(v) for v in made if isinstance(v, (str, bytes)))
@@ -81,6 +108,11 @@ def map_texts(
     return narrow.mapInArrow(run, schema)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+        yield from zip(*(column.to_pylist() for column in batch.slice(at, ROWS_AT_ONCE).columns))
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = [pa.array(values, type=field.type) for values, field in zip(zip(*rows), schema)]
     return pa.RecordBatch.from_arrays(columns, schema=schema)
