@@ -54,7 +54,7 @@ _TIMES, _PLUS = _ODD[0].astype(np.uint32)[:, None], _ODD[1].astype(np.uint32)[:,
 _BAND = (_ODD[2] << np.uint64(32)) ^ _ODD[3]
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
-_word_hash = lru_cache(300_000)(xxhash.xxh3_64_intdigest)
+_word_hash = xxhash.xxh3_64_intdigest
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

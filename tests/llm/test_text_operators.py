@@ -210,3 +210,12 @@ def test_near_copies_against_all_pairs(spark):
     assert [tuple(r) for r in found] == [
         (i, len(sets[i]), component[i], component[i] == i) for i in range(len(texts))
     ]
+
+
+def test_parity_maps_never_overstate_the_difference():
+    draw = np.random.RandomState(3)
+    for size in (1, 40, 900, 5_000):
+        pool = draw.randint(0, 2**62, 2 * size).astype(np.uint64)
+        one, two = (np.unique(draw.choice(pool, size)) for _ in range(2))
+        left, right = near_dedup.parity_map(one), near_dedup.parity_map(two)
+        assert np.bitwise_count((left ^ right).view(np.uint64)).sum() <= len(np.setxor1d(one, two))
