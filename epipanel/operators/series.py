@@ -76,20 +76,34 @@ def add_rates(df: DataFrame, columns: Sequence[str], pop: str = "pop", suffix: s
     return df.withColumns({f"{c}{suffix}": per_million(c, pop) for c in columns})
 
 
-def fill_calendar(df: DataFrame, keys: Sequence[str], date_col: str = "date") -> DataFrame:
+def fill_calendar(
+    df: DataFrame, keys: Sequence[str], date_col: str = "date", dates: DataFrame | None = None
+) -> DataFrame:
     """Give every entity a row for every day of the whole table's date span.
 
     The span is the first to last date of the whole input (not per entity).
     Existing rows, duplicates included, are kept; a missing (entity, day) gets
-    one row whose other columns are null.  The bounds stay inside the plan as
-    scalar subqueries (no driver round trip), and the grid is generated per
-    entity with ``sequence``, so no cross product is planned.
+    one row whose other columns are null.  Rows without a first key or without
+    a date are not kept, but an entity that has only undated rows gets its days.
+
+    The missing days are generated from each row and the next one of its entity,
+    so ``df`` is computed once for them and once for the span.  ``dates``, a table
+    with the same first and last ``date_col``, spares the latter if it is cheaper.
+    The span stays inside the plan as a scalar subquery.
     """
     keys = list(keys)
-    lo = df.select(F.min(date_col)).scalar()
-    hi = df.select(F.max(date_col)).scalar()
-    grid = (
-        df.select(*keys).where(F.col(keys[0]).isNotNull()).distinct()
-        .select(*keys, F.explode(F.sequence(lo, hi)).alias(date_col))
-    )
-    return grid.join(df, on=[*keys, date_col], how="left")
+    span = (df if dates is None else dates).select(F.struct(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"))).scalar()
+    rows = df.where(F.col(keys[0]).isNotNull()).withColumn("_span", span)
+    lo, hi = F.col("_span.lo"), F.col("_span.hi")
+    # An undated row stands on the day before the span.
+    rows = rows.withColumn("_at", F.coalesce(F.col(date_col), F.date_sub(lo, 1)))
+    w = Window.partitionBy(*keys).orderBy("_at")
+    rows = rows.withColumns({"_before": F.lag("_at").over(w), "_next": F.lead("_at").over(w)})
+    first = F.when(F.col("_before").isNull(), lo).otherwise(F.greatest("_at", lo))
+    last = F.greatest(F.date_sub(F.coalesce("_next", F.date_add(hi, 1)), 1), "_at")
+    days = F.when(first <= last, F.sequence(first, last))
+    filled = rows.withColumn("_day", F.explode(days))
+    own = F.col("_day") == F.col(date_col)
+    return filled.select(*keys, F.col("_day").alias(date_col), *[
+        F.when(own, F.col(c)).alias(c) for c in df.columns if c not in (*keys, date_col)
+    ])

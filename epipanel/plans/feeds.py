@@ -163,7 +163,13 @@ def state_cases_deaths_from(
         new = sum_by_key(new, ["name", "date"], ["cases", "deaths"])
     else:
         new = new.where(F.col("name").isNotNull())
-    return fill_calendar(old.unionByName(new), ["name"]).select("name", "date", "cases", "deaths")
+    # The span needs only the days of named rows, not their sums.
+    named = daily.where(keys_present("state", "submission_date", tokens=False))
+    days = named.select(feed_date("submission_date", FMT_DAILY, as_of).alias("date"))
+    if reconcile:
+        days = days.where(F.col("date") < cut)
+    dates = days.unionAll(new.select("date"))
+    return fill_calendar(old.unionByName(new), ["name"], dates=dates).select("name", "date", "cases", "deaths")
 
 
 def state_cases_deaths_spliced(

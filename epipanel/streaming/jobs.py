@@ -1,15 +1,15 @@
 """Streaming maintenance of keyed feed tables.
 
 Each job reads a feed table as a stream (``maxFilesPerTrigger`` bounds a
-micro-batch), cleans rows exactly as the batch loader does, and upserts each
-micro-batch into a keyed target table (see ``keyed``).  Progress lives in the
-stream checkpoint, so a restart neither loses nor repeats rows, and the final
-table equals the batch job over the whole input.
-
-* revisions: latest ``created_at`` wins; older late rows never replace it; the
-  set of distinct filing times is kept per key so ``n_versions`` stays exact.
-* test totals: sums and value counts per key add up across batches (late rows
-  for old days update them).
+micro-batch), cleans rows exactly as the batch loader does, and adds each
+micro-batch's aggregated rows to a keyed table (see ``keyed``).  Progress lives
+in the stream checkpoint, so a restart neither loses nor repeats rows, and the
+result equals the batch job over the whole input.
+
+* revisions: latest ``created_at`` wins; older late rows never replace it; one
+  row is kept per filing time, so ``n_versions`` stays exact.
+* test totals: sums per key add up across batches (late rows for old days
+  update them).
 * vaccinations: first stored row wins (stored order = file path, row index).
 * countries: last stored row wins.
 """
@@ -23,13 +23,17 @@ from pyspark.sql import types as T
 from epipanel.functions.text import canonical_country
 from epipanel.plans import feeds
 from epipanel.plans.feeds import AsOf
-from epipanel.plans.revisions import revision_rows
+from epipanel.plans.revisions import latest_revisions, revision_rows
 from epipanel.session import output_path
 from epipanel.sources.tables import FEED_SCHEMAS, stored_order, table_path
-from epipanel.streaming.keyed import read_latest, run_to_end
+from epipanel.streaming.keyed import read_parts, run_to_end
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Input files of one micro-batch.
+FILES_PER_BATCH = 1000
+
+
+def feed_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A feed table read as a file stream with its declared schema.
 
     A table stored as a folder of part files is streamed as that folder; a
@@ -48,7 +52,7 @@ def feed_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch
 
 def _paths(spark: SparkSession, name: str, tables_dir: str, table: str | None, checkpoint: str | None):
     base = output_path(spark, name, tables_dir)
-    return table or f"{base}/table", checkpoint or f"{base}/_checkpoint"
+    return table or f"{base}/parts", checkpoint or f"{base}/_progress"
 
 
 # ---------------------------------------------------------------- revisions
@@ -57,49 +61,33 @@ REVISION_STATE = T.StructType([
     T.StructField("reporter", T.StringType()), T.StructField("date", T.DateType()),
     T.StructField("created_at", T.TimestampNTZType()), T.StructField("tot_cases", T.DoubleType()),
     T.StructField("tot_death", T.DoubleType()),
-    T.StructField("filed", T.ArrayType(T.TimestampNTZType())),
 ])
 
 
-def _merge_revisions(rows: DataFrame) -> DataFrame:
-    agg = rows.groupBy("reporter", "date").agg(
-        F.max(F.struct("created_at", "tot_cases", "tot_death")).alias("r"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("filed")))).alias("filed"),
-    )
-    return agg.select("reporter", "date", "r.created_at", "r.tot_cases", "r.tot_death", "filed")
-
-
 def state_daily_revision_stream(
     spark: SparkSession, tables_dir: str, as_of: AsOf = None,
     table: str | None = None, checkpoint: str | None = None,
 ) -> DataFrame:
-    """Upsert each reporter-day's latest revision from the daily feed read as a stream."""
+    """Each reporter-day's latest revision, kept from the daily feed read as a stream."""
     table, checkpoint = _paths(spark, "state_daily_revisions", tables_dir, table, checkpoint)
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        rows = revision_rows(batch, as_of)
-        # Pre-aggregate the batch per key before it meets the stored table.
-        return _merge_revisions(rows.withColumn("filed", F.array("created_at")))
+    def filings(batch: DataFrame) -> DataFrame:
+        winner = F.max(F.struct("tot_cases", "tot_death")).alias("r")
+        rows = revision_rows(batch, as_of).groupBy("reporter", "date", "created_at").agg(winner)
+        return rows.select("reporter", "date", "created_at", "r.tot_cases", "r.tot_death")
 
-    run_to_end(feed_stream(spark, tables_dir, "state_daily"), table, checkpoint,
-               REVISION_STATE, _merge_revisions, prepare)
-    stored = read_latest(spark, table, REVISION_STATE)
-    return stored.select("reporter", "date", "created_at", "tot_cases", "tot_death",
-                         F.size("filed").cast("long").alias("n_versions"))
+    run_to_end(feed_stream(spark, tables_dir, "state_daily"), table, checkpoint, filings)
+    return latest_revisions(read_parts(spark, table, REVISION_STATE))
 
 
 # ---------------------------------------------------------------- test totals
 
 TESTS_STATE = T.StructType([
     T.StructField("name", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("total", T.DoubleType()), T.StructField("n_values", T.LongType()),
+    T.StructField("total", T.DoubleType()),
 ])
 
 
-def _merge_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("name", "date").agg(F.sum("total").alias("total"), F.sum("n_values").alias("n_values"))
-
-
 def state_tests_stream_totals(
     spark: SparkSession, tables_dir: str, as_of: AsOf = None,
     table: str | None = None, checkpoint: str | None = None,
@@ -107,16 +95,13 @@ def state_tests_stream_totals(
     """Jurisdiction-day test totals maintained from the tests feed read as a stream."""
     table, checkpoint = _paths(spark, "state_tests_totals", tables_dir, table, checkpoint)
 
-    def prepare(batch: DataFrame) -> DataFrame:
+    def totals(batch: DataFrame) -> DataFrame:
         rows = feeds.tests_rows(batch, as_of).where(F.col("name").isNotNull())
         return rows.groupBy("name", "date").agg(
-            F.sum("total_results_reported").alias("total"),
-            F.count("total_results_reported").alias("n_values"))
+            F.sum("total_results_reported").alias("total"))
 
-    run_to_end(feed_stream(spark, tables_dir, "state_tests"), table, checkpoint,
-               TESTS_STATE, _merge_totals, prepare)
-    stored = read_latest(spark, table, TESTS_STATE)
-    return stored.select("name", "date", F.when(F.col("n_values") > 0, F.col("total")).alias("tests"))
+    run_to_end(feed_stream(spark, tables_dir, "state_tests"), table, checkpoint, totals)
+    return read_parts(spark, table, TESTS_STATE).groupBy("name", "date").agg(F.sum("total").alias("tests"))
 
 
 # ---------------------------------------------------------------- first / last stored row
@@ -141,7 +126,7 @@ def vaccinations_stream_first(
     table, checkpoint = _paths(spark, "vaccinations_first", tables_dir, table, checkpoint)
     stream = feed_stream(spark, tables_dir, "state_vaccinations").withColumn("_seq", stored_order())
 
-    def prepare(batch: DataFrame) -> DataFrame:
+    def first_rows(batch: DataFrame) -> DataFrame:
         rows = batch.select(
             feeds.clean_name("Province_State").alias("state"),
             feeds.feed_date("Date", feeds.FMT_ISO, as_of).alias("date"),
@@ -149,8 +134,8 @@ def vaccinations_stream_first(
         ).where(F.col("state").isNotNull())
         return _first_stored(rows)
 
-    run_to_end(stream, table, checkpoint, VACC_STATE, _first_stored, prepare)
-    return read_latest(spark, table, VACC_STATE).select("state", "date", "vaccinations")
+    run_to_end(stream, table, checkpoint, first_rows)
+    return _first_stored(read_parts(spark, table, VACC_STATE)).select("state", "date", "vaccinations")
 
 
 COUNTRY_STATE = T.StructType([
@@ -174,7 +159,7 @@ def country_daily_stream_upsert(
     table, checkpoint = _paths(spark, "country_daily_upsert", tables_dir, table, checkpoint)
     stream = feed_stream(spark, tables_dir, "country_daily").withColumn("_seq", stored_order())
 
-    def prepare(batch: DataFrame) -> DataFrame:
+    def last_rows(batch: DataFrame) -> DataFrame:
         rows = batch.where(F.col("iso_code").isNotNull()).select(
             F.col("iso_code").alias("code"),
             feeds.feed_date("date", feeds.FMT_ISO, as_of).alias("date"),
@@ -184,5 +169,5 @@ def country_daily_stream_upsert(
         )
         return _last_stored(rows)
 
-    run_to_end(stream, table, checkpoint, COUNTRY_STATE, _last_stored, prepare)
-    return read_latest(spark, table, COUNTRY_STATE).select("code", "date", "name", *feeds.COUNTRY_MEASURES)
+    run_to_end(stream, table, checkpoint, last_rows)
+    return _last_stored(read_parts(spark, table, COUNTRY_STATE)).select("code", "date", "name", *feeds.COUNTRY_MEASURES)

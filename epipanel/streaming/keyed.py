@@ -1,94 +1,40 @@
-"""Keyed target tables maintained by streaming micro-batches.
-
-A target is a folder of versions ``v=<batch id>``; each version is the whole
-table after that batch.  A batch reads the newest complete version older than
-itself, merges its rows in, and writes its own version; a replayed batch (after
-a restart) rewrites the same version from the same input, so the result is
-exactly-once together with the stream checkpoint.  Readers take the newest
-complete version.  The merge is a keyed union plus one aggregate, so it is
-distributed and pre-aggregated like any other ``groupBy``.
+"""Keyed tables maintained by streaming micro-batches.
+
+A table is a folder with one part ``batch=<id>`` for each micro-batch, holding
+only that batch's rows, already aggregated per key.  A batch that is replayed
+after a restart writes its own part again, so together with the stream
+checkpoint no row is lost or counted twice.  Readers aggregate the parts once
+more, which is a plain ``groupBy`` over far fewer rows than the feed has.  What
+a batch costs therefore depends on the batch alone and not on the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def complete_versions(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids of the versions of ``table`` whose write finished."""
-    fs, root = _hadoop_fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The newest complete version of ``table`` (older than ``before`` if given), or an empty table."""
-    versions = [v for v in complete_versions(spark, table) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/v={versions[-1]}")
-
-
-def upsert_batch(
-    batch: DataFrame,
-    batch_id: int,
-    table: str,
-    schema: T.StructType,
-    merge: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge one micro-batch into ``table`` as version ``batch_id``.
-
-    ``merge`` receives the stored rows unioned with the batch rows (both in
-    ``schema``) and returns one row per key.
-    """
-    spark = batch.sparkSession
-    stored = read_latest(spark, table, schema, before=batch_id)
-    merged = merge(stored.unionByName(batch.select(*schema.fieldNames())))
-    merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+from epipanel.session import path_exists
 
 
 def run_to_end(
-    stream: DataFrame,
-    table: str,
-    checkpoint: str,
-    schema: T.StructType,
-    merge: Callable[[DataFrame], DataFrame],
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, table: str, checkpoint: str, aggregate: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Run ``stream`` until all available input is processed, upserting into ``table``."""
+    """Run ``stream`` until all available input is processed, adding a part per micro-batch."""
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        rows = prepare(df) if prepare is not None else df
-        upsert_batch(rows, batch_id, table, schema, merge)
+    def add_part(batch: DataFrame, batch_id: int) -> None:
+        aggregate(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(add_part).trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
 
-def key_columns(schema: T.StructType, keys: Sequence[str]) -> list[str]:
-    missing = [k for k in keys if k not in schema.fieldNames()]
-    if missing:
-        raise ValueError(f"keys {missing} not in schema")
-    return list(keys)
+def read_parts(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of all parts; none if no batch has run yet."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
