@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Keep, order and rename columns: ``{new_name: old_name_or_column}``.
-
-    A missing source column is an analysis error, as it should be.
-    """
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
 def columns_from(df: DataFrame, offset: int) -> list[str]:
     """Names of the columns from 0-based position ``offset`` on."""
     return df.columns[offset:]
 
 
+def value_array(columns: Sequence[str]) -> Column:
+    """The values of many columns as one array of doubles.
+
+    Built as one SQL expression: a thousand-column file would otherwise cost
+    thousands of driver round trips just to assemble the Column objects.
+    """
+    quoted = ", ".join(f"CAST(`{c.replace('`', '``')}` AS DOUBLE)" for c in columns)
+    return F.expr(f"array({quoted})")
+
+
 def wide_to_long(
     df: DataFrame,
     ids: Sequence[Column],
@@ -46,12 +48,9 @@ def wide_to_long(
         raise ValueError("wide_to_long needs at least one value column")
     if key_literals is not None and len(key_literals) != len(value_columns):
         raise ValueError("key_literals must give one key per value column")
-    # Built as one SQL expression: a thousand-column file would otherwise cost
-    # thousands of driver round trips just to assemble the Column objects.
-    quoted = ", ".join(f"CAST(`{c.replace('`', '``')}` AS DOUBLE)" for c in value_columns)
     if key_literals is None:
         key_literals = ["'" + c.replace("\\", "\\\\").replace("'", "\\'") + "'" for c in value_columns]
-    narrowed = df.select(*ids, F.expr(f"array({quoted})").alias("_values"))
+    narrowed = df.select(*ids, value_array(value_columns).alias("_values"))
     id_names = [c for c in narrowed.columns if c != "_values"]
     exploded = narrowed.select(*id_names, F.posexplode("_values").alias("_pos", value_name))
     key = F.element_at(F.expr(f"array({', '.join(key_literals)})"), F.col("_pos") + 1)

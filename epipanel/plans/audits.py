@@ -24,7 +24,7 @@ from epipanel.functions.text import (
 from epipanel.plans import feeds, panel
 from epipanel.plans.feeds import AsOf
 from epipanel.session import output_path
-from epipanel.sources.tables import COUNTY_DAY_OFFSET, read_feed, read_wide_county
+from epipanel.sources.tables import COUNTY_DAY_OFFSET, read_feed, read_wide_county, table_path
 
 
 @dataclass(frozen=True)
@@ -309,9 +309,9 @@ CHECKS = ["repeated_key", "null_pop", "zero_pop", "negative_change", "all_null",
 LEVELS = ["county", "state", "country"]
 
 
-def panel_quality_checks(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def panel_quality_checks(spark: SparkSession, tables_dir: str, as_of: AsOf = None, stored: str | None = None) -> DataFrame:
     """Counts per (check, level) over the unified panel; zero counts included."""
-    p = panel.build_unified_panel(spark, tables_dir, as_of)
+    p = panel.load_panel(spark, tables_dir, as_of, stored=stored)
     negative = F.lit(False)
     for c in ["cases_ac", "deaths_ac", "tests_ac", "vaccinations_ac"]:
         negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
@@ -383,12 +383,22 @@ def validate_feed(df: DataFrame, spec: FeedSpec, as_of: AsOf = None) -> tuple[Da
 
 
 def raw_feed_validation(
-    spark: SparkSession, tables_dir: str, as_of: AsOf = None, quarantine: str | None = None
+    spark: SparkSession, tables_dir: str, as_of: AsOf = None, quarantine: str | None = None,
+    accepted: str | None = None,
 ) -> DataFrame:
-    """Check every raw feed row against its rules, write failing rows to a
-    quarantine table, and count failures per (feed, rule) for all 28 pairs."""
+    """Check every raw feed row against its rules and count failures per (feed,
+    rule) for all 28 pairs.
+
+    Failing rows go to the table ``quarantine``.  All others go, unchanged, to a feed
+    table of the same name in the folder ``accepted``, where the loaders can read them.
+    """
     target = quarantine or output_path(spark, "raw_feed_quarantine", tables_dir)
-    bad_parts = [validate_feed(read_feed(spark, tables_dir, s.table), s, as_of)[1] for s in FEED_SPECS.values()]
+    passed = accepted or output_path(spark, "raw_feed_accepted", tables_dir)
+    bad_parts = []
+    for spec in FEED_SPECS.values():
+        good, failing = validate_feed(read_feed(spark, tables_dir, spec.table), spec, as_of)
+        good.write.mode("overwrite").parquet(table_path(passed, spec.table))
+        bad_parts.append(failing)
     bad = bad_parts[0]
     for b in bad_parts[1:]:
         bad = bad.unionByName(b)

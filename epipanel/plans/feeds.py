@@ -81,6 +81,21 @@ def day_column_date(name: str) -> dt.date:
         raise ValueError(f"unparseable day column for format {FMT_DAY_COLUMN}: {name}") from None
 
 
+def county_ids(measure: str) -> list[F.Column]:
+    """Cleaned id columns of a wide county file; deaths also carry the population."""
+    ids = [
+        pad_code("FIPS", 5).alias("code"),
+        clean_name("Admin2").alias("county"),
+        clean_name("Province_State").alias("state"),
+    ]
+    return ids + ([F.col("Population").cast("double").alias("pop")] if measure == "deaths" else [])
+
+
+def identified_counties(wide: DataFrame) -> DataFrame:
+    """Wide county rows that have a FIPS code and a county name."""
+    return wide.where(F.col("FIPS").isNotNull() & F.col("Admin2").isNotNull())
+
+
 def county_long_from(wide: DataFrame, measure: str, as_of: AsOf = None) -> DataFrame:
     """Wide county file -> one row per county and day column.
 
@@ -91,16 +106,8 @@ def county_long_from(wide: DataFrame, measure: str, as_of: AsOf = None) -> DataF
     if measure not in COUNTY_DAY_OFFSET:
         raise ValueError(f"unknown county measure {measure!r}; expected 'cases' or 'deaths'")
     days = columns_from(wide, COUNTY_DAY_OFFSET[measure])
-    ids = [
-        pad_code("FIPS", 5).alias("code"),
-        clean_name("Admin2").alias("county"),
-        clean_name("Province_State").alias("state"),
-    ]
-    if measure == "deaths":
-        ids.append(F.col("Population").cast("double").alias("pop"))
-    kept = wide.where(F.col("FIPS").isNotNull() & F.col("Admin2").isNotNull())
     long = wide_to_long(
-        kept, ids, days, measure, key_name="date",
+        identified_counties(wide), county_ids(measure), days, measure, key_name="date",
         key_literals=[f"DATE'{day_column_date(c).isoformat()}'" for c in days],
         key_transform=lambda day: clamp_date(day, as_of),
     )

@@ -9,17 +9,20 @@ work spreads over entities.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.functions.dates import DATE_FLOOR
 from epipanel.functions.numbers import round_cents
-from epipanel.operators.reshape import stack_by_name
+from epipanel.operators.reshape import columns_from, stack_by_name, value_array
 from epipanel.operators.series import add_rates, add_series_stats
 from epipanel.plans import feeds
 from epipanel.plans.feeds import AsOf
 from epipanel.session import output_path, path_exists
 from epipanel.sources.csv import write_csv
-from epipanel.sources.tables import read_feed, read_wide_county
+from epipanel.sources.tables import COUNTY_DAY_OFFSET, read_wide_county
 
 MEASURES = ["cases", "deaths", "tests", "hosp", "vaccinations"]
 COUNTERS = ["cases", "deaths", "tests", "vaccinations"]
@@ -38,6 +41,10 @@ PANEL_COLUMNS = [
 # column, ascending with nulls first, so duplicate dates have a fixed order.
 SERIES_ORDER = ["date", "code", "pop", *MEASURES]
 SERIES_KEYS = ["type", "name"]
+COUNTY_COLUMNS = [
+    "code", "name", "date", "pop", "cases", "deaths", "cases_ac", "deaths_ac",
+    "cases_pm", "cases_ac_pm", "deaths_pm", "deaths_ac_pm",
+]
 PUBLISH_CUTOFF = "2023-03-01"
 
 
@@ -75,12 +82,55 @@ def county_panel_from(cases_long: DataFrame, deaths_long: DataFrame, lookup: Dat
     )
 
 
+def county_panel_from_wide(cases: DataFrame, deaths: DataFrame, lookup: DataFrame, as_of: dt.date) -> DataFrame:
+    """The rows of ``county_panel_from``, joined as wide rows and made long afterwards.
+
+    This pairs the day columns of both files.  Days that clamping moves onto one
+    date, and days that only the cases file has, are joined as long rows.
+    """
+    floor = dt.date.fromisoformat(DATE_FLOOR)
+
+    def clamped(wide: DataFrame, measure: str) -> dict[str, dt.date]:
+        days = columns_from(wide, COUNTY_DAY_OFFSET[measure])
+        return {c: min(max(feeds.day_column_date(c), floor), as_of) for c in days}
+
+    case_days, death_days = clamped(cases, "cases"), clamped(deaths, "deaths")
+    columns_of: dict[dt.date, list[str]] = {}
+    for column, day in death_days.items():
+        columns_of.setdefault(day, []).append(column)
+    paired = {c: columns_of[day][0] for c, day in case_days.items() if len(columns_of.get(day, ())) == 1}
+    parts = []
+    if paired:
+        left = feeds.identified_counties(cases).select(*feeds.county_ids("cases"), value_array(list(paired)).alias("_cases"))
+        right = feeds.identified_counties(deaths).select(
+            *feeds.county_ids("deaths"), value_array(list(paired.values())).alias("_deaths"))
+        wide = label_counties(left.join(right, ["code", "county", "state"], "left"), lookup)
+        long = wide.select("code", "name", "pop", "_deaths", F.posexplode("_cases").alias("_pos", "cases"))
+        days = F.expr("array(" + ", ".join(f"DATE'{case_days[c]}'" for c in paired) + ")")
+        parts.append(long.select(
+            F.lit("county").alias("type"), "code", "name", F.get(days, F.col("_pos")).alias("date"),
+            "pop", "cases", F.get("_deaths", F.col("_pos")).alias("deaths"),
+        ))
+    if others := [c for c in case_days if c not in paired]:
+        dates = {case_days[c] for c in others}
+        drop = [c for c, day in death_days.items() if day not in dates]
+        few_deaths = deaths.drop(*drop)
+        if len(drop) == len(death_days):  # no such day in the deaths file: nothing to match
+            long_deaths = few_deaths.select(*feeds.county_ids("deaths"), F.lit(None).cast("date").alias("date"),
+                                            F.lit(None).cast("double").alias("deaths")).where("false")
+        else:
+            long_deaths = feeds.county_long_from(few_deaths, "deaths", as_of)
+        long_cases = feeds.county_long_from(cases.drop(*paired), "cases", as_of)
+        parts.append(county_panel_from(long_cases, long_deaths, lookup))
+    return stack_by_name(parts)
+
+
 def county_panel(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """County rows of the panel."""
-    return county_panel_from(
-        feeds.county_cases_long(spark, tables_dir, as_of),
-        feeds.county_deaths_long(spark, tables_dir, as_of),
-        feeds.state_lookup(spark, tables_dir),
+    day = dt.date.fromisoformat(str(as_of)) if as_of else spark.sql("SELECT current_date()").head()[0]
+    return county_panel_from_wide(
+        read_wide_county(spark, tables_dir, "cases"), read_wide_county(spark, tables_dir, "deaths"),
+        feeds.state_lookup(spark, tables_dir), day,
     )
 
 
@@ -196,6 +246,17 @@ def build_unified_panel(spark: SparkSession, tables_dir: str, as_of: AsOf = None
     return panel_stats(spark, tables_dir, 7, as_of)
 
 
+def load_panel(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = None,
+    levels: tuple[str, ...] = ("county", "state", "country"), stored: str | None = None,
+) -> DataFrame:
+    """The chosen levels of the 25-column panel: read from the table ``stored`` (a
+    path that ``unified_panel`` wrote) if given, else computed from the feeds."""
+    if stored is None:
+        return panel_stats(spark, tables_dir, 7, as_of, levels)
+    return spark.read.parquet(stored).where(F.col("name").isNotNull() & F.col("type").isin(*levels)).select(*PANEL_COLUMNS)
+
+
 def unified_panel(
     spark: SparkSession, tables_dir: str, as_of: AsOf = None, path: str | None = None
 ) -> DataFrame:
@@ -244,14 +305,20 @@ def county_stats_from(county: DataFrame, n: int = 7) -> DataFrame:
     rows = county.where(F.col("name").isNotNull())
     stats = add_series_stats(rows, ["name"], ["date", "code", "pop", "cases", "deaths"], ["cases", "deaths"], (), n)
     stats = add_rates(stats, ["cases", "cases_ac", "deaths", "deaths_ac"])
-    return stats.select(
-        "code", "name", "date", "pop", "cases", "deaths", "cases_ac", "deaths_ac",
-        "cases_pm", "cases_ac_pm", "deaths_pm", "deaths_ac_pm",
-    )
+    return stats.select(*COUNTY_COLUMNS)
 
 
-def county_panel_stats(spark: SparkSession, tables_dir: str, n: int = 7, as_of: AsOf = None) -> DataFrame:
-    """Seven-row average daily change and per-million rates for every county series."""
+def county_panel_stats(
+    spark: SparkSession, tables_dir: str, n: int = 7, as_of: AsOf = None, stored: str | None = None
+) -> DataFrame:
+    """n-row average daily change and per-million rates for every county series.
+
+    A panel ``stored`` by ``unified_panel`` has them for n = 7.
+    """
+    if stored is not None:
+        if n != 7:
+            raise ValueError("a stored panel holds changes over 7 rows only")
+        return load_panel(spark, tables_dir, as_of, ("county",), stored).select(*COUNTY_COLUMNS)
     return county_stats_from(county_panel(spark, tables_dir, as_of), n)
 
 

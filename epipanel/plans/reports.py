@@ -6,6 +6,9 @@ take the largest non-null value per key first; that is a partial aggregate,
 so a hot entity is combined map-side before any shuffle.  Calendar-distance
 lookups ("the same day last week", "the 28 days before") are range frames on
 ``day_number`` over the per-entity window, never self-joins or pair lists.
+
+Reports over the panel compute it from the feeds, or read it from the table that
+``stored`` names, which ``panel.unified_panel`` wrote.
 """
 
 from __future__ import annotations
@@ -87,19 +90,19 @@ def legacy_state_panel_stats(spark: SparkSession, tables_dir: str, n: int = 7) -
 
 # ---------------------------------------------------------------- panel views
 
-def latest_per_entity(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def latest_per_entity(spark: SparkSession, tables_dir: str, as_of: AsOf = None, stored: str | None = None) -> DataFrame:
     """The last row (series order) of every jurisdiction and country series."""
-    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state", "country"))
+    p = panel.load_panel(spark, tables_dir, as_of, ("state", "country"), stored)
     order = [F.col(c) for c in panel.SERIES_ORDER]
     values = ["date", "pop", "cases", "deaths", "cases_ac_pm", "deaths_ac_pm", "hosp_a_pm", "vaccinations_pm"]
     return last_by_order(p, ["type", "name"], order, values).select("type", "name", *values)
 
 
 def top_states_by_case_rate(
-    spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, k: int = 10, as_of: AsOf = None
+    spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, k: int = 10, as_of: AsOf = None, stored: str | None = None,
 ) -> DataFrame:
     """The k jurisdictions with the highest 7-row average new cases per million on ``day``."""
-    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state",))
+    p = panel.load_panel(spark, tables_dir, as_of, ("state",), stored)
     rows = p.where((F.col("type") == "state") & (F.col("date") == F.lit(day).cast("date"))
                    & F.col("cases_ac_pm").isNotNull())
     best = rows.groupBy("name").agg(F.max("cases_ac_pm").alias("cases_ac_pm"))
@@ -108,9 +111,9 @@ def top_states_by_case_rate(
     return top.select(rank.cast("int").alias("rank"), "name", "cases_ac_pm")
 
 
-def hosp_peak_per_entity(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def hosp_peak_per_entity(spark: SparkSession, tables_dir: str, as_of: AsOf = None, stored: str | None = None) -> DataFrame:
     """Peak 7-row mean hospital occupancy per entity with its first date."""
-    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state", "country")).where(F.col("hosp_a").isNotNull())
+    p = panel.load_panel(spark, tables_dir, as_of, ("state", "country"), stored).where(F.col("hosp_a").isNotNull())
     peak = F.max(F.struct("hosp_a", (-day_number("date")).alias("neg_day"), "hosp_a_pm"))
     return p.groupBy("type", "name").agg(
         peak.alias("p"), F.count_distinct("date").alias("n_days")
@@ -123,9 +126,9 @@ def hosp_peak_per_entity(spark: SparkSession, tables_dir: str, as_of: AsOf = Non
     )
 
 
-def first_reports(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def first_reports(spark: SparkSession, tables_dir: str, as_of: AsOf = None, stored: str | None = None) -> DataFrame:
     """First date each entity reports a positive value of each measure."""
-    p = panel.build_unified_panel(spark, tables_dir, as_of)
+    p = panel.load_panel(spark, tables_dir, as_of, stored=stored)
     pairs = ", ".join(f"'{m}', {m}" for m in panel.MEASURES)
     long = p.select("type", "name", "date", F.expr(f"stack({len(panel.MEASURES)}, {pairs}) as (measure, value)"))
     pos = long.where(F.col("value") > 0)
@@ -134,9 +137,11 @@ def first_reports(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> D
                         (-F.col("f.neg")).alias("first_value"))
 
 
-def case_fatality_ratio(spark: SparkSession, tables_dir: str, lag: int = 14, as_of: AsOf = None) -> DataFrame:
+def case_fatality_ratio(
+    spark: SparkSession, tables_dir: str, lag: int = 14, as_of: AsOf = None, stored: str | None = None
+) -> DataFrame:
     """Deaths per case per entity-day, plain and against cases ``lag`` days earlier."""
-    p = panel.build_unified_panel(spark, tables_dir, as_of)
+    p = panel.load_panel(spark, tables_dir, as_of, stored=stored)
     day = largest_per_key(p, ["type", "name", "date"], ["cases", "deaths"])
     earlier = F.max("cases").over(_by_day(["type", "name"]).rangeBetween(-lag, -lag))
     return day.select(
@@ -146,9 +151,9 @@ def case_fatality_ratio(spark: SparkSession, tables_dir: str, lag: int = 14, as_
     )
 
 
-def jurisdiction_rank_daily(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def jurisdiction_rank_daily(spark: SparkSession, tables_dir: str, as_of: AsOf = None, stored: str | None = None) -> DataFrame:
     """Every jurisdiction ranked on every day by 7-row average new cases per million."""
-    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state",))
+    p = panel.load_panel(spark, tables_dir, as_of, ("state",), stored)
     v = _state_daily_values(p, "cases_ac_pm").where(F.col("cases_ac_pm").isNotNull())
     per_day = Window.partitionBy("date")
     return v.select(
@@ -158,11 +163,11 @@ def jurisdiction_rank_daily(spark: SparkSession, tables_dir: str, as_of: AsOf =
     )
 
 
-def doubling_time(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def doubling_time(spark: SparkSession, tables_dir: str, as_of: AsOf = None, stored: str | None = None) -> DataFrame:
     """Calendar days each jurisdiction's cumulative cases took to double, per day."""
     from epipanel.operators.search import doubling_days
 
-    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state",))
+    p = panel.load_panel(spark, tables_dir, as_of, ("state",), stored)
     v = _state_daily_values(p, "cases")
     return doubling_days(v, "name", "date", "cases")
 
@@ -197,10 +202,10 @@ def vaccination_coverage(spark: SparkSession, tables_dir: str, as_of: AsOf = Non
 
 
 def days_since_threshold(
-    spark: SparkSession, tables_dir: str, threshold: float = 100, as_of: AsOf = None
+    spark: SparkSession, tables_dir: str, threshold: float = 100, as_of: AsOf = None, stored: str | None = None,
 ) -> DataFrame:
     """Every entity's series aligned on the day cumulative cases first reached ``threshold``."""
-    p = panel.build_unified_panel(spark, tables_dir, as_of)
+    p = panel.load_panel(spark, tables_dir, as_of, stored=stored)
     day = largest_per_key(p, ["type", "name", "date"], ["cases"])
     start = F.min(F.when(F.col("cases") >= threshold, F.col("date"))).over(Window.partitionBy("type", "name"))
     aligned = day.withColumn("_start", start).where(F.col("date") >= F.col("_start"))
@@ -208,9 +213,9 @@ def days_since_threshold(
                           F.datediff("date", "_start").cast("int").alias("days_since"))
 
 
-def wave_peaks(spark: SparkSession, tables_dir: str, w: int = 28, as_of: AsOf = None) -> DataFrame:
+def wave_peaks(spark: SparkSession, tables_dir: str, w: int = 28, as_of: AsOf = None, stored: str | None = None) -> DataFrame:
     """Epidemic wave peaks of each jurisdiction in 7-row average new cases per million."""
-    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state",))
+    p = panel.load_panel(spark, tables_dir, as_of, ("state",), stored)
     v = _state_daily_values(p, "cases_ac_pm").where(F.col("cases_ac_pm").isNotNull())
     by_day = _by_day(["name"])
     around = F.max("cases_ac_pm").over(by_day.rangeBetween(-w, w))
@@ -225,11 +230,11 @@ def wave_peaks(spark: SparkSession, tables_dir: str, w: int = 28, as_of: AsOf =
 
 def report_anomalies(
     spark: SparkSession, tables_dir: str, days: int = 28, min_base: int = 10, k: float = 5.0,
-    as_of: AsOf = None,
+    as_of: AsOf = None, stored: str | None = None,
 ) -> DataFrame:
     """Jurisdiction-days whose new cases stray more than k MADs from the median of
     the previous ``days`` calendar days (with at least ``min_base`` values)."""
-    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state",))
+    p = panel.load_panel(spark, tables_dir, as_of, ("state",), stored)
     v = _state_daily_values(p, "cases")
     by_day = _by_day(["name"])
     new = v.withColumn("new", F.col("cases") - F.max("cases").over(by_day.rangeBetween(-1, -1)))
@@ -250,10 +255,10 @@ def report_anomalies(
     )
 
 
-def approx_rate_quantiles(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def approx_rate_quantiles(spark: SparkSession, tables_dir: str, as_of: AsOf = None, stored: str | None = None) -> DataFrame:
     """Approximate daily median and 90th percentile of 7-row new cases per million
     across jurisdictions (values are always members of the day's data)."""
-    p = panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state",))
+    p = panel.load_panel(spark, tables_dir, as_of, ("state",), stored)
     rows = p.where((F.col("type") == "state") & F.col("cases_ac_pm").isNotNull())
     return rows.groupBy("date").agg(
         F.count(F.lit(1)).alias("n"),
@@ -270,12 +275,13 @@ def entity_series_extract(
     start: str | None = None,
     end: str | None = None,
     as_of: AsOf = None,
+    stored: str | None = None,
 ) -> DataFrame:
     """Published rows of the requested (type, name) pairs for one measure between
     two dates (inclusive).  ``entities=None`` serves every published entity."""
     if measure not in RATE_MEASURES:
         raise ValueError(f"unknown measure {measure!r}")
-    rows = panel.published_rows(panel.panel_stats(spark, tables_dir, 7, as_of, levels=("state", "country")))
+    rows = panel.published_rows(panel.load_panel(spark, tables_dir, as_of, ("state", "country"), stored))
     if entities is not None:
         wanted = spark.createDataFrame(
             [(str(t).strip().lower(), str(n).strip().lower()) for t, n in entities], "type string, name string"
@@ -292,10 +298,10 @@ def entity_series_extract(
 
 def county_hotspots(
     spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, k: int = 20, min_pop: float = 10000,
-    as_of: AsOf = None,
+    as_of: AsOf = None, stored: str | None = None,
 ) -> DataFrame:
     """Counties ranked by 7-row average new cases per million on ``day``."""
-    s = panel.county_panel_stats(spark, tables_dir, 7, as_of)
+    s = panel.county_panel_stats(spark, tables_dir, 7, as_of, stored)
     rows = s.where((F.col("date") == F.lit(day).cast("date")) & F.col("cases_ac_pm").isNotNull()
                    & (F.col("pop") >= min_pop))
     order = [F.desc("cases_ac_pm"), F.asc("name"), F.asc("code")]
@@ -304,9 +310,11 @@ def county_hotspots(
                       "code", "name", "pop", "cases_ac", "cases_ac_pm")
 
 
-def county_top_per_state(spark: SparkSession, tables_dir: str, k: int = 3, as_of: AsOf = None) -> DataFrame:
+def county_top_per_state(
+    spark: SparkSession, tables_dir: str, k: int = 3, as_of: AsOf = None, stored: str | None = None
+) -> DataFrame:
     """The k fastest-growing counties of each jurisdiction on every day."""
-    s = panel.county_panel_stats(spark, tables_dir, 7, as_of)
+    s = panel.county_panel_stats(spark, tables_dir, 7, as_of, stored)
     v = largest_per_key(s.where(F.col("cases_ac_pm").isNotNull()), ["name", "date"], ["cases_ac_pm"])
     v = v.withColumn("state", F.substring_index("name", ", ", 1))
     rank = F.row_number().over(Window.partitionBy("state", "date").orderBy(F.desc("cases_ac_pm"), F.asc("name")))
@@ -317,8 +325,10 @@ def county_top_per_state(spark: SparkSession, tables_dir: str, k: int = 3, as_of
 def county_share_of_state(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Each county's share of its jurisdiction's summed county cases, per day."""
     c = feeds.county_cases_long(spark, tables_dir, as_of)
-    total = F.sum("cases").over(Window.partitionBy("state", "date"))
-    return c.withColumn("state_cases", total).select(
+    total = c.groupBy("state", "date").agg(F.sum("cases").alias("state_cases")).select(
+        F.col("state").alias("_state"), F.col("date").alias("_date"), "state_cases")
+    same = F.col("state").eqNullSafe(F.col("_state")) & F.col("date").eqNullSafe(F.col("_date"))
+    return c.join(total, same, "left").select(
         "code", "county", "state", "date", "cases", "state_cases",
         F.when(F.col("state_cases") != 0, F.try_divide("cases", "state_cases")).alias("share"),
     )

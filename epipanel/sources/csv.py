@@ -46,15 +46,24 @@ def read_csv_text(spark: SparkSession, path: str, columns: Iterable[str]) -> Dat
     )
 
 
+def csv_columns(spark: SparkSession, path: str) -> list[str]:
+    """Column names in the header of a CSV file or folder."""
+    return spark.read.options(**_TEXT_OPTIONS).csv(path).columns
+
+
 def read_csv_declared(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     tokens: Iterable[str] = MISSING_TOKENS,
+    header: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Read headed CSV as text, null the missing-value tokens, cast to ``schema``."""
+    """Read headed CSV as text, null the missing-value tokens, cast to ``schema``.
+
+    ``header`` lists the file's columns if there are others or their order differs.
+    """
     tokens = tuple(tokens)
-    text = read_csv_text(spark, path, schema.fieldNames())
+    text = read_csv_text(spark, path, header or schema.fieldNames())
     return text.select(*[
         null_tokens(F.col(f.name), tokens).cast(f.dataType).alias(f.name) for f in schema.fields
     ])

@@ -1,7 +1,9 @@
 """Feed tables read with declared schemas.
 
-Every feed is read with the schema declared here, never an inferred one, so a
-changed upstream file fails loudly instead of silently shifting columns.  The
+A feed is a Parquet table ``<name>.parquet`` or, where there is none, headed CSV as
+published, ``<name>.csv``.  Either is read with the schema declared here, never an
+inferred one, so a changed upstream file fails loudly instead of silently shifting
+columns.  The
 wide county files are the exception: their day columns are only known from the
 file, so the leading id columns are declared and the day columns are taken by
 position from the file's own schema.
@@ -16,6 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epipanel.session import path_exists
+from epipanel.sources.csv import csv_columns, read_csv_declared
+
 S, D, L, TS = T.StringType(), T.DoubleType(), T.LongType(), T.TimestampNTZType()
 
 
@@ -76,6 +81,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _csv_path(spark: SparkSession, tables_dir: str, name: str) -> str | None:
+    """Where the feed lies as CSV, if it lies there as CSV only."""
+    path = f"{tables_dir.rstrip('/')}/{name}.csv"
+    return path if not path_exists(spark, table_path(tables_dir, name)) and path_exists(spark, path) else None
+
+
 def _require_columns(name: str, found: list[str], declared: T.StructType) -> None:
     """Fail if a table lacks declared columns; a reader would fill them with nulls."""
     there = {column.lower() for column in found}
@@ -86,6 +97,10 @@ def _require_columns(name: str, found: list[str], declared: T.StructType) -> Non
 def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one feed table with its declared schema; a missing column is an error."""
     path, declared = table_path(tables_dir, name), FEED_SCHEMAS[name]
+    if landed := _csv_path(spark, tables_dir, name):
+        found = csv_columns(spark, landed)
+        _require_columns(name, found, declared)
+        return read_csv_declared(spark, landed, declared, header=found)
     _require_columns(name, spark.read.parquet(path).columns, declared)
     return spark.read.schema(declared).parquet(path)
 
@@ -101,9 +116,12 @@ def read_wide_county(spark: SparkSession, tables_dir: str, measure: str) -> Data
     path, ids = table_path(tables_dir, name), COUNTY_ID_SCHEMA
     if measure == "deaths":
         ids = T.StructType([*ids.fields, T.StructField("Population", D)])
-    found = spark.read.parquet(path).columns
+    landed = _csv_path(spark, tables_dir, name)
+    found = csv_columns(spark, landed) if landed else spark.read.parquet(path).columns
     _require_columns(name, found, ids)
     days = [T.StructField(column, D) for column in found if column not in ids.names]
+    if landed:
+        return read_csv_declared(spark, landed, T.StructType([*ids.fields, *days]), header=found)
     return spark.read.schema(T.StructType([*ids.fields, *days])).parquet(path)
 
 
