@@ -151,6 +151,35 @@ def test_personal_data():
     ]
 
 
+def test_personal_data_without_digits():
+    """The password, the key and the names are made up."""
+    told = "log in with password=correcthorsebattery or api_key = \"kdjfhgqpwoeirutyalsk\" there; my name is Karen Hill"
+    assert [(told[a:b], kind) for a, b, kind in pii.ShapeField().spans(told)] == [
+        ("password=correcthorsebattery", "secret"), ("kdjfhgqpwoeirutyalsk", "secret"), ("Karen Hill", "name"),
+    ]
+    field = pii.ShapeField(("the badge [badge qq-xx] is here", "the door is open here", "a badge [badge zz-kk] was lost"))
+    assert field.spans("the badge vv-ww is here") == [(10, 15, "badge")]
+
+
+def test_labels_are_those_of_the_best_path_of_the_whole_text():
+    field = pii.ShapeField()
+    draw = random.Random(4)
+    parts = "the is. name Mr. Karen Hill, (415) 555-2671 12 key: = token password=abc Old a".split()
+    for size in (1, 2, 7, 300):
+        text = [draw.choice(parts) for _ in range(size)]
+        scores = field.scores(text)
+        best, steps = scores[0] + field.first, []
+        for score in scores[1:]:
+            paths = best[:, None] + field.move
+            steps.append(paths.argmax(0))
+            best = paths.max(0) + score
+        path = [int(best.argmax())]
+        for step in reversed(steps):
+            path.append(int(step[path[-1]]))
+        found = dict(zip(*(x.tolist() for x in field.decode(text))))
+        assert [found.get(i, 0) for i in range(size)] == path[::-1]
+
+
 def test_sequences_have_one_slot_each_and_read_back(spark, tmp_path):
     for total in (1, 2, 3, 17, 1_000):
         assert sorted(training_order.slots_of(np.arange(total), total, key=3)) == list(range(total))
