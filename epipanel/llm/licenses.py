@@ -6,6 +6,9 @@ ordered sequence of identifiers.  At each place of the sequence the longest rule
 that matches wins, so the clauses of a long licence are not also reported as those
 of a shorter one.
 
+Where a sentence names a licence, any name, tag and version of ``NAMES`` may stand; the
+identifier is then the licence.  A name without a version gives the family, such as ``GPL``.
+
 Signs and line ends between words do not count, so a sentence may run over several
 lines, with or without comment signs before them.
 """
@@ -13,94 +16,198 @@ lines, with or without comment signs before them.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from itertools import islice
 
 from pyspark.sql import DataFrame
 
-from epipanel.llm.common import map_texts
+from epipanel.llm.common import keep_in_worker, map_texts
+
+#: Licences with versions: tag, names and versions.
+FAMILIES = (
+    ("GPL", ("GPL", "GNU GPL", "GNU General Public License"), ("1.0", "2.0", "3.0")),
+    ("LGPL", ("LGPL", "GNU LGPL", "GNU Lesser General Public License", "GNU Library General Public License"), ("2.0", "2.1", "3.0")),
+    ("AGPL", ("AGPL", "GNU AGPL", "GNU Affero General Public License"), ("1.0", "3.0")),
+    ("Apache", ("Apache", "Apache License", "Apache Software License"), ("1.0", "1.1", "2.0")),
+    ("MPL", ("MPL", "Mozilla Public License"), ("1.0", "1.1", "2.0")),
+    ("EPL", ("EPL", "Eclipse Public License"), ("1.0", "2.0")),
+    ("EUPL", ("EUPL", "European Union Public License"), ("1.0", "1.1", "1.2")),
+    ("CDDL", ("CDDL", "Common Development and Distribution License"), ("1.0", "1.1")),
+    ("BSL", ("BSL", "Boost Software License"), ("1.0",)),
+    ("Artistic", ("Artistic", "Artistic License"), ("1.0", "2.0")),
+    ("OFL", ("OFL", "SIL Open Font License"), ("1.0", "1.1")),
+    ("CC0", ("CC0", "Creative Commons Zero", "Creative Commons CC0"), ("1.0",)),
+    *(
+        (f"CC-{tag}", (f"CC {tag}", f"Creative Commons {tag}", f"Creative Commons {name}"), ("1.0", "2.0", "2.5", "3.0", "4.0"))
+        for tag, name in (
+            ("BY", "Attribution"),
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+    ),
+)
+
+#: Licences without versions, and their names.
+PLAIN = (
+    ("MIT", ("MIT", "Expat License")),
+    ("ISC", ("ISC",)),
+    ("Zlib", ("zlib",)),
+    ("Unlicense", ("Unlicense",)),
+    ("0BSD", ("0BSD", "Zero-Clause BSD")),
+    ("BSD-2-Clause", ("BSD-2-Clause", "BSD 2-Clause", "2-Clause BSD", "Two-Clause BSD", "Simplified BSD", "FreeBSD License")),
+    ("BSD-3-Clause", ("BSD-3-Clause", "3-Clause BSD", "Three-Clause BSD", "New BSD", "Modified BSD", "Revised BSD")),
+    ("BSD-4-Clause", ("BSD-4-Clause", "4-Clause BSD", "Original BSD")),
+    ("BSD", ("BSD License", "BSD-style License")),
+)
+
 
-#: Known licence sentences by identifier.  Several sentences may share one.
+def _named() -> tuple[tuple[str, str], ...]:
+    names = [(licence, name) for licence, forms in PLAIN for name in forms]
+    for family, forms, versions in FAMILIES:
+        names += [(family, name) for name in forms]
+        for version in versions:
+            short = version.removesuffix(".0")
+            for name in forms:
+                for number in {version, short}:
+                    names += [(f"{family}-{version}", f"{name} {mark}{number}") for mark in ("", "v", "v ", "version ")]
+                    names += [(f"{family}-{version}", f"version {number} of the {name}")]
+                    if " " not in name:
+                        names += [(f"{family}-{version}", f"{name}v{number}"), (f"{family}-{version}", f"{name}{number}")]
+                    if name.startswith("GNU"):
+                        published = f"{name} as published by the Free Software Foundation"
+                        names += [(f"{family}-{version}", f"{published} {either}version {number}") for either in ("", "either ")]
+    return tuple(names)
+
+
+#: What licences are called in a sentence, with the licence first.
+NAMES = _named()
+
+#: Known licence sentences by identifier.  Several sentences may share one.  ``<name>``
+#: stands for any of ``NAMES``, which then gives the identifier, and ``<any>`` for up to ``GAP`` words.
 SENTENCES = (
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("apache-2", "This file is licensed under the Apache License, Version 2.0"),
-    ("apache-2", "SPDX-License-Identifier: Apache-2.0"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Licensed under the MIT License"),
-    ("mit", "SPDX-License-Identifier: MIT"),
+    *(
+        ("", f"{start} {article}<name>")
+        for start in (
+            "licensed under", "released under", "distributed under", "available under", "published under", "provided under",
+            "covered by", "governed by", "subject to", "under the terms of", "subject to the terms of",
+            "licensed under the terms of",
+        )
+        for article in ("", "the ", "a ")
+    ),
+    ("", "SPDX-License-Identifier: <name>"),
+    ("", "License: <name>"),
     ("mit-grant", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("mit-notice", "The above copyright notice and this permission notice shall be included in all copies"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl-3", "Licensed under the GNU General Public License, version 3"),
-    ("gpl-3", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("gpl-any", "This program is free software: you can redistribute it and/or modify it"),
-    ("gpl-terms-3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"),
-    ("gpl-terms-2", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc0", "Licensed under CC0 1.0"),
+    ("isc-grant", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice"),
+    ("isc-grant", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice"),
+    ("zlib-origin", "The origin of this software must not be misrepresented; you must not claim that you wrote the original software"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("bsd-intro", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("bsd-source", "Redistributions of source code must retain the above copyright notice"),
     ("bsd-binary", "Redistributions in binary form must reproduce the above copyright notice"),
-    ("bsd-names", "Neither the name of the copyright holder nor the names of its contributors may be used"),
+    ("bsd-names", "Neither the name of <any> nor the names of <any> may be used"),
+    ("bsd-names", "Neither the names of <any> nor the names of <any> may be used"),
+    ("bsd-names", "Neither the name of <any> may be used to endorse or promote products"),
+    ("bsd-names", "The name of <any> may not be used to endorse or promote products"),
+    ("bsd-names", "The names of <any> may not be used to endorse or promote products"),
+    ("advertising", "All advertising materials mentioning features or use of this software must display the following"),
 )
 
 #: Licences as ordered sequences of sentence identifiers.
 RULES = (
-    ("Apache-2.0", ("apache-2",)),
-    ("MIT", ("mit",)),
+    *((licence, (licence,)) for licence in sorted({licence for licence, _ in NAMES})),
     ("MIT", ("mit-grant", "mit-notice")),
-    ("GPL-3.0", ("gpl-3",)),
-    ("GPL-3.0", ("gpl-any", "gpl-terms-3")),
-    ("GPL-2.0", ("gpl-any", "gpl-terms-2")),
-    ("CC-BY-4.0", ("cc-by",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc",)),
-    ("CC0-1.0", ("cc0",)),
+    ("ISC", ("isc-grant",)),
+    ("Zlib", ("zlib-origin",)),
+    ("Unlicense", ("unlicense",)),
     ("BSD-2-Clause", ("bsd-intro", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-intro", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-4-Clause", ("bsd-intro", "bsd-source", "bsd-binary", "advertising", "bsd-names")),
 )
 
 #: Words that decide where a known sentence may start.
 OPENING = 3
+#: Words that ``<any>`` stands for at most, such as the name of an organisation.
+GAP = 30
 
 _WORD = re.compile(r"[a-z0-9]+(?:[.][0-9]+)*")
+_PART = re.compile(rf"<name>|<any>|{_WORD.pattern}")
+_BETWEEN = r"\W+"
+#: From a licence tag to the next one of the same expression.
+_NEXT_TAG = re.compile(r"[\w.+-]*(?:[ \t]+with[ \t]+[\w.+-]+)?[ \t)]+(?:or|and)[ \t(]+")
+
+
+def _plain(text: str) -> str:
+    """Lower case, and one spelling of licence; places stay as they are."""
+    return text.lower().replace("licence", "license")
 
 
 def sentence_words(sentence: str) -> tuple[str, ...]:
-    return tuple(_WORD.findall(sentence.lower()))
+    return tuple(_PART.findall(_plain(sentence)))
+
+
+def _tree(sentences) -> dict:
+    """Sentences by their words, one level for each word; the identifier stands under the empty word."""
+    root: dict = {}
+    for name, sentence in sentences:
+        node = root
+        for word in sentence_words(sentence):
+            node = node.setdefault(word, {})
+        node[""] = name
+    return root
+
+
+def _openings(node: dict, words: int) -> str:
+    """A pattern for the first words of all sentences of a tree."""
+    if not words or not node.keys().isdisjoint(("", "<name>", "<any>")):
+        return ""
+    return rf"{_BETWEEN}(?:" + "|".join(rf"{re.escape(word)}\b{_openings(node[word], words - 1)}" for word in sorted(node)) + ")"
 
 
 class LicenceRules:
     """Finds licence sentences and the rules that their sequence matches."""
 
-    def __init__(self, sentences=SENTENCES, rules=RULES):
-        openings: dict[tuple[str, ...], list[tuple[tuple[str, ...], str]]] = defaultdict(list)
-        for name, sentence in sentences:
-            words = sentence_words(sentence)
-            openings[words[:OPENING]].append((words, name))
-        self.openings = {start: sorted(found, key=lambda x: -len(x[0])) for start, found in openings.items()}
+    def __init__(self, sentences=SENTENCES, rules=RULES, names=NAMES):
+        self.tree, self.names = _tree(sentences), _tree(names)
         self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
-        starts = "|".join(sorted({r"\W+".join(map(re.escape, start)) for start in openings}, key=len, reverse=True))
-        self.start = re.compile(rf"\b(?:{starts})\b")
-        self.longest = max((len(words) for start in openings.values() for words, _ in start), default=0)
+        self.start = re.compile(rf"\b(?={_openings(self.tree, OPENING).removeprefix(_BETWEEN)})") if self.tree else None
+        length = lambda table: max((len(words) + GAP * words.count("<any>") for words in (sentence_words(x) for _, x in table)), default=0)
+        self.longest = length(sentences) + length(names)
+
+    def _match(self, tree: dict, text: str, at: int) -> tuple[str, int] | None:
+        """Identifier and end of the longest sentence of a tree that starts at a place of a text."""
+        words = list(islice(_WORD.finditer(text, at), self.longest))
+        best, name = 0, ""
+        open_ = [(tree, 0)]
+        while open_:
+            node, i = open_.pop()
+            if "" in node and i > best:
+                best, name = i, node[""]
+            if "<name>" in node:
+                open_.append((self.names, i))
+            if "<any>" in node:
+                open_ += [(node["<any>"], j) for j in range(i, min(i + GAP, len(words)) + 1)]
+            if i < len(words) and words[i].group() in node:
+                open_.append((node[words[i].group()], i + 1))
+        return (name, words[best - 1].end()) if best else None
 
     def sentences(self, text: str | None) -> list[str]:
         """Identifiers of the known sentences of a text, in its order."""
-        found = []
-        text = (text or "").lower()
+        found: list[str] = []
+        text = _plain(text or "")
         done = 0
-        for match in self.start.finditer(text):
+        for match in self.start.finditer(text) if self.start else ():
             if match.start() < done:
                 continue  # inside the sentence found last
-            words = list(islice(_WORD.finditer(text, match.start()), self.longest))
-            plain = tuple(word.group() for word in words)
-            for known, name in self.openings.get(plain[:OPENING], ()):
-                if plain[: len(known)] == known:
-                    found.append(name)
-                    done = words[len(known) - 1].end()
-                    break
+            hit = self._match(self.tree, text, match.start())
+            tag = text.startswith("spdx", match.start())
+            while hit:
+                found.append(hit[0])
+                done = hit[1]
+                more = _NEXT_TAG.match(text, done) if tag else None
+                hit = self._match(self.names, text, more.end()) if more else None
         return found
 
     def licences(self, names: list[str]) -> list[str]:
@@ -127,7 +234,7 @@ def scan_licences(
     """
 
     def per_task():
-        known = LicenceRules(sentences, rules)
+        known = keep_in_worker(f"licences {sentences} {rules}", lambda: LicenceRules(sentences, rules))
 
         def handle(doc_id, text):
             names = known.sentences(text)

@@ -139,6 +139,39 @@ def test_licence_rules():
     assert find("the MIT campus") == []
 
 
+@pytest.mark.parametrize(
+    "text, licences",
+    [
+        ("SPDX-License-Identifier: GPL-2.0", ["GPL-2.0"]),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later\nint x;", ["GPL-3.0"]),
+        ("SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]),
+        ("SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR MIT)", ["GPL-2.0", "MIT"]),
+        ("Licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+        ("This work is licensed under the GNU General Public License, version 3", ["GPL-3.0"]),
+        ("Foo is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public\n"
+         " * License as published by the Free Software Foundation; either version 2.1 of the License", ["LGPL-2.1"]),
+        ("under the terms of the GNU Affero General Public License, version 3", ["AGPL-3.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+        ("made available under the terms of the Eclipse Public License v1.0", ["EPL-1.0"]),
+        ("Released under the ISC licence", ["ISC"]),
+        ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+        ("Licensed under the GPLv3", ["GPL-3.0"]),
+        ("Licensed under the LGPL", ["LGPL"]),
+        ("he was licensed under the old law", []),
+    ],
+)
+def test_common_licence_statements(text, licences):
+    known = licenses.LicenceRules()
+    assert known.licences(known.sentences(text)) == licences
+
+
+def test_bsd_licence_of_an_organisation():
+    known = licenses.LicenceRules()
+    clauses = [text for name, text in licenses.SENTENCES if name.startswith("bsd")][:3]
+    names = "Neither the name of the Example River Institute, Inc. nor the names of its contributors may be used to endorse"
+    assert known.licences(known.sentences(". ".join([*clauses, names]))) == ["BSD-3-Clause"]
+
+
 def test_personal_data():
     text = "mail a.b@x.example.org or c@d, ip 10.0.0.300 and 10.0.0.30, card 4111 1111 1111 1111, +44 20 7946 0958."
     assert [(text[a:b], kind) for a, b, kind in pii.base_spans(text)] == [
