@@ -108,6 +108,25 @@ def map_texts(
     return narrow.mapInArrow(run, schema)
 
 
+def keep_rows(df: DataFrame, text_column: str, per_task: Callable[[], Callable[[str | None], bool]]) -> DataFrame:
+    """The rows of ``df`` whose text a Python function accepts, with all their columns.
+
+    Each row is judged where it stands, so rows need no key of their own.  ``per_task``
+    is called once in a task and returns the function of one text.
+    """
+    ship_package(df.sparkSession)
+    place = df.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        accept = _start_task(per_task)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                yield part.filter(pa.array([accept(text) for text in part.column(place).to_pylist()], pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     for at in range(0, batch.num_rows, ROWS_AT_ONCE):
         yield from zip(*(column.to_pylist() for column in batch.slice(at, ROWS_AT_ONCE).columns))

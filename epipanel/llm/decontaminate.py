@@ -15,12 +15,13 @@ hits are united.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.common import map_texts
+from epipanel.llm.common import keep_rows, map_texts
 
 WINDOW = 10
 BLOCK_BYTES = 32 << 20
@@ -81,22 +82,34 @@ def find_leaks(
     is named by the empty text.  Repeated items count once, repeated documents
     each.  Other columns are ignored.
     """
-    items = benchmark.select(
-        F.coalesce(F.col(item_column).cast("string"), F.lit("")).alias("item"),
-        F.coalesce(F.col(item_text_column), F.lit("")).alias("words"),
-    ).distinct()
-    total = items.agg(F.sum(F.octet_length("words"))).head()[0] or 0
-    blocks = total // block_bytes + 1
     found = docs.select(
         F.col(id_column).alias("id"),
         F.col(text_column).alias("text"),
         F.lit(None).cast("array<int>").alias("hits"),
         F.lit(None).cast("array<string>").alias("items"),
     )
+    blocks = _item_blocks(benchmark, item_column, item_text_column, block_bytes)
+    items = next(blocks)
+    while items is not None:
+        following = next(blocks, None)
+        found = _scan(found, items, window, last=following is None)
+        items = following
+    return found.select(F.col("id").alias(id_column), "n_words", "hits", "items")
+
+
+def _item_blocks(
+    benchmark: DataFrame, item_column: str, item_text_column: str, block_bytes: int
+) -> Iterator[list[tuple[str, str]]]:
+    """Ids and texts of all items, in one or more blocks of about ``block_bytes`` at most."""
+    items = benchmark.select(
+        F.coalesce(F.col(item_column).cast("string"), F.lit("")).alias("item"),
+        F.coalesce(F.col(item_text_column), F.lit("")).alias("words"),
+    ).distinct()
+    total = items.agg(F.sum(F.octet_length("words"))).head()[0] or 0
+    blocks = total // block_bytes + 1
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block)
-        found = _scan(found, [tuple(row) for row in part.collect()], window, last=block == blocks - 1)
-    return found.select(F.col("id").alias(id_column), "n_words", "hits", "items")
+        yield [tuple(row) for row in part.collect()]
 
 
 def _scan(found: DataFrame, items: list[tuple[str, str]], window: int, last: bool) -> DataFrame:
@@ -121,8 +134,26 @@ def _scan(found: DataFrame, items: list[tuple[str, str]], window: int, last: boo
     return map_texts(found, ["id", "text", "hits", "items"], per_task, schema)
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def drop_leaked(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_column: str = "text",
+    item_column: str = "item_id",
+    item_text_column: str = "text",
+    window: int = WINDOW,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark window, with all their columns."""
-    leaked = find_leaks(docs, benchmark, id_column, **options).where(F.size("hits") > 0)
-    leaked = leaked.select(F.col(id_column).alias("_leaked_id"))
-    return docs.join(leaked, docs[id_column].eqNullSafe(leaked["_leaked_id"]), "left_anti")
+    for items in _item_blocks(benchmark, item_column, item_text_column, block_bytes):
+        docs = _drop_hit(docs, items, text_column, window)
+    return docs
+
+
+def _drop_hit(docs: DataFrame, items: list[tuple[str, str]], text_column: str, window: int) -> DataFrame:
+    windows = docs.sparkSession.sparkContext.broadcast(items)
+
+    def per_task():
+        scan = WindowSet(windows.value, window).scan
+        return lambda text: not scan(text)[1]
+
+    return keep_rows(docs, text_column, per_task)

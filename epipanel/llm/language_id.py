@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.llm.common import map_texts
+from epipanel.llm.common import keep_rows, map_texts
 
 #: Training texts for each language, and characters taken of each: what a
 #: language's dictionary is made of does not grow with the corpus.
@@ -128,8 +128,14 @@ def identify_languages(
     return map_texts(docs, [id_column, text_column], per_task, schema)
 
 
-def keep_identified(docs: DataFrame, samples: dict[str, bytes], id_column: str = "doc_id", **options) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, samples: dict[str, bytes], text_column: str = "text", narrow: float = NARROW
+) -> DataFrame:
     """The rows of ``docs`` with a reliable language, with all their columns."""
-    rejected = identify_languages(docs, samples, id_column, **options).where("NOT reliable")
-    rejected = rejected.select(F.col(id_column).alias("_rejected_id"))
-    return docs.join(rejected, docs[id_column].eqNullSafe(rejected["_rejected_id"]), "left_anti")
+    shared = docs.sparkSession.sparkContext.broadcast(samples)
+
+    def per_task():
+        predict = CompressionClassifier(shared.value).predict
+        return lambda text: predict(text, narrow)[2]
+
+    return keep_rows(docs, text_column, per_task)

@@ -259,7 +259,17 @@ def find_near_copies(
     )
 
 
-def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """One document of each group of near copies, with all its columns."""
-    copies = find_near_copies(docs, id_column, **options).where("NOT kept").select(F.col(id_column).alias("_copy_id"))
-    return docs.join(copies, docs[id_column].eqNullSafe(copies["_copy_id"]), "left_anti")
+def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """One document of each group of near copies, with all its columns.
+
+    Where ids are missing or repeated, a document is told by its id and text together;
+    those without an id come last.  Rows that repeat both stay or go together.
+    """
+    key = F.col(id_column)
+    ids = docs.select(key.alias("id")).groupBy("id").count()
+    if not ids.where("count > 1 OR id IS NULL").isEmpty():
+        text = F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256)
+        key = F.struct(key.isNull().alias("unnamed"), key.alias("id"), text.alias("text"))
+    found = find_near_copies(docs.select(key.alias("key"), F.col(text_column).alias("text")), "key", "text", **options)
+    copies = found.where("NOT kept").select(F.col("key").alias("_copy_key"))
+    return docs.join(copies, key == F.col("_copy_key"), "left_anti")

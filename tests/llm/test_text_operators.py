@@ -281,3 +281,22 @@ def test_parity_maps_never_overstate_the_difference():
         one, two = (np.unique(draw.choice(pool, size)) for _ in range(2))
         left, right = near_dedup.parity_map(one), near_dedup.parity_map(two)
         assert np.bitwise_count((left ^ right).view(np.uint64)).sum() <= len(np.setxor1d(one, two))
+
+
+def test_stages_judge_rows_and_not_ids(spark):
+    """Rows without an id, and different texts with the same id, stay or go by their own text."""
+    item, clean = " ".join(words(14, 2)), [" ".join(words(60, seed)) for seed in range(50, 54)]
+    near = clean[3] + " more"
+    rows = [(None, None), (None, clean[0]), (None, item), (7, clean[1]), (7, item), (7, "!!!"), (8, clean[2]), (None, clean[3]), (None, near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = lambda kept: sorted((r["text"] or "" for r in kept.collect()))
+    assert texts(language_id.keep_identified(docs, {"en": b"stone river cloud"})) == sorted([*clean, item, item, near])
+    benchmark = spark.createDataFrame([("a", item)], "item_id string, text string")
+    for block_bytes in (10, 1 << 20):
+        kept = decontaminate.drop_leaked(docs, benchmark, block_bytes=block_bytes)
+        assert texts(kept) == sorted(["", "!!!", *clean, near])
+    kept = texts(near_dedup.drop_near_copies(docs))
+    assert len(kept) == 7 and kept.count(item) == 1 and (clean[3] in kept) != (near in kept)
+    assert {"", "!!!", *clean[:3]} < set(kept)
+    named = near_dedup.drop_near_copies(docs).where(F.col("text") == item).head()
+    assert named["doc_id"] == 7
