@@ -36,7 +36,6 @@ WINDOW = LENGTH - CONTEXT + 1
 #: Bytes under a rolling hash.
 GRAM = 8
 
-_NO_ID = 2**63 - 1
 _PHRASES = "key long, body long, doc long, place long"
 
 
@@ -180,6 +179,15 @@ def cut(data: bytes, places: np.ndarray) -> tuple[int, int, bytes]:
     return int(gone.sum()), runs, np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
+def _number(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts with a number for each pair of id and text, in the order of ids, and the id of each number."""
+    print_ = F.sha2("text", 256)
+    pairs = texts.select("doc", print_.alias("print")).distinct().orderBy(F.col("doc").asc_nulls_last(), "print")
+    numbers = checkpointed(pairs.select(F.col("doc").alias("id"), "print", F.monotonically_increasing_id().alias("number")))
+    same = F.col("doc").eqNullSafe(F.col("id")) & (print_ == F.col("print"))
+    return texts.join(numbers, same).select(F.col("number").alias("doc"), "text"), numbers.select("number", "id")
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For each row of ``docs``: id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary).
 
@@ -188,16 +196,20 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     which also starts earlier.  All strings are judged on the input.
 
     - Null texts count as empty; texts shorter than a string stay as they are.
-    - Rows without an id come last and are read as one document.
+    - Rows without an id come last.  Different texts with the same id, or without one,
+      are different documents, in the order of a digest of their text.
     - Rows that repeat id and text are the same document and get the same result.
     - Other columns are ignored, whatever their names.
     """
     ship_package(docs.sparkSession)
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("doc"),
+        F.col(id_column).cast("long").alias("doc"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
+    ids = None
+    if not texts.groupBy("doc").count().where("count > 1 OR doc IS NULL").isEmpty():
+        texts, ids = _number(texts)
     phrases = texts.mapInArrow(_scan, _PHRASES).repartition("key")
     told = checkpointed(phrases.mapInArrow(_settle_partition, "doc long, place long, copy boolean"))
 
@@ -228,10 +240,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         def handle(doc, text, places):
             data = text.encode("utf-8")
             removed, runs, kept = cut(data, np.array(places or [], np.int64))
-            return None if doc == _NO_ID else doc, len(data), removed, runs, kept
+            return doc, len(data), removed, runs, kept
 
         return handle
 
     schema = "doc long, n_bytes long, n_removed long, n_spans long, kept binary"
     made = map_texts(dealt.join(gone, "doc", "left"), ["doc", "text", "places"], cutter, schema)
+    if ids is not None:
+        made = made.join(ids, made["doc"] == ids["number"]).drop("doc").withColumnRenamed("id", "doc")
     return made.select(F.col("doc").cast(id_type).alias(id_column), "n_bytes", "n_removed", "n_spans", "kept")

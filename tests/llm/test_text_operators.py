@@ -300,3 +300,23 @@ def test_stages_judge_rows_and_not_ids(spark):
     assert {"", "!!!", *clean[:3]} < set(kept)
     named = near_dedup.drop_near_copies(docs).where(F.col("text") == item).head()
     assert named["doc_id"] == 7
+
+
+def test_repeated_passages_of_texts_without_an_id_of_their_own(spark):
+    shared = " ".join(words(40, 8))
+    texts = [" ".join(words(90, 31)) + shared, "short " + shared, " ".join(words(30, 32)), shared + " ".join(words(20, 33))]
+    for doc_id in (None, 5):
+        docs = spark.createDataFrame([(doc_id, text) for text in texts], "doc_id long, text string")
+        found = repeats.remove_repeats(docs).collect()
+        order = sorted(texts, key=lambda text: hashlib.sha256(text.encode()).digest())
+        want, seen = [], set()
+        for text in order:
+            data = text.encode()
+            gone = set()
+            for at in range(len(data) - 99):
+                if data[at : at + 100] in seen:
+                    gone |= set(range(at, at + 100))
+                seen.add(data[at : at + 100])
+            want.append((doc_id, len(data), bytes(b for i, b in enumerate(data) if i not in gone)))
+        assert sorted((r["n_bytes"], bytes(r["kept"])) for r in found) == sorted(x[1:] for x in want)
+        assert {r["doc_id"] for r in found} == {doc_id}
