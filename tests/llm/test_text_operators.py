@@ -194,6 +194,13 @@ def test_personal_data_without_digits():
     assert field.spans("the badge vv-ww is here") == [(10, 15, "badge")]
 
 
+def test_long_contact_lists_keep_every_number_whole():
+    """The numbers are made up."""
+    numbers = ["(415) 555-2671", "(212) 555-0147"] * 200
+    told = "Contacts: " + " ".join(numbers)
+    assert [(told[a:b], kind) for a, b, kind in pii.ShapeField().spans(told)] == [(number, "phone") for number in numbers]
+
+
 def test_labels_are_those_of_the_best_path_of_the_whole_text():
     field = pii.ShapeField()
     draw = random.Random(4)
