@@ -18,6 +18,7 @@ from epipanel.llm.exact_dedup import find_exact_copies
 from epipanel.llm.language_id import identify_languages, learn_samples
 from epipanel.llm.licenses import scan_licences
 from epipanel.llm.near_dedup import find_near_copies
+from epipanel.llm.periodic_runs import collapse_runs
 from epipanel.llm.pii import find_personal_data
 from epipanel.llm.repeats import remove_repeats
 from epipanel.llm.toxicity import learn_weights, score_toxicity
@@ -116,3 +117,20 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by four-word shingles in common, and the one that stays of each."""
     found = find_near_copies(read_table(spark, tables_dir, "documents"), shingle_words=4)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs of words: how many, the longest, and digests of all and of the collapsed text."""
+    found = collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        _digest(F.array_join(listed, "")).alias("runs_sha256"),
+        _digest("collapsed").alias("collapsed_sha256"),
+    )
