@@ -18,6 +18,7 @@ from epipanel.llm.exact_dedup import find_exact_copies
 from epipanel.llm.language_id import identify_languages, learn_samples
 from epipanel.llm.licenses import scan_licences
 from epipanel.llm.near_dedup import find_near_copies
+from epipanel.llm.ngram_join import join_similar
 from epipanel.llm.periodic_runs import collapse_runs
 from epipanel.llm.pii import find_personal_data
 from epipanel.llm.repeats import remove_repeats
@@ -119,6 +120,11 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def ngram_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by nine tenths of their three-word shingles."""
+    return join_similar(read_table(spark, tables_dir, "documents"))
+
+
 def periodic_runs(docs: DataFrame) -> DataFrame:
     """Each document's periodic runs of words: how many, the longest, and digests of all and of the collapsed text."""
     found = collapse_runs(docs)
