@@ -13,8 +13,11 @@ share by hash.  The order only has to be the same everywhere, so a shared place
 speed at most.
 
 What is wanted are the groups that links form, not every link.  Equal sets are one node
-from the start.  The texts that share a prefix n-gram are first compared with the smallest
-of them only; then pairs of the same n-gram are compared that no links have joined by then.
+from the start.  The texts that share a prefix n-gram are first compared with one of them
+only, their lead: the one with the fewest rarer n-grams, which lies nearest to the others.
+Those left over, if links have not joined them by then, get a new lead.  After a few rounds
+all pairs of the same n-gram are compared that are still apart.  A parity map of each set,
+a sure lower bound for how far two sets differ, rules out most of these.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.common import checkpointed, map_texts, ship_package
-from epipanel.llm.near_dedup import follow_links, shingles_of
+from epipanel.llm.near_dedup import PARITY_BITS, follow_links, parity_map, shingles_of
 
 NGRAM_WORDS = 3
 #: Least similarity of linked texts, in hundredths of the union.
@@ -37,13 +40,14 @@ LEAST_PERCENT = 90
 
 #: Bits of an n-gram's place in the table of counts.
 COUNT_BITS = 20
-#: N-grams are frequent if their place in the table has more than this many times the mean.
-FREQUENT = 2.0
 #: Prefix n-grams that two texts may be asked to share, at most.
 MOST_MATCHES = 8
 #: What one more prefix n-gram costs, against one n-gram of a full set that is compared.
 KEEP_COST = 8.0
 
+#: Leads that the texts of an n-gram are compared with before pairs are.
+LEADS = 3
+
 #: Texts whose n-gram sets a task remembers while it compares pairs.
 SETS_KEPT = 64
 
@@ -53,7 +57,7 @@ def _place(ngrams: np.ndarray) -> np.ndarray:
 
 
 def count_ngrams(texts: DataFrame, words: int) -> np.ndarray:
-    """How many texts hold the n-grams of each place in the table; 0 where they are not frequent."""
+    """How many texts hold the n-grams of each place in the table, beyond what a place usually has."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
@@ -66,12 +70,10 @@ def count_ngrams(texts: DataFrame, words: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(counts[part])], ["place", "n"])
 
     table = texts.select("text").mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    table = checkpointed(table)
-    total = table.agg(F.sum("n")).head()[0] or 0
-    often = table.where(F.col("n") > max(1.0, FREQUENT * total / (1 << COUNT_BITS))).toArrow()
+    table = table.toArrow()  # of fixed size, whatever the corpus
     counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[often["place"].to_numpy()] = often["n"].to_numpy()
-    return counts
+    counts[table["place"].to_numpy()] = table["n"].to_numpy()
+    return counts - int(np.median(counts))
 
 
 def least_shared(size: int, percent: int) -> int:
@@ -123,23 +125,32 @@ def join_similar(
         def handle(doc_id, text):
             ngrams = shingles_of(text, ngram_words)
             if not len(ngrams) or doc_id is None:
-                return doc_id, len(ngrams), None, None, None
+                return doc_id, len(ngrams), None, None, None, None
             prefix, matches = choose_prefix(ngrams, table, least_percent)
-            return doc_id, len(ngrams), _digest(ngrams), matches, prefix.view(np.int64)
+            return doc_id, len(ngrams), _digest(ngrams), matches, prefix.view(np.int64), parity_map(ngrams)
 
         return handle
 
-    read = checkpointed(map_texts(texts, ["id", "text"], reader, f"id {id_type}, n int, print binary, k int, prefix array<long>"))
+    schema = f"id {id_type}, n int, print binary, k int, prefix array<long>, parity array<long>"
+    read = checkpointed(map_texts(texts, ["id", "text"], reader, schema))
 
     # Rows with equal sets are one node, named by the smallest id.
-    nodes = read.where("print IS NOT NULL").groupBy("print").agg(F.min(F.struct("id", "n", "k", "prefix")).alias("least"))
+    nodes = read.where("print IS NOT NULL").groupBy("print").agg(F.min(F.struct("id", "n", "k", "prefix", "parity")).alias("least"))
     nodes = checkpointed(nodes.select("print", "least.*"))
 
     first = F.expr(f"n - ({least_percent} * n + 99) div 100 + 1").cast("int")
-    placed = nodes.select("id", "n", F.posexplode(F.slice("prefix", F.lit(1), first)).alias("at", "ngram"))
-    # The first n-gram that two sets share tells how many they can still share.
-    groups = placed.groupBy("ngram").agg(F.min(F.struct("id", "n", "at")).alias("lead"), F.count("*").alias("size"))
-    members = checkpointed(placed.join(groups.where("size > 1").select("ngram", "lead"), "ngram"))
+    placed = nodes.select("id", "n", F.col("id").alias("component"), F.posexplode(F.slice("prefix", F.lit(1), first)).alias("at", "ngram"))
+
+    def with_lead(placed: DataFrame) -> DataFrame:
+        """The texts of n-grams that are not all in one component, each with the lead, which is left out itself."""
+        lead = F.min(F.struct("at", "id", "n", "component")).alias("lead")
+        groups = placed.groupBy("ngram").agg(lead, (F.min("component") != F.max("component")).alias("apart"))
+        led = placed.join(groups.where("apart").select("ngram", "lead"), "ngram").where(F.col("id") != F.col("lead.id"))
+        return checkpointed(led)
+
+    members = with_lead(placed)
+    wanted = members.select(F.explode(F.array("id", "lead.id")).alias("id")).distinct()
+    compared = checkpointed(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]))
 
     def possible(n: str, at: str, other_n: str, other_at: str) -> Column:
         rest = F.least(F.col(n) - F.col(at), F.col(other_n) - F.col(other_at))
@@ -151,10 +162,7 @@ def join_similar(
         right = nodes.select(F.col("id").alias("b"), F.col("k").alias("k_b"), F.col("prefix").alias("prefix_b"))
         matched = pairs.join(left, "a").join(right, "b")
         matched = matched.where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("k_a", "k_b"))
-        matched = checkpointed(matched.select("a", "b"))
-        wanted = matched.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        compared = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-        both = matched.join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        both = matched.select("a", "b").join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
 
         def comparer():
@@ -170,21 +178,35 @@ def join_similar(
         made = map_texts(both, ["a", "b", "text_a", "text_b"], comparer, f"a {id_type}, b {id_type}, linked boolean")
         return made.where("linked").select("a", "b")
 
-    stars = members.where((F.col("id") != F.col("lead.id")) & possible("n", "at", "lead.n", "lead.at"))
-    reached = follow_links(linked(stars.select(F.col("id").alias("a"), F.col("lead.id").alias("b")).distinct()))
+    def placed_again(members: DataFrame, reached: DataFrame) -> DataFrame:
+        known = members.select("ngram", "id", "n", "at").join(reached.withColumnRenamed("node", "id"), "id", "left")
+        return known.withColumn("component", F.coalesce("component", "id"))
 
-    # N-grams whose texts are not yet in one component: pairs across components.
-    current = members.join(reached.withColumnRenamed("node", "id"), "id", "left")
-    current = current.select("ngram", "id", "n", "at", F.col("lead.id").alias("lead"), F.coalesce("component", "id").alias("component"))
+    # The first n-gram that two sets share tells how many they can still share.
+    reached = None
+    for _ in range(LEADS):
+        if reached is not None:
+            members = with_lead(placed_again(members, reached))
+        stars = members.where((F.col("component") != F.col("lead.component")) & possible("n", "at", "lead.n", "lead.at"))
+        links = linked(stars.select(F.col("id").alias("a"), F.col("lead.id").alias("b")).distinct())
+        if reached is not None:
+            links = links.unionAll(reached.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        reached = follow_links(links)
+
+    # All pairs of an n-gram that are still in different components.
+    current = placed_again(members, reached)
     split = current.groupBy("ngram").agg((F.min("component") != F.max("component")).alias("split")).where("split")
-    current = checkpointed(current.join(split.select("ngram"), "ngram"))
+    current = current.join(split.select("ngram"), "ngram").join(nodes.select("id", "parity"), "id")
+    current = checkpointed(current)
     x, y = current.alias("x"), current.alias("y")
+    differ = sum(F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64))
+    both = F.col("x.n") + F.col("y.n")
     across = (
         (F.col("x.ngram") == F.col("y.ngram"))
         & (F.col("x.id") < F.col("y.id"))
-        & (F.col("x.id") != F.col("x.lead"))
         & (F.col("x.component") != F.col("y.component"))
         & possible("x.n", "x.at", "y.n", "y.at")
+        & (100 * (both - differ) >= least_percent * (both + differ))
     )
     more = linked(x.join(y, across).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     final = follow_links(more.unionAll(reached.select(F.col("node").alias("a"), F.col("component").alias("b"))))
