@@ -30,6 +30,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from epipanel.llm.common import checkpointed, map_texts, ship_package
 from epipanel.llm.near_dedup import PARITY_BITS, follow_links, parity_map, shingles_of
@@ -48,6 +49,9 @@ KEEP_COST = 8.0
 #: Leads that the texts of an n-gram are compared with before pairs are.
 LEADS = 3
 
+#: Ids of texts to compare that are sent to all executors, so that other texts stay where they are.
+SENT_IDS = 2_000_000
+
 #: Texts whose n-gram sets a task remembers while it compares pairs.
 SETS_KEPT = 64
 
@@ -149,8 +153,6 @@ def join_similar(
         return checkpointed(led)
 
     members = with_lead(placed)
-    wanted = members.select(F.explode(F.array("id", "lead.id")).alias("id")).distinct()
-    compared = checkpointed(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]))
 
     def possible(n: str, at: str, other_n: str, other_at: str) -> Column:
         rest = F.least(F.col(n) - F.col(at), F.col(other_n) - F.col(other_at))
@@ -162,7 +164,12 @@ def join_similar(
         right = nodes.select(F.col("id").alias("b"), F.col("k").alias("k_b"), F.col("prefix").alias("prefix_b"))
         matched = pairs.join(left, "a").join(right, "b")
         matched = matched.where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("k_a", "k_b"))
-        both = matched.select("a", "b").join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        matched = checkpointed(matched.select("a", "b"))
+        wanted = matched.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        if isinstance(wanted.schema["id"].dataType, NumericType) and wanted.count() <= SENT_IDS:
+            wanted = F.broadcast(wanted)
+        compared = texts.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+        both = matched.join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
 
         def comparer():
