@@ -6,7 +6,7 @@ Tables are registered as views under their own names.
 
 from __future__ import annotations
 
-from epipanel.plans import audits, feeds, reports, revisions
+from epipanel.plans import audits, feeds, geography, mortality, reports, revisions
 
 ORACLES: dict[str, str] = {
     "state_lookup": feeds.STATE_LOOKUP_SQL,
@@ -27,6 +27,10 @@ ORACLES: dict[str, str] = {
     "county_share_of_state": reports.COUNTY_SHARE_OF_STATE_SQL,
     "splice_overlap_check": reports.SPLICE_OVERLAP_CHECK_SQL,
     "state_daily_latest_revision": revisions.STATE_DAILY_LATEST_REVISION_SQL,
+    "state_daily_history": revisions.STATE_DAILY_HISTORY_SQL,
+    "county_neighbourhood_rates": geography.COUNTY_NEIGHBOURHOOD_RATES_SQL,
+    "case_death_lag": mortality.CASE_DEATH_LAG_SQL,
+    "state_excess_deaths": mortality.STATE_EXCESS_DEATHS_SQL,
     "reporting_delay_summary": revisions.REPORTING_DELAY_SUMMARY_SQL,
     "county_file_mismatch": audits.COUNTY_FILE_MISMATCH_SQL,
 }

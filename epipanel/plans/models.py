@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from epipanel.functions.dates import day_number
 from epipanel.operators.isotonic import monotone_fit
 from epipanel.operators.reduce import largest_per_key
-from epipanel.plans import feeds, panel
+from epipanel.plans import feeds, panel, revisions
 from epipanel.plans.feeds import AsOf
+from epipanel.plans.reporting import new_cases_by_day
 
 
 def daily_new_cases(reported: DataFrame) -> DataFrame:
@@ -101,6 +102,44 @@ def forecast_from(new: DataFrame, horizon: int = 14, history: int = 28) -> DataF
     )
 
 
+def backtest_from(new: DataFrame, horizon: int = 14, damping: float = 0.7) -> DataFrame:
+    """Forecasts of ``new_cases`` per (reporter, date) next to what was reported.
+
+    The calendar is cut into blocks of ``horizon`` days (at least 14).  Each block is forecast
+    from the days of the one before it, which ends on the forecast's origin, so a later row
+    cannot reach an earlier forecast.  The forecast goes on from the mean of the last 7 days
+    with the weekly growth before the origin, damped and fading out.
+    """
+    if horizon < 14:
+        raise ValueError(f"a block must hold two weeks, got {horizon} days")
+    first = new.select(F.min("date")).scalar()
+    day = F.datediff("date", first)
+    known = new.where("new_cases IS NOT NULL")
+    block = F.greatest(F.ceil(day / horizon), F.lit(1))  # the first day belongs to the first origin
+    last_week = F.datediff("origin", "date") < 7
+    past = known.withColumn("origin", F.date_add(first, (block * horizon).cast("int"))).groupBy("reporter", "origin").agg(
+        F.avg(F.when(last_week, F.col("new_cases"))).alias("baseline"),
+        F.avg(F.when(~last_week & (F.datediff("origin", "date") < 14), F.col("new_cases"))).alias("before"),
+    )
+    origin = F.date_add(first, (F.floor((day - 1) / horizon) * horizon).cast("int"))
+    later = known.where(day > horizon).withColumn("origin", origin)
+    both = later.join(past.where("baseline IS NOT NULL"), ["reporter", "origin"])
+    level = F.greatest("baseline", F.lit(0.0))
+    growth = F.when((F.col("before") > 0) & (level > 0), F.greatest(F.least(F.log(level / F.col("before")), F.lit(0.7)), F.lit(-0.7)))
+    ahead = F.datediff("date", "origin")
+    # Weeks of growth that a damped trend still adds by this day.
+    weeks = (1 - F.pow(F.lit(damping), ahead / 7)) / (1 - damping) * damping
+    return both.select(
+        "reporter", "date", "origin", ahead.alias("horizon"), F.col("new_cases").alias("actual"), "baseline",
+        (level * F.exp(F.coalesce(growth, F.lit(0.0)) * weeks)).alias("forecast"),
+    )
+
+
+def case_forecast_backtest(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Test 14-day forecasts of each reporter's new cases, next to the plain mean of the last week."""
+    return backtest_from(new_cases_by_day(revisions.state_daily_latest_revision(spark, tables_dir, as_of)))
+
+
 def county_curve_clusters(
     spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 7, as_of: AsOf = None
 ) -> DataFrame:

@@ -322,6 +322,24 @@ def county_panel_stats(
     return county_stats_from(county_panel(spark, tables_dir, as_of), n)
 
 
+def weekly_county_stats(stats: DataFrame) -> DataFrame:
+    """County statistics as they stood at the end of each week, Sunday to Saturday.
+
+    Each measure has its latest value of the week, so a missing Saturday does not lose it.
+    """
+    saturday = F.date_add("date", 7 - F.dayofweek("date"))
+    measures = ["cases_ac", "deaths_ac", "cases_ac_pm", "deaths_ac_pm"]
+    latest = [F.max(F.when(F.col(m).isNotNull(), F.struct("date", m)))[m].alias(m) for m in measures]
+    return stats.groupBy("code", "name", saturday.alias("week_end")).agg(*latest)
+
+
+def county_panel_stats_weekly(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = None, stored: str | None = None
+) -> DataFrame:
+    """Seven-day average changes of every county, one row per week, for the weekly map."""
+    return weekly_county_stats(county_panel_stats(spark, tables_dir, 7, as_of, stored))
+
+
 def county_panel_export(
     spark: SparkSession, tables_dir: str, as_of: AsOf = None, path: str | None = None,
     spread: int = 8,

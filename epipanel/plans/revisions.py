@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import try_parse_date
@@ -65,6 +65,27 @@ def state_daily_as_of_now(spark: SparkSession, tables_dir: str, as_of: AsOf = No
     return state_daily_as_of(spark, tables_dir, now, as_of)
 
 
+def filed_versions(rows: DataFrame) -> DataFrame:
+    """Every filed version of each (reporter, date) that changed a count, with the span in which it was current.
+
+    Spans run from ``valid_from`` up to, but not including, ``valid_to``; the last one is open.
+    Rows filed at the same time are one version, picked as in ``revision_pick``.
+    """
+    picked = F.max(F.struct("tot_cases", "tot_death")).alias("counts")
+    filed = rows.where("created_at IS NOT NULL").groupBy("reporter", "date", "created_at").agg(picked)
+    key = Window.partitionBy("reporter", "date").orderBy("created_at")
+    changed = filed.withColumn("_before", F.lag("counts").over(key)).where(~F.col("counts").eqNullSafe(F.col("_before")))
+    return changed.select(
+        "reporter", "date", F.col("created_at").alias("valid_from"),
+        F.lead("created_at").over(key).alias("valid_to"), "counts.tot_cases", "counts.tot_death",
+    )
+
+
+def state_daily_history(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """All versions of the daily counts; a filter on ``valid_from`` and ``valid_to`` gives any past state."""
+    return filed_versions(revision_rows(read_feed(spark, tables_dir, "state_daily"), as_of))
+
+
 def reporting_delay_summary(spark: SparkSession, tables_dir: str, late_days: int = 7) -> DataFrame:
     """Per reporter: rows, longest and late filing delays, and revised days."""
     d = read_feed(spark, tables_dir, "state_daily")
@@ -111,3 +132,18 @@ SELECT reporter, count(*) AS n_rows, CAST(max(delay) AS INTEGER) AS max_delay,
        (SELECT count(*) FROM k WHERE k.reporter = d.reporter AND k.nf > 1) AS n_revised
 FROM d GROUP BY reporter
 """
+
+STATE_DAILY_HISTORY_SQL = f"""
+WITH filed AS (
+  SELECT reporter, date, created_at, max({{'c': tot_cases, 'd': tot_death}}) AS r
+  FROM (SELECT {_s.clean('state')} AS reporter, {_s.day('submission_date', _s.DAILY)} AS date,
+               created_at, tot_cases, tot_death FROM state_daily)
+  WHERE reporter IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL),
+changed AS (SELECT * FROM (SELECT *, lag(r) OVER k AS before, row_number() OVER k AS n FROM filed
+                           WINDOW k AS (PARTITION BY reporter, date ORDER BY created_at))
+            WHERE n = 1 OR r.c IS DISTINCT FROM before.c OR r.d IS DISTINCT FROM before.d)
+SELECT reporter, date, created_at AS valid_from,
+       lead(created_at) OVER (PARTITION BY reporter, date ORDER BY created_at) AS valid_to,
+       r.c AS tot_cases, r.d AS tot_death
+FROM changed
+"""

@@ -56,6 +56,7 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "state_people_vaccinated": _schema(
         ("Province_State", S), ("Date", S), ("UID", L), ("People_At_Least_One_Dose", D),
     ),
+    "state_deaths_weekly": _schema(("state", S), ("week_ending_date", S), ("all_cause", D)),
     "country_daily": _schema(
         ("iso_code", S), ("continent", S), ("location", S), ("date", S),
         ("total_cases", D), ("new_cases", D), ("total_deaths", D), ("total_tests", D),
