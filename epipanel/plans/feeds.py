@@ -262,7 +262,7 @@ def vaccination_rows(vacc: DataFrame, as_of: AsOf = None) -> DataFrame:
     return vacc.select(
         clean_name("Province_State").alias("state"),
         feed_date("Date", FMT_ISO, as_of).alias("date"),
-        stored_order().alias("seq"),
+        stored_order(vacc).alias("seq"),
         "Vaccine_Type",
         F.col("Doses_admin").alias("vaccinations"),
     )

@@ -9,13 +9,14 @@ to the declared types, so schemas are never inferred and a token such as
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epipanel.functions.text import MISSING_TOKENS, null_tokens
+from epipanel.functions.text import MISSING_TOKENS
+from epipanel.session import path_exists
 
 _TEXT_OPTIONS = {
     "header": "true",
@@ -36,6 +37,25 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**_TEXT_OPTIONS).option("nullValue", "").csv(path)
 
 
+def write_csv_file(df: DataFrame, path: str) -> None:
+    """Write ``df`` as one headed CSV file at ``path``, which must not exist yet.
+
+    One task writes it to a new folder beside ``path``; the finished file is then moved, so
+    readers see all of it or nothing.  This suits extracts that fit one file.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} exists; a published file is never replaced")
+    folder = f"{path}.writing-{uuid.uuid4().hex[:12]}"
+    write_csv(df, folder, single_file=True)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    store = hadoop.Path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    (part,) = store.globStatus(hadoop.Path(f"{folder}/part-*"))
+    if not store.rename(part.getPath(), hadoop.Path(path)):
+        raise OSError(f"could not move {part.getPath()} to {path}")
+    store.delete(hadoop.Path(folder), True)
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
     """Read headed CSV with every listed column as text (header names must match)."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
@@ -62,8 +82,11 @@ def read_csv_declared(
 
     ``header`` lists the file's columns if there are others or their order differs.
     """
-    tokens = tuple(tokens)
     text = read_csv_text(spark, path, header or schema.fieldNames())
-    return text.select(*[
-        null_tokens(F.col(f.name), tokens).cast(f.dataType).alias(f.name) for f in schema.fields
-    ])
+    # As SQL text: a county file has over a thousand columns, and Column objects take a driver round trip for each token.
+    missing = ", ".join("'" + token.replace("\\", "\\\\").replace("'", "\\'") + "'" for token in tokens)
+    quoted = {f.name: "`" + f.name.replace("`", "``") + "`" for f in schema.fields}
+    return text.selectExpr(*(
+        f"CAST(CASE WHEN {quoted[f.name]} NOT IN ({missing}) THEN {quoted[f.name]} END AS {f.dataType.simpleString()}) AS {quoted[f.name]}"
+        for f in schema.fields
+    ))

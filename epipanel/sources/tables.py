@@ -126,9 +126,13 @@ def read_wide_county(spark: SparkSession, tables_dir: str, measure: str) -> Data
     return spark.read.schema(T.StructType([*ids.fields, *days])).parquet(path)
 
 
-def stored_order() -> Column:
-    """Physical row position: (file path, row index in the file), ascending = stored order."""
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row"),
-    )
+def stored_order(rows: DataFrame | None = None) -> Column:
+    """Physical row position: (file path, row index in the file), ascending = stored order.
+
+    Text files have no row index.  ``rows`` read from them, which one task reads file by
+    file, are counted as they come; the column must then be taken right from the scan.
+    """
+    row = F.col("_metadata.row_index")
+    if rows is not None and "row_index" not in rows.select("_metadata").schema["_metadata"].dataType.names:
+        row = F.monotonically_increasing_id()
+    return F.struct(F.col("_metadata.file_path").alias("file"), row.alias("row"))
