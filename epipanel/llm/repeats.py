@@ -13,12 +13,15 @@ its suffixes, but repetitive: most of its places can be judged by what they are
 3. *Suffix order of the dictionary.*  Entries that share their trigger's context but
    differ elsewhere may share some strings.  Only their suffixes are sorted, by as many
    bytes as a string has, and neighbours compared.  Entry and place in the parse give
-   the corpus order of equal strings.
+   the corpus order of equal strings.  A context that very many entries share, such as a
+   line that a third of all texts hold, would make one task sort them all; the strings of
+   such entries are grouped by their digests instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,12 @@ WINDOW = LENGTH - CONTEXT + 1
 #: Bytes under a rolling hash.
 GRAM = 8
 
+#: Entries with the same trigger context that one task sorts, at most.
+SORTED_ENTRIES = 2_000
+
+#: What is known of a phrase: all its strings are repeats, or some may be.
+COPY, MIXED, CROWDED = 0, 1, 2
+
 _PHRASES = "key long, body long, doc long, place long"
 
 
@@ -81,7 +90,7 @@ def phrases_of(doc: int, text: str) -> tuple[list[int], list[int], np.ndarray, n
 
 
 def settle(key: np.ndarray, body: np.ndarray, doc: np.ndarray, place: np.ndarray):
-    """Sort phrases; tell which repeat an earlier one, and which share their key with other bodies."""
+    """Sort phrases; tell which repeat an earlier one, and with how many bodies the first ones share their key."""
     order = np.lexsort((place, doc, body, key))
     key, body, doc, place = key[order], body[order], doc[order], place[order]
     new_key = np.diff(key, prepend=key[:1] - 1) != 0
@@ -91,7 +100,7 @@ def settle(key: np.ndarray, body: np.ndarray, doc: np.ndarray, place: np.ndarray
     copy = (doc != doc[entry]) | (place != place[entry])
     group = np.cumsum(new_key) - 1
     bodies = np.bincount(group, new_body)
-    return key, body, doc, place, copy, ~copy & (bodies[group] > 1)
+    return key, body, doc, place, copy, np.where(copy, 0, bodies[group])
 
 
 def _columns(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -115,18 +124,19 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _record("key body doc place", np.where(copy, spread, key), np.where(copy, 0, body), doc, np.where(copy, ~place, place))
 
 
-def _settle_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle_partition(batches: Iterator[pa.RecordBatch], sorted_entries: int) -> Iterator[pa.RecordBatch]:
     """From all phrases with some keys: places of copies, and of entries whose suffixes must be sorted."""
     parts = [_columns(batch) for batch in batches]
     if not parts:
         return
     key, body, doc, place = map(np.concatenate, zip(*parts))
     done = place < 0
-    yield _record("doc place copy", doc[done], ~place[done], np.ones(done.sum(), bool))
+    yield _record("doc place kind", doc[done], ~place[done], np.full(done.sum(), COPY, np.int32))
     left = ~done
-    _, _, doc, place, copy, mixed = settle(key[left], body[left], doc[left], place[left])
-    told = copy | mixed
-    yield _record("doc place copy", doc[told], place[told], copy[told])
+    _, _, doc, place, copy, bodies = settle(key[left], body[left], doc[left], place[left])
+    kind = np.where(copy, COPY, np.where(bodies > sorted_entries, CROWDED, MIXED)).astype(np.int32)
+    told = copy | (bodies > 1)
+    yield _record("doc place kind", doc[told], place[told], kind[told])
 
 
 def repeated_suffixes(doc: np.ndarray, place: np.ndarray, bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +198,34 @@ def _number(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return texts.join(numbers, same).select(F.col("number").alias("doc"), "text"), numbers.select("number", "id")
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _repeated_strings(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Strings of the phrases at ``places`` that stand earlier in another of them, as text and packed place.
+
+    Only the earliest place of each digest is sought, which each task prepares for its own
+    texts, so a string in very many texts does not gather in one task.
+    """
+
+    def reader():
+        def handle(doc, text, places):
+            data = text.encode("utf-8")
+            first, count, _ = unpack(np.array(places, np.int64))
+            starts = np.unique(np.concatenate([np.arange(a, a + n) for a, n in zip(first.tolist(), count.tolist())]))
+            packed = pack(starts, np.ones_like(starts), 0 * starts)
+            return doc, [{"digest": xxhash.xxh3_128_digest(data[a : a + LENGTH]), "place": p} for a, p in zip(starts.tolist(), packed.tolist())]
+
+        return handle
+
+    listed = places.groupBy("doc").agg(F.collect_set("place").alias("places"))
+    schema = "doc long, strings array<struct<digest: binary, place: long>>"
+    read = map_texts(texts.join(listed, "doc"), ["doc", "text", "places"], reader, schema)
+    strings = checkpointed(read.select("doc", F.explode("strings").alias("s")).select("doc", "s.digest", "s.place"))
+    earliest = strings.groupBy("digest").agg(F.min(F.struct("doc", "place")).alias("first")).select("first.*")
+    return strings.select("doc", "place").join(earliest, ["doc", "place"], "left_anti")
+
+
+def remove_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sorted_entries: int = SORTED_ENTRIES
+) -> DataFrame:
     """For each row of ``docs``: id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary).
 
     Texts are read as UTF-8, and places are ordered by id (a whole number), then by
@@ -211,10 +248,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     if not texts.groupBy("doc").count().where("count > 1 OR doc IS NULL").isEmpty():
         texts, ids = _number(texts)
     phrases = texts.mapInArrow(_scan, _PHRASES).repartition("key")
-    told = checkpointed(phrases.mapInArrow(_settle_partition, "doc long, place long, copy boolean"))
+    settled = partial(_settle_partition, sorted_entries=sorted_entries)
+    told = checkpointed(phrases.mapInArrow(settled, "doc long, place long, kind int"))
 
-    dealt = texts.repartition("doc")
-    mixed = told.where("NOT copy").groupBy("doc").agg(F.collect_set("place").alias("places"))
+    # By now every text has a number.  Saying so makes both joins below read the same shuffled texts.
+    dealt = texts.where("doc IS NOT NULL").repartition("doc")
+    mixed = told.where(F.col("kind") == MIXED).groupBy("doc").agg(F.collect_set("place").alias("places"))
 
     def reader():
         def handle(doc, text, places):
@@ -233,7 +272,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     entries = read.select("doc", F.explode("entries").alias("e")).select("e.key", "doc", "e.place", "e.body")
     suffixes = entries.repartition("key").select("doc", "place", "body").mapInArrow(_sort_partition, "doc long, place long")
 
-    gone = told.where("copy").select("doc", "place").unionAll(suffixes)
+    gone = told.where(F.col("kind") == COPY).select("doc", "place").unionAll(suffixes)
+    crowded = told.where(F.col("kind") == CROWDED)
+    if not crowded.isEmpty():
+        gone = gone.unionAll(_repeated_strings(dealt, crowded))
     gone = gone.groupBy("doc").agg(F.collect_list("place").alias("places"))
 
     def cutter():

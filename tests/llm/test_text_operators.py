@@ -237,11 +237,12 @@ def test_sequences_have_one_slot_each_and_read_back(spark, tmp_path):
     assert training_order.order_sequences(docs.limit(0)).count() == 0
 
 
-def test_repeated_passages_against_all_strings(spark):
+@pytest.mark.parametrize("sorted_entries", [1, 3, repeats.SORTED_ENTRIES])
+def test_repeated_passages_against_all_strings(spark, sorted_entries):
     shared, other = " ".join(words(40, 8)), " ".join(words(30, 9))
     texts = [shared, f"new {shared} end", other + other, shared[50:200] + other[10:], "ab" * 400, None, shared[:99]]
     texts += [" ".join(words(60, n)) + shared[n : n + 130] for n in range(20)]
-    got = {r["doc_id"]: r for r in repeats.remove_repeats(rows_of(spark, texts)).collect()}
+    got = {r["doc_id"]: r for r in repeats.remove_repeats(rows_of(spark, texts), sorted_entries=sorted_entries).collect()}
     seen = set()
     for i, text in enumerate(texts):
         data = (text or "").encode()
