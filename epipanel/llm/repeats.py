@@ -218,7 +218,7 @@ def _repeated_strings(texts: DataFrame, places: DataFrame) -> DataFrame:
     listed = places.groupBy("doc").agg(F.collect_set("place").alias("places"))
     schema = "doc long, strings array<struct<digest: binary, place: long>>"
     read = map_texts(texts.join(listed, "doc"), ["doc", "text", "places"], reader, schema)
-    strings = checkpointed(read.select("doc", F.explode("strings").alias("s")).select("doc", "s.digest", "s.place"))
+    strings = read.select("doc", F.explode("strings").alias("s")).select("doc", "s.digest", "s.place")
     earliest = strings.groupBy("digest").agg(F.min(F.struct("doc", "place")).alias("first")).select("first.*")
     return strings.select("doc", "place").join(earliest, ["doc", "place"], "left_anti")
 
