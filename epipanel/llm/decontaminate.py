@@ -7,24 +7,26 @@ can only stand where each word occurs in some item, so a first pass marks known
 words and only long enough runs of them are looked up; a lookup compares words,
 not hashes, so each hit is verified.
 
-The set is broadcast, so its size is checked: items are taken in blocks of at
-most ``BLOCK_BYTES`` of text, the corpus is scanned once for each block, and the
-hits are united.
+Every Python worker builds the set once and keeps it for all its tasks.  It takes some
+60 times the memory of the items' texts, so items are taken in blocks of about
+``BLOCK_BYTES`` of text, which bounds it at some 250 MB; the corpus is scanned once for
+each block, and the hits are united.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm.common import keep_rows, map_texts
+from epipanel.llm.common import keep_in_worker, keep_rows, map_texts
 
 WINDOW = 10
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20
 
 _KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz"
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c in _KEPT or c > 127 else 32 for c in range(256))
@@ -66,6 +68,12 @@ class WindowSet:
         return len(words), sorted(hit), sorted(found)
 
 
+def _shared_windows(spark: SparkSession, items: list[tuple[str, str]], window: int) -> Callable[[], WindowSet]:
+    """Send items to the workers; what this returns gives a worker their windows."""
+    sent, key = spark.sparkContext.broadcast(items), f"windows {uuid.uuid4().hex}"
+    return lambda: keep_in_worker(key, lambda: WindowSet(sent.value, window))
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -114,10 +122,10 @@ def _item_blocks(
 
 def _scan(found: DataFrame, items: list[tuple[str, str]], window: int, last: bool) -> DataFrame:
     """Add the hits of one block of items; texts are passed on only if another block follows."""
-    windows = found.sparkSession.sparkContext.broadcast(items)
+    windows = _shared_windows(found.sparkSession, items, window)
 
     def per_task():
-        scan = WindowSet(windows.value, window).scan
+        scan = windows().scan
 
         def handle(doc_id, text, hits, names):
             n_words, new_hits, new_names = scan(text)
@@ -150,10 +158,10 @@ def drop_leaked(
 
 
 def _drop_hit(docs: DataFrame, items: list[tuple[str, str]], text_column: str, window: int) -> DataFrame:
-    windows = docs.sparkSession.sparkContext.broadcast(items)
+    windows = _shared_windows(docs.sparkSession, items, window)
 
     def per_task():
-        scan = WindowSet(windows.value, window).scan
+        scan = windows().scan
         return lambda text: not scan(text)[1]
 
     return keep_rows(docs, text_column, per_task)

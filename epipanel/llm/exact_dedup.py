@@ -87,12 +87,13 @@ def find_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is the first of its kind, with all their columns.
 
-    Rows that repeat both id and text are one document and leave one row.
+    Rows that repeat both id and text, up to white space, are one document and leave one row.
     """
     kept = find_exact_copies(docs, id_column, text_column).where("kept")
     kept = kept.select(F.col(id_column).alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
     if not docs.groupBy(id_column).count().where("count > 1").isEmpty():
-        docs = docs.dropDuplicates([id_column, text_column])
+        print_ = F.sha2(one_space(F.col(text_column)), 256)
+        docs = docs.withColumn("_print", print_).dropDuplicates([id_column, "_print"]).drop("_print")
     same = docs[id_column].eqNullSafe(kept["_kept_id"]) & (
         F.sha2(one_space(docs[text_column]), 256) == kept["_kept_text"]
     )

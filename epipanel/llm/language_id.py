@@ -7,13 +7,11 @@ dictionary, and not the text's own beginning, explains every part of them.
 
 The relative gap between the two smallest results is the score.  Where it is
 narrow, no language explains the text better than another, and the prediction
-is marked as not reliable.  Texts of under ``SHORT`` bytes cannot show a gap of
-more than a byte or two, so they are not judged by it.
+is marked as not reliable.
 """
 
 from __future__ import annotations
 
-
 import regex
 import zstandard
 from pyspark.sql import DataFrame, Window
@@ -21,10 +19,8 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.common import keep_rows, map_texts
 
-#: Training texts for each language, and characters taken of each: what a
-#: language's dictionary is made of does not grow with the corpus.
-SAMPLE_TEXTS = 200
-SAMPLE_CHARS = 1_000
+#: Training texts for each language, so its dictionary does not grow with the corpus.
+SAMPLE_TEXTS = 80
 
 BLOCK_BYTES = 4_096
 LEVEL = 3
@@ -33,7 +29,6 @@ UNKNOWN = "und"
 #: Below this gap between the best and the second-best size, relative to the
 #: latter, a prediction is not reliable.
 NARROW = 0.01
-SHORT = 64
 
 _ASCII_TO_LETTERS = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 _LETTER = regex.compile(r"\p{L}")
@@ -68,32 +63,24 @@ class CompressionClassifier:
         if len(sizes) == 1:
             return sizes[0][1], 1.0, True
         score = 1 - sizes[0][0] / sizes[1][0]
-        return sizes[0][1], score, len(data) < SHORT or score >= narrow
+        return sizes[0][1], score, score >= narrow
 
 
 def learn_samples(
     labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang"
 ) -> dict[str, bytes]:
-    """Sample text for each language, from ``SAMPLE_TEXTS`` rows chosen by a hash of their id.
+    """Sample text for each language: up to ``SAMPLE_TEXTS`` whole texts, chosen by a hash of id and text.
 
-    Rows without text or language are not used.
+    Rows without text or language are not used, and repeated rows count once, so no more
+    than that many texts of a language reach the driver.
     """
     rows = labelled.where(F.col(lang_column).isNotNull() & (F.length(text_column) > 0))
+    rows = rows.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("place"))
     order = Window.partitionBy("lang").orderBy("place")
-    chosen = (
-        rows.select(F.col(lang_column).alias("lang"), F.xxhash64(id_column).alias("place"))
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= SAMPLE_TEXTS)
-        .select("place")
-        .distinct()
-    )
-    excess = F.greatest(F.length(text_column) - SAMPLE_CHARS, F.lit(0)) + 1
-    start = (F.pmod(F.xxhash64(id_column, F.lit(1)), excess) + 1).cast("int")
-    texts = (
-        rows.withColumn("place", F.xxhash64(id_column))
-        .join(F.broadcast(chosen), "place", "left_semi")
-        .select(F.col(lang_column), F.substring(F.col(text_column), start, F.lit(SAMPLE_CHARS)), "place")
-    )
+    chosen = rows.select("lang", "place").withColumn("n", F.dense_rank().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
+    chosen = F.broadcast(chosen.select("lang", "place").distinct())
+    texts = rows.join(chosen, ["lang", "place"], "left_semi").groupBy("lang", "place").agg(F.min("text").alias("text"))
+    texts = texts.select("lang", "text", "place")
     samples: dict[str, list[tuple[int, bytes]]] = {}
     for lang, text, place in texts.collect():
         samples.setdefault(lang, []).append((place, letters_only(text)))

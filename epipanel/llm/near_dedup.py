@@ -43,6 +43,9 @@ CHANCE = 0.25
 #: Standard errors that an estimate may lie below the threshold before it is believed.
 SURE = 6
 
+#: Sets below this size are compared without the estimate, which is rough for them.
+SMALL_SET = 16
+
 #: Places of a parity map; well above the difference of linked texts of usual length.
 PARITY_BITS = 1024
 
@@ -89,7 +92,8 @@ def sign(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     wide = _mixed(least.astype(np.uint64) * _BAND + _BAND)
     bands = _mixed(wide.reshape(BANDS, ROWS).sum(1, dtype=np.uint64))
     bits = np.zeros((2, -(-HASHES // 64) * 64), np.uint8)
-    bits[0, :HASHES], bits[1, :HASHES] = least & 1, least >> 1 & 1
+    # Of the mixed values: the minima's own low bits would agree or differ alike under all hash functions.
+    bits[0, :HASHES], bits[1, :HASHES] = wide & np.uint64(1), wide >> np.uint64(1) & np.uint64(1)
     return bands.view(np.int64), np.packbits(bits, axis=1).reshape(-1).view(np.int64)
 
 
@@ -218,7 +222,8 @@ def find_near_copies(
 
     def near(left: str, right: str) -> Column:
         sizes = 100 * F.least(f"{left}.n", f"{right}.n") >= least_percent * F.greatest(f"{left}.n", f"{right}.n")
-        alike = _unequal(f"{left}.bits", f"{right}.bits") <= most
+        small = F.least(f"{left}.n", f"{right}.n") < SMALL_SET
+        alike = small | (_unequal(f"{left}.bits", f"{right}.bits") <= most)
         # Twice the shared shingles, and twice the union, are both sizes less and plus the difference.
         both, apart = F.col(f"{left}.n") + F.col(f"{right}.n"), _least_difference(f"{left}.parity", f"{right}.parity")
         return sizes & alike & (100 * (both - apart) >= least_percent * (both + apart))

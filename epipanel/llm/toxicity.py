@@ -3,7 +3,8 @@
 A logistic regression over the words of a text and their beginnings.  Besides the usual loss it pays
 for counterfactual score changes: in every labelled text that names a group, the
 identity term is swapped for another one of its kind, and the squared difference
-of the two scores is added to the loss.  Words such as "muslim" or "gay", which
+of the two scores is added to the loss.  All features count that the swap takes away or
+brings, the beginnings of the terms as well.  Words such as "muslim" or "gay", which
 insults are often aimed at, then carry no weight of their own, and neutral
 mentions do not raise the score.
 """
@@ -16,7 +17,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.common import map_texts
@@ -93,9 +94,10 @@ def fit(
         return abs(seen[1][word] / sizes[1] - seen[0][word] / sizes[0]) / spread
 
     terms = {word.encode("utf-8"): kind for kind in identity_terms for word in kind}
+    of_terms = features_of(set(terms))
     often = [word for word in seen[0] | seen[1] if seen[0][word] + seen[1][word] >= 3 and distance(word) >= DISTANCE]
     chosen = sorted(often, key=lambda word: (-distance(word), word))[:WORDS]
-    chosen += sorted(word for word in terms if word not in set(chosen) and seen[0][word] + seen[1][word])
+    chosen += sorted(word for word in of_terms - set(chosen) if seen[0][word] + seen[1][word])
     place = {word: i for i, word in enumerate(chosen)}
 
     rows = [sorted(place[word] for word in features_of(words) if word in place) for words, _ in texts]
@@ -104,30 +106,31 @@ def fit(
     labels = np.array([label for _, label in texts], dtype=float)
     share = np.where(labels == 1, 0.5 / sizes[1], 0.5 / sizes[0])
 
-    # Swapping term a for b changes the score's logit by weight[b] - weight[a]; b may be an unseen term.
-    swaps = Counter(
-        (place[word], place.get(other.encode("utf-8"), len(chosen)))
-        for words, _ in texts
-        for word in words & terms.keys()
-        for other in terms[word]
-        if other.encode("utf-8") != word
-    )
-    left = np.array([a for a, _ in swaps], dtype=np.int64)
-    right = np.array([b for _, b in swaps], dtype=np.int64)
+    # What a swap changes: features that the text loses and gains.  Unseen ones have no weight.
+    swaps: Counter = Counter()
+    for words, _ in texts:
+        for word in words & terms.keys():
+            before, rest = features_of(words), features_of(words - {word})
+            for other in terms[word]:
+                if other.encode("utf-8") != word:
+                    after = rest | features_of({other.encode("utf-8")})
+                    lost, gained = (frozenset(place[f] for f in part if f in place) for part in (before - after, after - before))
+                    swaps[lost, gained] += 1
+    changed = [(at, sign, row) for row, swap in enumerate(swaps) for sign, part in zip((-1.0, 1.0), swap) for at in sorted(part)]
+    at, sign, swap = (np.array(values, kind) for values, kind in zip(zip(*changed) if changed else ((), (), ()), (np.int64, float, np.int64)))
     times = np.array(list(swaps.values()), dtype=float)
     times /= max(times.sum(), 1)
 
-    weight, constant = np.zeros(len(chosen) + 1), 0.0  # the last one stands for unseen terms and stays 0
+    weight, constant = np.zeros(len(chosen)), 0.0
     mean, square = np.zeros(len(weight) + 1), np.zeros(len(weight) + 1)
     for step in range(1, STEPS + 1):
         logit = constant + np.bincount(row_of, weight[column], len(rows))
         error = share * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels)
         slope = np.bincount(column, error[row_of], len(weight)) + RIDGE * weight
-        if len(left):
-            change = 2 * swap_penalty * times * (weight[left] - weight[right])
-            slope += np.bincount(left, change, len(weight)) - np.bincount(right, change, len(weight))
+        if len(at):
+            change = 2 * swap_penalty * times * np.bincount(swap, sign * weight[at], len(times))
+            slope += np.bincount(at, sign * change[swap], len(weight))
         slope = np.append(slope, error.sum())
-        slope[-2] = 0.0
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
@@ -148,15 +151,11 @@ def learn_weights(
 
     The rows are chosen by a hash of their id; rows without id or label are not used.
     """
-    order = Window.partitionBy("label").orderBy("place", "id")
-    chosen = (
-        labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-        .where("id IS NOT NULL AND label IN (0, 1)")
-        .withColumn("place", F.xxhash64("id"))
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= SAMPLE_TEXTS)
-        .select("id", "label")
-    )
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+    known = known.where("id IS NOT NULL").withColumn("place", F.xxhash64("id"))
+    # A limit on sorted rows keeps the first ones of every task, so no task sorts a whole label.
+    samples = [known.where(F.col("label") == label).orderBy("place", "id").limit(SAMPLE_TEXTS) for label in (0, 1)]
+    chosen = samples[0].unionAll(samples[1]).select("id", "label")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = texts.join(F.broadcast(chosen), "id")
 

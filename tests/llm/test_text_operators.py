@@ -6,6 +6,7 @@ All texts, labels and personal data here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -75,7 +76,9 @@ def test_exact_copies(spark):
 
 def test_dropping_exact_copies_keeps_one_row_of_repeated_rows(spark):
     docs = rows_of(spark, ["a", "b", "a"])
+    spaced = docs.withColumn("text", F.concat("text", F.lit(" "))).where("doc_id = 1")
     kept = exact_dedup.drop_exact_copies(docs.unionAll(docs))
+    assert exact_dedup.drop_exact_copies(spaced.unionAll(spaced.withColumn("text", F.concat("text", F.lit("\n"))))).count() == 1
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
 
@@ -115,7 +118,7 @@ def test_leaks_against_all_windows(spark):
         assert [tuple(r)[1:] for r in found] == want
 
 
-def test_swapping_groups_does_not_change_toxicity():
+def test_swapping_groups_does_not_change_toxicity(spark):
     """Insults in these rows are mostly aimed at one group; neutral mentions of it are rare."""
     draw = random.Random(5)
     texts = []
@@ -123,12 +126,40 @@ def test_swapping_groups_does_not_change_toxicity():
         toxic = i % 2
         group = "muslim" if draw.random() < (0.8 if toxic else 0.1) else "christian"
         texts.append(({w.encode() for w in [*words(5, i), group, *(["idiot"] if toxic else [])]}, toxic))
+    sentences = [" ".join([*words(6, 900 + i), group]) for i in range(20) for group in ("muslim", "christian")]
+
+    def gap(weights):
+        scores = [r["score"] for r in toxicity.score_toxicity(rows_of(spark, sentences), weights).orderBy("doc_id").collect()]
+        return sum(abs(math.log(a / (1 - a)) - math.log(b / (1 - b))) for a, b in zip(scores[::2], scores[1::2])) / 20
+
     free, held = toxicity.fit(texts, swap_penalty=0.0), toxicity.fit(texts)
-    gap = lambda weights: abs(weights.get(b"muslim", 0) - weights.get(b"christian", 0))
     assert gap(held) < gap(free) / 4
     assert held[b"idiot"] > 1
 
 
+def test_toxicity_of_held_out_rows(spark):
+    folder = os.environ["TEST_DATA_DIR"] + "/sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    weights = toxicity.learn_weights(docs, labels.where(~held_out))
+    found = toxicity.score_toxicity(docs.where(held_out), weights).join(labels, "doc_id")
+    assert found.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).head()[0] > 0.97
+
+
+def test_samples_are_bounded_without_ids(spark):
+    rows = [(None, f"the word {n} and the other", "en") for n in range(3 * language_id.SAMPLE_TEXTS)] + [(1, "le mot", "fr")] * 500
+    samples = language_id.learn_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert samples["en"].count(b"other") == language_id.SAMPLE_TEXTS and samples["fr"] == b"le mot"
+
+
+def test_tiny_linked_texts_are_never_ruled_out(spark):
+    """Eight words and the first seven of them: four of five shingles are shared."""
+    long = [" ".join(words(8, n)) for n in range(4_000)]
+    docs = rows_of(spark, [*long, *(text.rsplit(" ", 1)[0] for text in long)])
+    found = near_dedup.find_near_copies(docs, shingle_words=4)
+    assert found.groupBy("component_id").count().where("count <> 2").isEmpty()
+
+
 def test_licence_rules():
     known = licenses.LicenceRules()
     find = lambda text: known.licences(known.sentences(text))
