@@ -7,7 +7,10 @@ that matches wins, so the clauses of a long licence are not also reported as tho
 of a shorter one.
 
 Where a sentence names a licence, any name, tag and version of ``NAMES`` may stand; the
-identifier is then the licence.  A name without a version gives the family, such as ``GPL``.
+identifier is then the licence, with ``-or-later`` where later versions may be used too.  A
+name without a version gives the family, such as ``GPL``.  A name counts on its own if it
+is called a license, as in "the MIT License".  It does not count in a denial ("not licensed
+under the GPL"), nor where it only begins another name ("covered by MIT Technology Review").
 
 Signs and line ends between words do not count, so a sentence may run over several
 lines, with or without comment signs before them.
@@ -77,7 +80,8 @@ def _named() -> tuple[tuple[str, str], ...]:
                         names += [(f"{family}-{version}", f"{name}v{number}"), (f"{family}-{version}", f"{name}{number}")]
                     if name.startswith("GNU"):
                         published = f"{name} as published by the Free Software Foundation"
-                        names += [(f"{family}-{version}", f"{published} {either}version {number}") for either in ("", "either ")]
+                        names += [(f"{family}-{version}", f"{full} either version {number}") for full in (name, published)]
+                        names += [(f"{family}-{version}", f"{published} version {number}")]
     return tuple(names)
 
 
@@ -85,7 +89,7 @@ def _named() -> tuple[tuple[str, str], ...]:
 NAMES = _named()
 
 #: Known licence sentences by identifier.  Several sentences may share one.  ``<name>``
-#: stands for any of ``NAMES``, which then gives the identifier, and ``<any>`` for up to ``GAP`` words.
+#: stands for any of ``NAMES``, which then gives the identifier.
 SENTENCES = (
     *(
         ("", f"{start} {article}<name>")
@@ -107,12 +111,9 @@ SENTENCES = (
     ("bsd-intro", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("bsd-source", "Redistributions of source code must retain the above copyright notice"),
     ("bsd-binary", "Redistributions in binary form must reproduce the above copyright notice"),
-    ("bsd-names", "Neither the name of <any> nor the names of <any> may be used"),
-    ("bsd-names", "Neither the names of <any> nor the names of <any> may be used"),
-    ("bsd-names", "Neither the name of <any> may be used to endorse or promote products"),
-    ("bsd-names", "The name of <any> may not be used to endorse or promote products"),
-    ("bsd-names", "The names of <any> may not be used to endorse or promote products"),
+    ("bsd-names", "be used to endorse or promote products"),
     ("advertising", "All advertising materials mentioning features or use of this software must display the following"),
+    *((licence, name if "License" in name else f"{name} License") for licence, name in NAMES),
 )
 
 #: Licences as ordered sequences of sentence identifiers.
@@ -129,14 +130,21 @@ RULES = (
 
 #: Words that decide where a known sentence may start.
 OPENING = 3
-#: Words that ``<any>`` stands for at most, such as the name of an organisation.
-GAP = 30
-
 _WORD = re.compile(r"[a-z0-9]+(?:[.][0-9]+)*")
-_PART = re.compile(rf"<name>|<any>|{_WORD.pattern}")
+_PART = re.compile(rf"<name>|{_WORD.pattern}")
 _BETWEEN = r"\W+"
 #: From a licence tag to the next one of the same expression.
 _NEXT_TAG = re.compile(r"[\w.+-]*(?:[ \t]+with[ \t]+[\w.+-]+)?[ \t)]+(?:or|and)[ \t(]+")
+#: From a licence's name to the next one of a choice.
+_NEXT_NAME = re.compile(r"(?:\s+license)?,?\s+(?:or|and)\s+(?:the\s+)?")
+
+#: After a version: later ones may be used as well.
+_LATER = re.compile(r"(?:-or-later\b|\+|(?:\W+of\W+the\W+license)?\W+or\W+(?:at\W+your\W+option\W+)?(?:any\W+)?(?:later|newer)\b)")
+#: Before a sentence: it denies what follows.
+_DENIED = re.compile(r"(?:\b(?:not|never|no longer|cannot be)|n't)\s+(?:\w+\s+)?$")
+#: Names that can only be those of a licence, and what may follow the others.
+_CLEAR = re.compile(r"license|gpl|\d|clause|attribution|sharealike|derivatives|noncommercial")
+_ENDED = re.compile(r"\s*(?:$|[^\w\s]|\n|(?:license[sd]?|terms|or|and|with|by|as|at|for|in|on|only|see|which|while|unless|if|but|except|since|from)\b)")
 
 
 def _plain(text: str) -> str:
@@ -161,7 +169,7 @@ def _tree(sentences) -> dict:
 
 def _openings(node: dict, words: int) -> str:
     """A pattern for the first words of all sentences of a tree."""
-    if not words or not node.keys().isdisjoint(("", "<name>", "<any>")):
+    if not words or not node.keys().isdisjoint(("", "<name>")):
         return ""
     return rf"{_BETWEEN}(?:" + "|".join(rf"{re.escape(word)}\b{_openings(node[word], words - 1)}" for word in sorted(node)) + ")"
 
@@ -172,10 +180,16 @@ class LicenceRules:
     def __init__(self, sentences=SENTENCES, rules=RULES, names=NAMES):
         self.tree, self.names = _tree(sentences), _tree(names)
         self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
+        self.most = max((len(rule) for _, rule in rules), default=0)
         self.start = re.compile(rf"\b(?={_openings(self.tree, OPENING).removeprefix(_BETWEEN)})") if self.tree else None
-        length = lambda table: max((len(words) + GAP * words.count("<any>") for words in (sentence_words(x) for _, x in table)), default=0)
+        self.licence_names = {licence for licence, _ in names}
+        length = lambda table: max((len(sentence_words(sentence)) for _, sentence in table), default=0)
         self.longest = length(sentences) + length(names)
 
+    def _ends(self, text: str, last: re.Match) -> bool:
+        """Whether a licence's name is over after its last word."""
+        return bool(_CLEAR.search(last.group()) or _ENDED.match(text, last.end()))
+
     def _match(self, tree: dict, text: str, at: int) -> tuple[str, int] | None:
         """Identifier and end of the longest sentence of a tree that starts at a place of a text."""
         words = list(islice(_WORD.finditer(text, at), self.longest))
@@ -183,12 +197,10 @@ class LicenceRules:
         open_ = [(tree, 0)]
         while open_:
             node, i = open_.pop()
-            if "" in node and i > best:
+            if "" in node and i > best and (node[""] not in self.licence_names or self._ends(text, words[i - 1])):
                 best, name = i, node[""]
             if "<name>" in node:
                 open_.append((self.names, i))
-            if "<any>" in node:
-                open_ += [(node["<any>"], j) for j in range(i, min(i + GAP, len(words)) + 1)]
             if i < len(words) and words[i].group() in node:
                 open_.append((node[words[i].group()], i + 1))
         return (name, words[best - 1].end()) if best else None
@@ -203,25 +215,33 @@ class LicenceRules:
                 continue  # inside the sentence found last
             hit = self._match(self.tree, text, match.start())
             tag = text.startswith("spdx", match.start())
+            denied = hit and hit[0] in self.licence_names and _DENIED.search(text, max(0, match.start() - 30), match.start())
             while hit:
-                found.append(hit[0])
-                done = hit[1]
-                more = _NEXT_TAG.match(text, done) if tag else None
+                name, done = hit
+                if name in self.licence_names and name[-1].isdigit() and _LATER.match(text, done):
+                    name += "-or-later"
+                if not denied:
+                    found.append(name)
+                more = (_NEXT_TAG if tag else _NEXT_NAME).match(text, done) if hit[0] in self.licence_names else None
                 hit = self._match(self.names, text, more.end()) if more else None
         return found
 
     def licences(self, names: list[str]) -> list[str]:
-        """Licences whose rules the identifiers match, in order, the longest first."""
+        """Licences whose rules the identifiers match, in order, the longest first.
+
+        A family is left out where one of its versions is named too.
+        """
         found, at = [], 0
         while at < len(names):
+            plain = [name.removesuffix("-or-later") for name in names[at : at + self.most]]
             for licence, rule in self.rules:
-                if tuple(names[at : at + len(rule)]) == rule:
-                    found.append(licence)
+                if tuple(plain[: len(rule)]) == rule:
+                    found.append(names[at] if licence == plain[0] else licence)
                     at += len(rule)
                     break
             else:
                 at += 1
-        return found
+        return [name for name in found if not any(re.match(rf"{re.escape(name)}-\d", other) for other in found)]
 
 
 def scan_licences(

@@ -174,9 +174,9 @@ def test_licence_rules():
     "text, licences",
     [
         ("SPDX-License-Identifier: GPL-2.0", ["GPL-2.0"]),
-        ("// SPDX-License-Identifier: GPL-3.0-or-later\nint x;", ["GPL-3.0"]),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later\nint x;", ["GPL-3.0-or-later"]),
         ("SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]),
-        ("SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR MIT)", ["GPL-2.0", "MIT"]),
+        ("SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR MIT)", ["GPL-2.0-or-later", "MIT"]),
         ("Licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
         ("This work is licensed under the GNU General Public License, version 3", ["GPL-3.0"]),
         ("Foo is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public\n"
@@ -188,7 +188,18 @@ def test_licence_rules():
         ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
         ("Licensed under the GPLv3", ["GPL-3.0"]),
         ("Licensed under the LGPL", ["LGPL"]),
+        ("under the terms of the GNU General Public License; either version 2 of the License, or (at your option) any later version.", ["GPL-2.0-or-later"]),
+        ("The MIT License", ["MIT"]),
+        ("This project uses the MIT License.", ["MIT"]),
+        ("Apache License\n                           Version 2.0, January 2004", ["Apache-2.0"]),
+        ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", ["GPL-3.0"]),
+        ("available under MIT or Apache-2.0", ["MIT", "Apache-2.0"]),
         ("he was licensed under the old law", []),
+        ("covered by MIT Technology Review", []),
+        ("a village covered by Apache helicopters", []),
+        ("it is not licensed under the GPL", []),
+        ("This isn't released under the MIT License", []),
+        ("The MIT licence plate of the artistic driver", ["MIT"]),
     ],
 )
 def test_common_licence_statements(text, licences):
@@ -199,7 +210,8 @@ def test_common_licence_statements(text, licences):
 def test_bsd_licence_of_an_organisation():
     known = licenses.LicenceRules()
     clauses = [text for name, text in licenses.SENTENCES if name.startswith("bsd")][:3]
-    names = "Neither the name of the Example River Institute, Inc. nor the names of its contributors may be used to endorse"
+    institute = "the Example River Institute, Inc. " * 12
+    names = f"Neither the name of {institute}nor the names of its contributors may be used to endorse or promote products"
     assert known.licences(known.sentences(". ".join([*clauses, names]))) == ["BSD-3-Clause"]
 
 
