@@ -1,15 +1,16 @@
-"""Reports that read counties together with the counties around them."""
+"""Reports that read counties together: those around each other, and those of one jurisdiction."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epipanel.operators.reduce import largest_per_key
 from epipanel.operators.reshape import columns_from
 from epipanel.operators.spatial import places_within
-from epipanel.plans.feeds import day_column_date
+from epipanel.plans.feeds import AsOf, county_cases_long, day_column_date
 from epipanel.sources.tables import COUNTY_DAY_OFFSET, read_wide_county
 
 RADIUS_KM = 150.0
@@ -68,6 +69,41 @@ def county_neighbourhood_rates(spark: SparkSession, tables_dir: str, radius_km:
         read_wide_county(spark, tables_dir, "cases"), read_wide_county(spark, tables_dir, "deaths"), radius_km)
 
 
+def allocate_unassigned(cases: DataFrame) -> DataFrame:
+    """Share out each (state, date)'s cases without a county among its counties, in proportion to their cases.
+
+    Shares are whole: every county gets the whole part of its share, and the units left over
+    go to the largest fractions, by code and county where they are equal.  All shares of a day
+    have one denominator, so remainders are compared as whole numbers, without rounding.
+    Non-residents ("out of ...") neither give nor receive.
+    """
+    keys = ["code", "county", "state", "date"]
+    rows = largest_per_key(cases, keys, ["cases"])
+    unassigned, outside = F.col("county") == "unassigned", F.col("county").startswith("out of ")
+    whole = F.col("cases").cast("decimal(19,0)")
+    receives = ~unassigned & ~outside & (F.col("cases") > 0)
+    day = Window.partitionBy("state", "date")
+    rows = rows.withColumns({
+        "pool": F.floor(F.sum(F.when(unassigned, F.col("cases"))).over(day)).cast("decimal(19,0)"),
+        "v": F.when(receives, whole), "total": F.sum(F.when(receives, whole)).over(day).cast("decimal(19,0)"),
+    })
+    rows = rows.where(~unassigned & ~outside).withColumn("shares", (F.col("pool") > 0) & F.col("v").isNotNull())
+    rows = rows.withColumns({
+        "part": F.when(F.col("shares"), F.expr("cast(pool * v as decimal(38,0)) div total")),
+        "rest": F.when(F.col("shares"), F.expr("cast(pool * v as decimal(38,0)) % total")),
+    })
+    place = F.row_number().over(day.orderBy(F.col("rest").desc_nulls_last(), "code", "county"))
+    rows = rows.withColumns({"place": place, "left": F.col("pool") - F.sum("part").over(day)})
+    added = F.when(F.col("shares"), F.col("part") + (F.col("place") <= F.col("left")).cast("int")).otherwise(0).cast("double")
+    return rows.select(*keys, "cases", F.coalesce(added, F.lit(0.0)).alias("added")).withColumn(
+        "cases_adjusted", F.col("cases") + F.col("added"))
+
+
+def county_unassigned_allocated(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """County cases with those that a jurisdiction reports without a county, so that the map adds up."""
+    return allocate_unassigned(county_cases_long(spark, tables_dir, as_of))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 COUNTY_NEIGHBOURHOOD_RATES_SQL = f"""

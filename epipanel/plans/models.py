@@ -154,7 +154,8 @@ def county_curve_clusters(
         F.max("cases").alias("cases"), F.max("pop").alias("pop"))
     w = Window.partitionBy("name").orderBy("month")
     monthly = monthly.withColumn("_new", F.greatest(F.col("cases") - F.lag("cases").over(w), F.lit(0.0)))
-    monthly = monthly.withColumn("_rate", F.coalesce(F.try_divide("_new", "pop"), F.lit(0.0)))
+    # Each curve is scaled to its own peak below, which makes it per capita whether or not the population is known.
+    monthly = monthly.withColumn("_rate", F.coalesce("_new", F.lit(0.0)))
     # Every county file row covers the same day columns, so every county has the
     # same months; the curve is the month-ordered list of rates.
     curves = monthly.groupBy("name").agg(

@@ -20,7 +20,7 @@ from epipanel.operators.reshape import columns_from, stack_by_name, value_array
 from epipanel.operators.series import add_rates, add_series_stats
 from epipanel.plans import feeds
 from epipanel.plans.feeds import AsOf
-from epipanel.session import output_path, path_exists
+from epipanel.session import fresh_path, output_path, path_exists
 from epipanel.sources.csv import write_csv
 from epipanel.sources.tables import COUNTY_DAY_OFFSET, read_wide_county
 
@@ -391,6 +391,10 @@ def panel_incremental_refresh(
         "bucket", F.pmod(F.xxhash64("type", "name"), F.lit(buckets)).cast("int"))
     schema = fresh.schema
     if path_exists(spark, target):
+        # Read several times below, so the rebuilt rows are stored once.
+        staged = fresh_path(spark, "rebuilt_panel")
+        fresh.write.parquet(staged)
+        fresh = spark.read.schema(schema).parquet(staged)
         stored = spark.read.schema(schema).parquet(target).where("name IS NOT NULL")
         old, new = _entity_digest(stored), _entity_digest(fresh)
         diff = old.join(new, ["type", "name"], "full").where(

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
+from fractions import Fraction
 
 import pytest
 
 from epipanel.operators.spatial import EARTH_KM, places_within
-from epipanel.plans.geography import neighbourhood_rates_from
+from epipanel.plans.geography import allocate_unassigned, county_unassigned_allocated, neighbourhood_rates_from
+from tests.conftest import data_dir
 
 
 def kilometres(a, b):
@@ -53,3 +56,32 @@ def test_neighbourhood_sums(spark):
     assert found[1, "2020-01-02"] == (0, None, None, None)
     wider = {(r["uid"], str(r["date"])): r["counties"] for r in neighbourhood_rates_from(cases, deaths, 300.0).collect()}
     assert all(wider[key] >= row[0] for key, row in found.items())
+
+
+def test_unassigned_cases_are_shared_out_exactly(spark):
+    draw, rows = random.Random(6), []
+    for day in range(1, 25):
+        counties = {f"c{i}": float(draw.choice([0, 1, 1, 2, 3, 10**9])) for i in range(draw.randrange(0, 8))}
+        counties |= {"unassigned": float(draw.choice([-3, 0, 5, 17, 10**9 + 1])), "out of ab": 50.0}
+        rows += [(name, name, "ab", dt.date(2021, 1, day), value) for name, value in counties.items()]
+    rows += [("c0", "c0", "ab", dt.date(2021, 1, 1), None), ("x", "x", "cd", dt.date(2021, 1, 1), None)]
+    found = allocate_unassigned(spark.createDataFrame(rows, "code string, county string, state string, date date, cases double")).collect()
+    assert {r["county"] for r in found}.isdisjoint({"unassigned", "out of ab"})
+    for day in range(1, 25):
+        value = {c: v for _, c, s, d, v in rows if s == "ab" and d.day == day and v is not None}
+        pool = int(value.pop("unassigned"))
+        receivers = {c: int(v) for c, v in value.items() if v > 0 and c != "out of ab"}
+        want = dict.fromkeys((c for c in value if c != "out of ab"), 0)
+        if pool > 0 and receivers:
+            shares = {c: Fraction(pool * v, sum(receivers.values())) for c, v in receivers.items()}
+            want |= {c: int(share) for c, share in shares.items()}
+            for c in sorted(shares, key=lambda c: (int(shares[c]) - shares[c], c))[: pool - sum(want.values())]:
+                want[c] += 1
+        assert {r["county"]: r["added"] for r in found if r["state"] == "ab" and r["date"].day == day} == want
+    assert [tuple(r)[4:] for r in found if r["state"] == "cd"] == [(None, 0.0, None)]
+
+
+def test_county_map_adds_up(spark):
+    found = county_unassigned_allocated(spark, data_dir("odd"))
+    assert found.groupBy("code", "county", "state", "date").count().where("count > 1").isEmpty()
+    assert not found.where("added > 0").isEmpty()
