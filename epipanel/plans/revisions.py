@@ -86,6 +86,21 @@ def state_daily_history(spark: SparkSession, tables_dir: str, as_of: AsOf = None
     return filed_versions(revision_rows(read_feed(spark, tables_dir, "state_daily"), as_of))
 
 
+def filing_gaps(filings: DataFrame, max_hours: float = 72.0) -> DataFrame:
+    """Times in which a reporter filed nothing for more than ``max_hours``.
+
+    ``filings`` has reporter and created_at, repeats allowed.  A reporter that is silent up to
+    the latest filing of all reporters has an open gap, without ``silent_to``.
+    """
+    filed = filings.where("reporter IS NOT NULL AND created_at IS NOT NULL").select("reporter", "created_at").distinct()
+    latest = filed.select(F.max("created_at")).scalar()
+    following = F.lead("created_at").over(Window.partitionBy("reporter").orderBy("created_at"))
+    spans = filed.select("reporter", F.col("created_at").alias("silent_from"), following.alias("silent_to"))
+    spans = spans.withColumn("_until", F.coalesce("silent_to", latest))
+    hours = F.expr("timestampdiff(MICROSECOND, silent_from, _until)") / 3.6e9
+    return spans.withColumn("hours", hours).where(F.col("hours") > max_hours).drop("_until")
+
+
 def reporting_delay_summary(spark: SparkSession, tables_dir: str, late_days: int = 7) -> DataFrame:
     """Per reporter: rows, longest and late filing delays, and revised days."""
     d = read_feed(spark, tables_dir, "state_daily")

@@ -8,6 +8,7 @@ result equals the batch job over the whole input.
 
 * revisions: latest ``created_at`` wins; older late rows never replace it; one
   row is kept per filing time, so ``n_versions`` stays exact.
+* filing gaps: all filing times are kept, and the gaps between them are found when read.
 * test totals: sums per key add up across batches (late rows for old days
   update them).
 * vaccinations: first stored row wins (stored order = file path, row index).
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from epipanel.functions.text import canonical_country
 from epipanel.plans import feeds
 from epipanel.plans.feeds import AsOf
-from epipanel.plans.revisions import latest_revisions, revision_rows
+from epipanel.plans.revisions import filing_gaps, latest_revisions, revision_rows
 from epipanel.session import output_path
 from epipanel.sources.tables import FEED_SCHEMAS, stored_order, table_path
 from epipanel.streaming.keyed import read_parts, run_to_end
@@ -80,6 +81,27 @@ def state_daily_revision_stream(
     return latest_revisions(read_parts(spark, table, REVISION_STATE))
 
 
+FILINGS_STATE = T.StructType([f for f in REVISION_STATE if f.name in ("reporter", "created_at")])
+
+
+def filing_gaps_stream(
+    spark: SparkSession, tables_dir: str, max_hours: float = 72.0,
+    table: str | None = None, checkpoint: str | None = None,
+) -> DataFrame:
+    """Reporters that stopped filing for too long, watched in the daily feed as it arrives.
+
+    The table keeps filing times, not gaps, so a late filing closes or splits a gap that an
+    earlier run reported.
+    """
+    table, checkpoint = _paths(spark, "filing_times", tables_dir, table, checkpoint)
+
+    def times(batch: DataFrame) -> DataFrame:
+        return batch.select(feeds.clean_name("state").alias("reporter"), "created_at").dropna().distinct()
+
+    run_to_end(feed_stream(spark, tables_dir, "state_daily"), table, checkpoint, times)
+    return filing_gaps(read_parts(spark, table, FILINGS_STATE), max_hours)
+
+
 # ---------------------------------------------------------------- test totals
 
 TESTS_STATE = T.StructType([

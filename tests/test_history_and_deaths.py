@@ -81,3 +81,13 @@ def test_weekly_values_are_the_latest_known(spark):
     found = panel.weekly_county_stats(stats).orderBy("week_end").collect()
     assert [(str(r["week_end"]), r["cases_ac"], r["deaths_ac"]) for r in found] == [
         ("2021-01-02", 1.0, 1.0), ("2021-01-09", 3.0, 5.0), ("2021-01-16", None, None)]
+
+
+def test_gaps_between_filings(spark):
+    times = {"ab": [0, 0, 10, 82, 155], "cd": [3, 80], "ef": [83], "gh": [82]}
+    start = dt.datetime(2021, 3, 1)
+    rows = [(name, start + dt.timedelta(hours=h)) for name, hours in times.items() for h in hours] + [(None, start + dt.timedelta(days=99))]
+    found = revisions.filing_gaps(spark.createDataFrame(rows[::-1], "reporter string, created_at timestamp_ntz")).collect()
+    after = lambda time: time and (time - start).total_seconds() / 3600
+    assert sorted((r["reporter"], after(r["silent_from"]), after(r["silent_to"]), r["hours"]) for r in found) == [
+        ("ab", 82, 155, 73), ("cd", 3, 80, 77), ("cd", 80, None, 75), ("gh", 82, None, 73)]

@@ -30,9 +30,17 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("feed", sorted(CASES))
-def test_a_restarted_stream_equals_the_batch_job(spark, tmp_path, feed):
-    streamed, batch = CASES[feed]
+def gaps_in_table(spark, tables):
+    rows = revisions.revision_rows(spark.read.parquet(f"{tables}/state_daily.parquet"))
+    return revisions.filing_gaps(rows, 30)
+
+
+CASES["state_daily, gaps"] = (lambda *args, **kept: jobs.filing_gaps_stream(*args, max_hours=30, **kept), gaps_in_table)
+
+
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_a_restarted_stream_equals_the_batch_job(spark, tmp_path, case):
+    (streamed, batch), feed = CASES[case], case.split(",")[0]
     whole, tables = tmp_path / "whole", tmp_path / "tables"
     source = spark.read.parquet(f"{data_dir('odd')}/{feed}.parquet")
     source.repartition(4).write.parquet(str(whole))
