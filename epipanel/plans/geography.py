@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epipanel.operators.graph import linked_groups
 from epipanel.operators.reduce import largest_per_key
 from epipanel.operators.reshape import columns_from
 from epipanel.operators.spatial import places_within
@@ -69,6 +70,46 @@ def county_neighbourhood_rates(spark: SparkSession, tables_dir: str, radius_km:
         read_wide_county(spark, tables_dir, "cases"), read_wide_county(spark, tables_dir, "deaths"), radius_km)
 
 
+def outbreaks_from(cases: DataFrame, deaths: DataFrame, radius_km: float = RADIUS_KM, min_rate: float = 1000.0) -> DataFrame:
+    """Outbreaks: county-weeks of at least ``min_rate`` daily new cases per million, joined in time and space.
+
+    A hot week is linked with the county's next one and with hot neighbours in the same week.
+    """
+    changes, days = weekly_changes(cases)
+    counties = located_counties(cases).select(
+        F.col("UID").alias("uid"), F.col("Lat").alias("lat"), F.col("Long_").alias("lon"), changes.alias("changes"))
+    dates = F.expr("array(" + ", ".join(f"DATE'{day}'" for day in days) + ")")
+    people = deaths.where("Population > 0").select(F.col("UID").alias("uid"), F.col("Population").alias("people"))
+    daily = counties.join(people, "uid").select("uid", "people", F.posexplode("changes").alias("at", "new"))
+    weekly = daily.select("uid", "people", "new", F.get(dates, F.col("at")).alias("week")).where(F.dayofweek("week") == 7)
+    node = F.col("uid") * 1_000_000 + F.unix_date("week")
+    hot = weekly.where(F.col("new") / 7 / F.col("people") * 1e6 >= min_rate).select("uid", "week", "new", node.alias("node"))
+
+    following = hot.select("uid", F.date_sub("week", 7).alias("week"), F.col("node").alias("b"))
+    in_time = hot.join(following, ["uid", "week"]).select(F.col("node").alias("a"), "b")
+    near = places_within(counties, radius_km).where("uid < near")
+    others = hot.select(F.col("uid").alias("near"), "week", F.col("node").alias("b"))
+    in_space = hot.join(near, "uid").join(others, ["near", "week"]).select(F.col("node").alias("a"), "b")
+
+    found = hot.join(linked_groups(hot, in_time.unionAll(in_space)), "node")
+    peaks = found.groupBy("group", "week").agg(F.sum("new").alias("new")).groupBy("group").agg(
+        F.max(F.struct("new", (-F.unix_date("week")).alias("early"), "week"))["week"].alias("peak_week"))
+    whole = found.groupBy("group").agg(
+        F.min(F.struct("week", "uid")).alias("first"), F.max("week").alias("last_week"),
+        F.count_distinct("uid").alias("counties"), F.count("*").alias("county_weeks"), F.sum("new").alias("new_cases"))
+    return whole.join(peaks, "group").select(
+        F.col("first.week").alias("first_week"), F.col("first.uid").alias("first_uid"),
+        "last_week", "counties", "county_weeks", "new_cases", "peak_week")
+
+
+def county_outbreaks(
+    spark: SparkSession, tables_dir: str, radius_km: float = RADIUS_KM, min_rate: float = 1000.0
+) -> DataFrame:
+    """Where each outbreak on the county map began, how far and long it spread, and how many cases it brought."""
+    return outbreaks_from(
+        read_wide_county(spark, tables_dir, "cases"), read_wide_county(spark, tables_dir, "deaths"), radius_km, min_rate)
+
+
 def allocate_unassigned(cases: DataFrame) -> DataFrame:
     """Share out each (state, date)'s cases without a county among its counties, in proportion to their cases.
 

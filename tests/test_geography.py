@@ -9,8 +9,10 @@ from fractions import Fraction
 
 import pytest
 
+from epipanel.operators.graph import linked_groups
 from epipanel.operators.spatial import EARTH_KM, places_within
-from epipanel.plans.geography import allocate_unassigned, county_unassigned_allocated, neighbourhood_rates_from
+from epipanel.plans.geography import allocate_unassigned, county_unassigned_allocated, neighbourhood_rates_from, outbreaks_from
+from epipanel.sources.tables import read_wide_county
 from tests.conftest import data_dir
 
 
@@ -85,3 +87,48 @@ def test_county_map_adds_up(spark):
     found = county_unassigned_allocated(spark, data_dir("odd"))
     assert found.groupBy("code", "county", "state", "date").count().where("count > 1").isEmpty()
     assert not found.where("added > 0").isEmpty()
+
+
+def joined(nodes, links):
+    """The smallest node that links reach, for each node."""
+    group = {node: node for node in nodes}
+    for _ in nodes:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+        if group == before:
+            return group
+    return group
+
+
+def test_groups_follow_chains_and_circles(spark):
+    draw = random.Random(2)
+    links = [(i, i + 1) for i in range(100, 140)] + [(140, 100), (7, 3), (3, 9)] + [(draw.randrange(200, 260), draw.randrange(200, 260)) for _ in range(30)]
+    nodes = sorted({node for link in links for node in link} | {1, 2})
+    found = linked_groups(spark.createDataFrame([(n,) for n in nodes], "node long"), spark.createDataFrame(links, "a long, b long"))
+    assert dict(map(tuple, found.collect())) == joined(nodes, links)
+
+
+def test_outbreaks_equal_those_of_all_links(spark):
+    cases, deaths = (read_wide_county(spark, data_dir("sf0.01"), measure) for measure in ("cases", "deaths"))
+    people = {r["UID"]: r["Population"] for r in deaths.select("UID", "Population").collect()}
+    start, hot, place = dt.date(2020, 1, 22), {}, {}
+    for row in cases.dropna(subset=["FIPS", "Admin2", "Lat", "Long_"]).collect():
+        place[row["UID"]] = row["Lat"], row["Long_"]
+        values = row[11:]
+        for i in range(7, len(values)):
+            day, size = start + dt.timedelta(i), people.get(row["UID"]) or 0
+            if day.weekday() == 5 and None not in (values[i], values[i - 7]) and size > 0:
+                if (values[i] - values[i - 7]) / 7 / size * 1e6 >= 1000:
+                    hot[day, row["UID"]] = values[i] - values[i - 7]
+    near = {(a, b) for a in place for b in place if a < b and kilometres(place[a], place[b]) <= 150}
+    links = [((d, u), (d + dt.timedelta(7), u)) for d, u in hot if (d + dt.timedelta(7), u) in hot]
+    links += [((d, a), (d, b)) for d in {d for d, _ in hot} for a, b in near if (d, a) in hot and (d, b) in hot]
+    groups = {}
+    for node, group in joined(sorted(hot), links).items():
+        groups.setdefault(group, []).append(node)
+    want = set()
+    for nodes in groups.values():
+        weeks = {d: sum(hot[n] for n in nodes if n[0] == d) for d, _ in nodes}
+        want.add((*min(nodes), max(weeks), len({u for _, u in nodes}), len(nodes), sum(weeks.values()), min(weeks, key=lambda d: (-weeks[d], d))))
+    assert want and {tuple(r) for r in outbreaks_from(cases, deaths).collect()} == want
