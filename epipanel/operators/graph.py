@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.session import storage_root
+from epipanel.session import stored
 
 
 def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -14,14 +14,14 @@ def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     In each round a node takes the smallest group among its neighbours, and then that
     group's own group, which halves long chains.  Rounds end when nothing changes.
     """
-    storage_root(nodes.sparkSession)  # names the checkpoint folder
-    both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    groups = nodes.select("node", F.col("node").alias("group")).distinct().checkpoint()
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(links.select(F.inline(ends)).distinct(), "links")
+    groups = stored(nodes.select("node", F.col("node").alias("group")).distinct(), "groups")
     while True:
         seen = both.join(groups.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("group").alias("near"))
         near = groups.join(seen, "node", "left").select("node", F.col("group").alias("old"), F.least("group", "near").alias("near"))
         above = groups.select(F.col("node").alias("near"), "group")
-        moved = near.join(above, "near").select("node", "old", F.least("near", "group").alias("group")).checkpoint()
+        moved = stored(near.join(above, "near").select("node", "old", F.least("near", "group").alias("group")), "groups")
         groups = moved.select("node", "group")
         if moved.where(F.col("old") != F.col("group")).isEmpty():
             return groups

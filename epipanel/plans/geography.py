@@ -12,6 +12,7 @@ from epipanel.operators.reduce import largest_per_key
 from epipanel.operators.reshape import columns_from
 from epipanel.operators.spatial import places_within
 from epipanel.plans.feeds import AsOf, county_cases_long, day_column_date
+from epipanel.session import stored
 from epipanel.sources.tables import COUNTY_DAY_OFFSET, read_wide_county
 
 RADIUS_KM = 150.0
@@ -84,10 +85,12 @@ def outbreaks_from(cases: DataFrame, deaths: DataFrame, radius_km: float = RADIU
     weekly = daily.select("uid", "people", "new", F.get(dates, F.col("at")).alias("week")).where(F.dayofweek("week") == 7)
     node = F.col("uid") * 1_000_000 + F.unix_date("week")
     hot = weekly.where(F.col("new") / 7 / F.col("people") * 1e6 >= min_rate).select("uid", "week", "new", node.alias("node"))
+    # Used several times below.  Stored, the file with its column for each day is read and planned once.
+    hot = stored(hot, "hot-weeks")
 
     following = hot.select("uid", F.date_sub("week", 7).alias("week"), F.col("node").alias("b"))
     in_time = hot.join(following, ["uid", "week"]).select(F.col("node").alias("a"), "b")
-    near = places_within(counties, radius_km).where("uid < near")
+    near = places_within(counties.select("uid", "lat", "lon"), radius_km).where("uid < near")
     others = hot.select(F.col("uid").alias("near"), "week", F.col("node").alias("b"))
     in_space = hot.join(near, "uid").join(others, ["near", "week"]).select(F.col("node").alias("a"), "b")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -57,6 +57,18 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written to a new table under the storage root and read from there.
+
+    Unlike a checkpoint, which keeps the estimated size of its plan, a table has its true
+    size.  Loops need that: the estimate of a join is the product of its sides', so it
+    grows without end from round to round, until planning takes longer than the work.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_by_value(module_name: str) -> None:
     """Pickle a module's functions by value when Spark sends them to Python workers.
 
