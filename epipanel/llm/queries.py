@@ -23,7 +23,8 @@ from epipanel.llm.periodic_runs import collapse_runs
 from epipanel.llm.pii import find_personal_data
 from epipanel.llm.repeats import remove_repeats
 from epipanel.llm.toxicity import learn_weights, score_toxicity
-from epipanel.llm.training_order import order_sequences
+from epipanel.llm.training_order import order_sequences, write_shards
+from epipanel.session import fresh_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,9 +81,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_toxicity(docs, weights).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as token sequences of equal length, in keyed random order."""
-    return order_sequences(read_table(spark, tables_dir, "documents"))
+def training_sequences(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write all documents as shards of token sequences in keyed random order, and list the sequences.
+
+    The shards go to ``path``, or to a new folder under the storage root.  The list says
+    which part of which document each slot holds, with the checksum of its tokens.
+    """
+    ordered = order_sequences(read_table(spark, tables_dir, "documents"))
+    write_shards(ordered, path or fresh_path(spark, "training-shards"))
+    return ordered.drop("tokens")
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,10 +71,11 @@ def order_sequences(
     sequence_tokens: int = SEQUENCE_TOKENS,
     shard_slots: int = SHARD_SLOTS,
 ) -> DataFrame:
-    """One row per sequence: ``slot``, ``shard``, the id, ``part`` (its place in the text), ``n_tokens``, ``tokens``.
+    """One row per sequence: ``slot``, ``shard``, the id, ``part`` (its place in the text), ``n_tokens``, ``tokens``, ``crc``.
 
     ``tokens`` holds ``sequence_tokens`` little-endian 16-bit ids; ``n_tokens`` counts
-    those before the filling, the end mark included.  Null and empty texts are one
+    those before the filling, the end mark included.  ``crc`` is the CRC-32 of ``tokens``,
+    by which a reader can check a record.  Null and empty texts are one
     sequence with nothing but end marks.  Repeated rows get sequences
     of their own; other columns are ignored.  An empty table has no sequences.
     """
@@ -124,20 +125,21 @@ def order_sequences(
     width = 2 * sequence_tokens
     piece = F.substring("ids", F.col("part") * width + 1, F.lit(width))
     filling = F.unhex(F.lit(int(END_ID).to_bytes(2, "little").hex() * sequence_tokens))
+    # The checksum is taken here, so a list of sequences without their tokens moves few bytes.
     placed = cut.select(
         slot(F.col("number") + F.col("part")).alias("slot"),
         F.col("id").alias(id_column),
         "part",
         F.least(F.col("n_ids") - F.col("part") * sequence_tokens, F.lit(sequence_tokens)).alias("n_tokens"),
         F.substring(F.concat(piece, filling), F.lit(1), F.lit(width)).alias("tokens"),
-    )
+    ).withColumn("crc", F.crc32("tokens"))
     shards = max(1, -(-total // shard_slots))
     shard = F.floor(F.col("slot") / shard_slots).cast("int")
     return (
         placed.withColumn("shard", shard)
         .repartitionById(shards, F.col("shard"))
         .sortWithinPartitions("slot")
-        .select("slot", "shard", id_column, "part", "n_tokens", "tokens")
+        .select("slot", "shard", id_column, "part", "n_tokens", "tokens", "crc")
     )
 
 

@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -17,7 +18,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from epipanel.llm import bpe, decontaminate, exact_dedup, language_id, licenses, near_dedup, pii, repeats, toxicity
-from epipanel.llm import training_order
+from epipanel.llm import queries, training_order
+from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, keep_id string, id int, body string"
 
@@ -280,6 +282,18 @@ def test_sequences_have_one_slot_each_and_read_back(spark, tmp_path):
     assert training_order.order_sequences(docs.limit(0)).count() == 0
 
 
+def test_listed_sequences_stand_where_their_slot_says(spark, tmp_path):
+    listed = queries.training_sequences(spark, data_dir("sf0.001"), str(tmp_path / "shards")).collect()
+    shards = sorted((tmp_path / "shards").glob("part-*"))
+    size = 2 * training_order.SEQUENCE_TOKENS
+    assert sum(s.stat().st_size for s in shards) == len(listed) * (size + 1)
+    assert {r["doc_id"] for r in listed} == {r["doc_id"] for r in queries.read_table(spark, data_dir("sf0.001"), "documents").collect()}
+    for row in listed:
+        with shards[row["shard"]].open("rb") as shard:
+            shard.seek(row["slot"] % training_order.SHARD_SLOTS * (size + 1))
+            assert zlib.crc32(shard.read(size)) == row["crc"]
+
+
 @pytest.mark.parametrize("sorted_entries", [1, 3, repeats.SORTED_ENTRIES])
 def test_repeated_passages_against_all_strings(spark, sorted_entries):
     shared, other = " ".join(words(40, 8)), " ".join(words(30, 9))
