@@ -14,7 +14,6 @@ there in sequence, and can resume anywhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.bpe import SPLIT_PATTERN, parse_ranks, read_ranks
-from epipanel.llm.common import checkpointed, map_texts
+from epipanel.llm.common import map_texts
+from epipanel.session import fresh_path
 
 SEQUENCE_TOKENS = 512
 SHARD_SLOTS = 16_384
@@ -84,10 +84,14 @@ def order_sequences(
 
     def per_task():
         encode = worker_tokenizer(ranks.value).encode_ordinary
+        done = 0
 
         def handle(doc_id, text):
+            nonlocal done
             ids = np.array([*encode(text or ""), END_ID], dtype="<u2")
-            return doc_id, -(-len(ids) // sequence_tokens), len(ids), ids.tobytes()
+            first, count = done, -(-len(ids) // sequence_tokens)
+            done += count
+            return doc_id, first, count, len(ids), ids.tobytes()
 
         return handle
 
@@ -96,38 +100,37 @@ def order_sequences(
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")),
         ["id", "text"],
         per_task,
-        f"id {id_type}, sequences long, n_ids long, ids binary",
-    )
-    encoded = checkpointed(encoded.withColumn("stored_in", F.spark_partition_id()))
-
-    # Numbers: the stored partitions follow each other, and so do the texts in each.
-    sizes = encoded.groupBy("stored_in").agg(F.sum("sequences")).orderBy("stored_in").collect()
+        f"id {id_type}, first long, sequences long, n_ids long, ids binary",
+    ).withColumn("made_in", F.spark_partition_id())
+    # Stored with their numbers, which no lost executor can change any more.
+    path = fresh_path(spark, "token-ids")
+    encoded.write.option("compression", "zstd").parquet(path)
+    encoded = spark.read.schema(encoded.schema).parquet(path)
+
+    # Numbers: the tasks follow each other, and so do the texts in each.
+    sizes = encoded.groupBy("made_in").agg(F.sum("sequences")).orderBy("made_in").collect()
     starts, total = {}, 0
-    for partition, size in sizes:
-        starts[partition], total = total, total + size
-
-    @F.pandas_udf("long")
-    def first_number(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        done = 0
-        for partition, count in batches:
-            ends = count.cumsum() + done
-            yield ends - count + partition.map(starts)
-            done = ends.iloc[-1] if len(ends) else done
+    for task, size in sizes:
+        starts[task], total = total, total + size
 
-    @F.pandas_udf("long")
-    def slot(numbers: pd.Series) -> pd.Series:
-        return pd.Series(slots_of(numbers.to_numpy(), total, key))
+    @F.pandas_udf("array<long>")
+    def slots(task: pd.Series, first: pd.Series, count: pd.Series) -> pd.Series:
+        """The slots of all sequences of each text."""
+        ends = count.cumsum().to_numpy()
+        offsets = (task.map(starts) + first - ends + count).to_numpy()
+        numbers = np.repeat(offsets, count) + np.arange(count.sum())
+        return pd.Series(np.split(slots_of(numbers, total, key), ends[:-1]))
 
-    part = F.explode(F.sequence(F.lit(0), (F.col("sequences") - 1).cast("int"))).alias("part")
-    cut = encoded.withColumn("number", first_number("stored_in", "sequences"))
-    cut = cut.select("id", "number", "n_ids", "ids", part)
+    # One row goes to Python for each text, not for each sequence, so long texts are not copied.
+    cut = encoded.withColumn("slots", slots("made_in", "first", "sequences"))
+    cut = cut.select("id", "n_ids", "ids", F.posexplode("slots").alias("part", "slot"))
 
     width = 2 * sequence_tokens
     piece = F.substring("ids", F.col("part") * width + 1, F.lit(width))
     filling = F.unhex(F.lit(int(END_ID).to_bytes(2, "little").hex() * sequence_tokens))
     # The checksum is taken here, so a list of sequences without their tokens moves few bytes.
     placed = cut.select(
-        slot(F.col("number") + F.col("part")).alias("slot"),
+        "slot",
         F.col("id").alias(id_column),
         "part",
         F.least(F.col("n_ids") - F.col("part") * sequence_tokens, F.lit(sequence_tokens)).alias("n_tokens"),
