@@ -282,6 +282,21 @@ def test_sequences_have_one_slot_each_and_read_back(spark, tmp_path):
     assert training_order.order_sequences(docs.limit(0)).count() == 0
 
 
+def test_names_need_an_introduction_and_numbers_a_label():
+    """The persons and numbers are made up, and so are the words that could be names by their shape."""
+    field = pii.ShapeField()
+
+    def marked(text):
+        return [(text[a:b], kind) for a, b, kind in field.spans(text)]
+
+    assert marked("Thanks to Mr. Varga and Mrs. Ellen Whitcombe") == [("Varga", "name"), ("Ellen Whitcombe", "name")]
+    assert marked("My name is Clara Novak.") == [("Clara Novak", "name")]
+    assert marked("my SSN 123-45-6789 is old") == [("123-45-6789", "id")]
+    assert marked("found ghp_a8Kd93jfLq02mXzR7tYb5wVn1cEu6sPo4hGi in it") == [("ghp_a8Kd93jfLq02mXzR7tYb5wVn1cEu6sPo4hGi", "secret")]
+    for text in ("Errest " * 60, "Orla, " * 20, "it was so.\nErst. Eran thtion", "In. Hashti. Reed on", "see 123-45-6789 there"):
+        assert marked(text) == []
+
+
 def test_listed_sequences_stand_where_their_slot_says(spark, tmp_path):
     listed = queries.training_sequences(spark, data_dir("sf0.001"), str(tmp_path / "shards")).collect()
     shards = sorted((tmp_path / "shards").glob("part-*"))
