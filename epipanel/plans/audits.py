@@ -142,8 +142,11 @@ def duplicate_key_report(spark: SparkSession, tables_dir: str, as_of: AsOf = Non
         raw_cols = [c for c in read_feed(spark, tables_dir, f).columns]
         keyed = raw.withColumn("_detail", detail)
         key = ["_name", "_day", *extra]
-        whole = keyed.groupBy(*key, "_detail", *[c for c in raw_cols if c not in extra]).agg(
-            F.count(F.lit(1)).alias("_n"))
+        # Rows of one key are told apart by 128 bits of hash, so no whole row is shuffled.
+        # The hash skips nulls, so which columns are null goes into it as well.
+        values = [*raw_cols, *[F.col(c).isNull() for c in raw_cols]]
+        prints = [F.xxhash64(F.lit(seed), *values).alias(f"_print{seed}") for seed in (0, 1)]
+        whole = keyed.groupBy(*key, "_detail", *prints).agg(F.count(F.lit(1)).alias("_n"))
         per_key = whole.groupBy(*key).agg(
             F.first("_detail").alias("detail"), F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
         part = per_key.where(F.col("n_rows") >= 2).select(

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from epipanel.plans import models, panel, reports, revisions
+from epipanel.plans import audits, models, panel, reports, revisions
 from epipanel.sources.tables import read_feed, read_wide_county
 from epipanel.sources.webtables import parse_tables
 from tests.conftest import data_dir
@@ -84,6 +84,46 @@ def test_refresh_equals_a_rebuild_after_a_country_is_gone(spark, tmp_path):
     assert got.exceptAll(want).isEmpty()
 
 
+def test_refresh_rewrites_only_what_holds_changed_entities(spark, tmp_path):
+    tables, changed, stored = data_dir("sf0.001"), tmp_path / "changed", tmp_path / "stored"
+
+    def folders():
+        return {str(path): {f.name for f in path.glob("*.parquet")} for path in stored.glob("type=*/bucket=*")}
+
+    panel.panel_incremental_refresh(spark, tables, path=str(stored), buckets=1024)
+    before = folders()
+    changed.mkdir()
+    for name in os.listdir(tables):
+        if name != "country_daily.parquet":
+            (changed / name).symlink_to(os.path.join(tables, name))
+    countries = spark.read.parquet(tables + "/country_daily.parquet")
+    raised = countries.where("continent IS NOT NULL AND total_cases > 0").agg(F.min("location")).head()[0]
+    more = F.when(F.col("location") == raised, F.col("total_cases") + 1000).otherwise(F.col("total_cases"))
+    added = countries.where(F.col("location") == raised).withColumns({"location": F.lit("Newly Named"), "iso_code": F.lit("QQQ")})
+    countries.withColumn("total_cases", more).unionByName(added).write.parquet(str(changed / "country_daily.parquet"))
+    got = panel.panel_incremental_refresh(spark, str(changed), path=str(stored), buckets=1024)
+    want = panel.build_unified_panel(spark, str(changed))
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+    assert not got.where("name = 'newly named'").isEmpty()
+    after = folders()
+    assert 1 <= len([path for path in after if after[path] != before.get(path)]) <= 2
+
+
+def test_repeated_keys_count_rows_that_differ_only_in_what_is_null(spark, tmp_path):
+    tables = data_dir("sf0.001")
+    for name in os.listdir(tables):
+        if name != "state_hosp.parquet":
+            (tmp_path / name).symlink_to(os.path.join(tables, name))
+    feed = read_feed(spark, tables, "state_hosp")
+    first, second = [c for c, kind in feed.dtypes if kind in ("double", "bigint")][:2]
+    row = feed.limit(1).withColumns({first: F.lit(3).cast(feed.schema[first].dataType), second: F.lit(3).cast(feed.schema[second].dataType)})
+    row = spark.createDataFrame(row.collect(), feed.schema)
+    rows = row.unionAll(row).unionAll(row.withColumn(first, F.lit(None))).unionAll(row.withColumn(second, F.lit(None)))
+    rows.write.parquet(str(tmp_path / "state_hosp.parquet"))
+    found = audits.duplicate_key_report(spark, str(tmp_path)).where("feed = 'state_hosp'").collect()
+    assert [(r["n_rows"], r["n_distinct_rows"]) for r in found] == [(4, 3)]
+
+
 def test_county_doubling_days(spark):
     found = reports.county_doubling_time(spark, data_dir("sf0.001")).where("cases IS NOT NULL")
     one = found.where("doubling_days IS NOT NULL").orderBy("code", "county", "state").head()
