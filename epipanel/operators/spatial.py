@@ -4,12 +4,23 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.session import ship_by_value
+
+ship_by_value(__name__)
+
 EARTH_KM = 6371.0
 # Cells below this size would only cost rows.
 _LEAST_CELL_KM = 0.001
+# Areas are summed in blocks of so many cells along each axis, and so many values of each place at a time.
+_BLOCK_CELLS = 3
+_VALUES_AT_ONCE = 128
+# Distances that a task holds at once.
+_PAIRS_AT_ONCE = 4_000_000
 
 
 def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
@@ -19,13 +30,11 @@ def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column)
     return F.asin(F.sqrt(F.least(half, F.lit(1.0)))) * (2 * EARTH_KM)
 
 
-def places_within(places: DataFrame, radius_km: float, key: str = "uid", lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Pairs (``key``, ``near``) of places at most ``radius_km`` apart, each place with itself included.
+def cubes(radius_km: float, lat: str, lon: str) -> dict[str, Column]:
+    """The cube in space that holds a place; places within the radius are in the same cube or next to it.
 
-    Places are dealt to cubes in space whose edge is the straight line that spans the
-    radius, so every partner lies in the same cube or one next to it.  Unlike cells of
-    latitude and longitude, cubes need no care at the poles or the date line.  The join is
-    an equi-join on the cube; distances are only computed inside neighbouring cubes.
+    The edge is the straight line that spans the radius.  Unlike cells of latitude and
+    longitude, cubes need no care at the poles or the date line.
     """
     if radius_km < 0:
         raise ValueError(f"radius must not be negative, got {radius_km}")
@@ -33,7 +42,16 @@ def places_within(places: DataFrame, radius_km: float, key: str = "uid", lat: st
     edge = max(2 * EARTH_KM * math.sin(angle / 2) * (1 + 1e-9), _LEAST_CELL_KM)
     a, b = F.radians(lat), F.radians(lon)
     space = {"x": F.cos(a) * F.cos(b), "y": F.cos(a) * F.sin(b), "z": F.sin(a)}
-    placed = places.select(key, lat, lon, *(F.floor(v * EARTH_KM / edge).alias(axis) for axis, v in space.items()))
+    return {axis: F.floor(v * EARTH_KM / edge) for axis, v in space.items()}
+
+
+def places_within(places: DataFrame, radius_km: float, key: str = "uid", lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Pairs (``key``, ``near``) of places at most ``radius_km`` apart, each place with itself included.
+
+    The join is an equi-join on the cube; distances are only computed inside neighbouring cubes.
+    """
+    space = cubes(radius_km, lat, lon)
+    placed = places.select(key, lat, lon, *(cube.alias(axis) for axis, cube in space.items()))
     around = placed.withColumns({"dx": F.explode(F.sequence(F.lit(-1), F.lit(1)))})
     for axis in ("dy", "dz"):
         around = around.withColumn(axis, F.explode(F.sequence(F.lit(-1), F.lit(1))))
@@ -43,3 +61,63 @@ def places_within(places: DataFrame, radius_km: float, key: str = "uid", lat: st
     )
     apart = distance_km(F.col(lat), F.col(lon), F.col("near_lat"), F.col("near_lon"))
     return placed.join(around, list(space)).where(apart <= radius_km).select(key, "near")
+
+
+def sums_within(places: DataFrame, radius_km: float) -> DataFrame:
+    """For each place and position of ``values``: sums over all places at most ``radius_km`` away, itself included.
+
+    ``places`` has ``uid`` (unique), ``lat``, ``lon``, ``weight`` and ``values``, an array as long in
+    every row.  The result has ``uid``, ``at`` (the position), ``places`` (how many have a weight and
+    a value there), and the sums of their ``weight`` and ``value``, null if there are none.
+
+    The number of pairs grows with the square of the places in an area, so no row is made for a
+    pair.  Each place is sent once to every block of cubes that it can count for, and a block
+    adds up its places there.
+    """
+    axes = ("x", "y", "z")
+    placed = places.withColumns(cubes(radius_km, "lat", "lon"))
+    for axis in axes:
+        blocks = F.array_distinct(F.array(*[F.floor((F.col(axis) + step) / _BLOCK_CELLS) for step in (-1, 0, 1)]))
+        placed = placed.withColumn(f"block_{axis}", F.explode(blocks))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("values") - 1, F.lit(0)), F.lit(_VALUES_AT_ONCE))
+    placed = placed.withColumn("start", F.explode(starts)).withColumn(
+        "values", F.slice("values", F.col("start") + 1, F.lit(_VALUES_AT_ONCE)))
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        numbers = {c: rows[c].to_numpy() for c in ("uid", "lat", "lon", *axes)}
+        uid, lat, lon = numbers["uid"], np.radians(numbers["lat"]), np.radians(numbers["lon"])
+        cube = np.column_stack([numbers[axis] for axis in axes])
+        block = np.array([rows[f"block_{axis}"][0].as_py() for axis in axes])
+        own = (cube // _BLOCK_CELLS == block).all(axis=1)
+        flat = pa.concat_arrays([chunk.flatten() for chunk in rows["values"].chunks])
+        there = flat.is_valid().to_numpy(zero_copy_only=False).reshape(len(uid), -1)
+        there = there & rows["weight"].is_valid().to_numpy()[:, None]
+        value = np.where(there, flat.to_numpy(zero_copy_only=False).reshape(there.shape), 0.0)
+        weight = np.where(there, rows["weight"].to_numpy()[:, None], 0.0)
+        odd = ~np.isfinite(value)  # must not reach places further away
+        value, there = np.where(odd, 0.0, value), there.astype(float)
+        found = []
+        for middle in np.unique(cube[own], axis=0):
+            near = np.flatnonzero((np.abs(cube - middle) <= 1).all(axis=1))
+            mine = np.flatnonzero((cube == middle).all(axis=1))
+            for some in np.array_split(mine, math.ceil(len(mine) * len(near) / _PAIRS_AT_ONCE)):
+                a, b = lat[some][:, None], lat[near]
+                half = np.sin((b - a) / 2) ** 2 + np.cos(a) * np.cos(b) * np.sin((lon[near] - lon[some][:, None]) / 2) ** 2
+                close = (np.arcsin(np.sqrt(np.minimum(half, 1.0))) * (2 * EARTH_KM) <= radius_km).astype(float)
+                total = close @ value[near]
+                if odd[near].any():
+                    total[close @ odd[near] > 0] = np.nan
+                found.append((uid[some], close @ there[near], close @ weight[near], total))
+        width, start = there.shape[1], rows["start"][0].as_py()
+        if not found:
+            return pa.table({c: pa.array([], t) for c, t in kinds.items()})
+        uids, counts, weights, totals = (np.concatenate(part) for part in zip(*found, strict=True))
+        none = counts.ravel() == 0
+        columns = (
+            np.repeat(uids, width), np.tile(np.arange(start, start + width), len(uids)), counts.ravel().astype(np.int64))
+        sums = (pa.array(weights.ravel(), mask=none), pa.array(totals.ravel(), mask=none))
+        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds.values(), strict=False)] + list(sums), names=list(kinds))
+
+    kinds = {"uid": pa.int64(), "at": pa.int32(), "places": pa.int64(), "weight": pa.float64(), "value": pa.float64()}
+    keys = [f"block_{axis}" for axis in axes]
+    return placed.groupBy(*keys, "start").applyInArrow(add_up, "uid long, at int, places long, weight double, value double")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epipanel.operators.graph import linked_groups
 from epipanel.operators.reduce import largest_per_key
 from epipanel.operators.reshape import columns_from
-from epipanel.operators.spatial import places_within
+from epipanel.operators.spatial import places_within, sums_within
 from epipanel.plans.feeds import AsOf, county_cases_long, day_column_date
 from epipanel.session import stored
 from epipanel.sources.tables import COUNTY_DAY_OFFSET, read_wide_county
@@ -41,18 +41,9 @@ def neighbourhood_rates_from(cases: DataFrame, deaths: DataFrame, radius_km: flo
     changes, days = weekly_changes(cases)
     counties = located_counties(cases).select(
         F.col("UID").alias("uid"), F.col("Lat").alias("lat"), F.col("Long_").alias("lon"), changes.alias("changes"))
-    people = deaths.select(F.col("UID").alias("near"), F.when(F.col("Population") > 0, F.col("Population")).alias("people"))
-    around = places_within(counties, radius_km)
-    feeds = counties.select(F.col("uid").alias("near"), "changes").join(people, "near", "left")
-    # Arrays travel to the county they count for; days become rows only there.
-    gathered = around.join(feeds, "near").select("uid", "people", "changes").repartition("uid")
-    daily = gathered.select("uid", "people", F.posexplode("changes").alias("at", "change"))
-    counts = F.col("change").isNotNull() & F.col("people").isNotNull()
-    sums = daily.groupBy("uid", "at").agg(
-        F.count(F.when(counts, 1)).alias("counties"),
-        F.sum(F.when(counts, F.col("people"))).alias("pop"),
-        (F.sum(F.when(counts, F.col("change"))) / 7).alias("cases_ac"),
-    )
+    people = deaths.select(F.col("UID").alias("uid"), F.when(F.col("Population") > 0, F.col("Population")).alias("weight"))
+    sums = sums_within(counties.join(people, "uid", "left").withColumnRenamed("changes", "values"), radius_km).select(
+        "uid", "at", F.col("places").alias("counties"), F.col("weight").alias("pop"), (F.col("value") / 7).alias("cases_ac"))
     dates = F.expr("array(" + ", ".join(f"DATE'{day}'" for day in days) + ")")
     return sums.select(
         "uid", F.get(dates, F.col("at")).alias("date"), "counties", "pop", "cases_ac",

@@ -10,7 +10,7 @@ from fractions import Fraction
 import pytest
 
 from epipanel.operators.graph import linked_groups
-from epipanel.operators.spatial import EARTH_KM, places_within
+from epipanel.operators.spatial import EARTH_KM, places_within, sums_within
 from epipanel.plans.geography import allocate_unassigned, county_unassigned_allocated, neighbourhood_rates_from, outbreaks_from
 from epipanel.sources.tables import read_wide_county
 from tests.conftest import data_dir
@@ -33,6 +33,28 @@ def test_pairs_equal_those_of_all_distances(spark, radius):
     assert found == want
 
 
+@pytest.mark.parametrize("radius", [0.0, 150.0, 25_000.0])
+def test_sums_within_equal_those_of_all_distances(spark, radius):
+    draw = random.Random(5)
+    around = [(0, 0), (89.9, 10), (45, 179.9), (45, -179.9), (30, 30)]
+    places = [
+        (i, lat + draw.uniform(-3, 3) * (lat < 89), lon + draw.uniform(-3, 3), draw.choice([None, 5.0, 7.0]),
+         [draw.choice([None, float(draw.randrange(-9, 99))]) for _ in range(300)])
+        for i, (lat, lon) in enumerate(around * 12)
+    ]
+    rows = spark.createDataFrame(places, "uid long, lat double, lon double, weight double, values array<double>")
+    result = sums_within(rows, radius)
+    assert "Join" not in result._jdf.queryExecution().toString()  # no row is made for a pair
+    found = {(r["uid"], r["at"]): tuple(r)[2:] for r in result.collect()}
+    assert len(found) == len(places) * 300
+    for uid, *here, _, _ in places:
+        near = [p for p in places if p[0] == uid or kilometres(here, p[1:3]) <= radius]
+        for at in range(0, 300, 7):
+            counted = [(p[3], p[4][at]) for p in near if p[3] is not None and p[4][at] is not None]
+            sums = tuple(map(sum, zip(*counted, strict=True))) if counted else (None, None)
+            assert found[uid, at] == (len(counted), *sums)
+
+
 def test_neighbourhood_sums(spark):
     ids = "UID long, iso2 string, iso3 string, code3 long, FIPS double, Admin2 string, Province_State string, Country_Region string, Lat double, Long_ double, Combined_Key string"
     days = ", ".join(f"d_2020_01_{day:02} double" for day in (1, 2, 8, 9))
