@@ -328,18 +328,13 @@ def panel_quality_checks(spark: SparkSession, tables_dir: str, as_of: AsOf = Non
         F.count(F.when(negative, 1)).alias("negative_change"),
         F.count(F.when(all_null, 1)).alias("all_null"),
     )
-    aggs = []
-    for t in LEVELS:
-        is_t = F.col("type") == t
-        aggs += [
-            F.sum(F.when(is_t & (F.col("k") > 1), F.col("k"))).alias(f"repeated_key|{t}"),
-            F.sum(F.when(is_t, F.col("null_pop"))).alias(f"null_pop|{t}"),
-            F.sum(F.when(is_t, F.col("zero_pop"))).alias(f"zero_pop|{t}"),
-            F.sum(F.when(is_t, F.col("negative_change"))).alias(f"negative_change|{t}"),
-            F.sum(F.when(is_t, F.col("all_null"))).alias(f"all_null|{t}"),
-            F.count_distinct(F.when(is_t, F.col("name"))).alias(f"series|{t}"),
-        ]
-    wide = per_key.agg(*aggs)
+    # One row per series first, so that counting series needs no distinct names.
+    per_series = per_key.groupBy("type", "name").agg(
+        F.sum(F.when(F.col("k") > 1, F.col("k"))).alias("repeated_key"),
+        *[F.sum(c).alias(c) for c in ("null_pop", "zero_pop", "negative_change", "all_null")],
+        F.lit(1).alias("series"),
+    )
+    wide = per_series.agg(*[F.sum(F.when(F.col("type") == t, F.col(c))).alias(f"{c}|{t}") for c in CHECKS for t in LEVELS])
     pairs = ", ".join(f"'{c}', '{t}', CAST(COALESCE(`{c}|{t}`, 0) AS BIGINT)" for c in CHECKS for t in LEVELS)
     return wide.select(F.expr(f"stack({len(CHECKS) * len(LEVELS)}, {pairs}) as (check, type, n)"))
 
