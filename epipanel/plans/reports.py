@@ -317,6 +317,8 @@ def county_top_per_state(
     s = panel.county_panel_stats(spark, tables_dir, 7, as_of, stored)
     v = largest_per_key(s.where(F.col("cases_ac_pm").isNotNull()), ["name", "date"], ["cases_ac_pm"])
     v = v.withColumn("state", F.substring_index("name", ", ", 1))
+    if stored is None:
+        v = v.repartition(panel.series_partitions(spark, tables_dir, ("county",)), "state", "date")
     rank = F.row_number().over(Window.partitionBy("state", "date").orderBy(F.desc("cases_ac_pm"), F.asc("name")))
     return v.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
         "state", "date", "rank", "name", "cases_ac_pm")
