@@ -327,10 +327,8 @@ def county_top_per_state(
 def county_share_of_state(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Each county's share of its jurisdiction's summed county cases, per day."""
     c = feeds.county_cases_long(spark, tables_dir, as_of)
-    total = c.groupBy("state", "date").agg(F.sum("cases").alias("state_cases")).select(
-        F.col("state").alias("_state"), F.col("date").alias("_date"), "state_cases")
-    same = F.col("state").eqNullSafe(F.col("_state")) & F.col("date").eqNullSafe(F.col("_date"))
-    return c.join(total, same, "left").select(
+    c = c.repartition(panel.series_partitions(spark, tables_dir, ("county",)), "state", "date")
+    return c.withColumn("state_cases", F.sum("cases").over(Window.partitionBy("state", "date"))).select(
         "code", "county", "state", "date", "cases", "state_cases",
         F.when(F.col("state_cases") != 0, F.try_divide("cases", "state_cases")).alias("share"),
     )
