@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import DATE_FLOOR, as_of_column, clamp_date, compact_date, try_parse_date
 from epipanel.functions.text import (
-    _OUTER_SPACE,
     canonical_country,
     canonical_state,
     clean_name,
     null_tokens,
+    strip_spaces,
 )
 from epipanel.plans import feeds, panel
 from epipanel.plans.feeds import AsOf
@@ -347,7 +347,7 @@ _NULL_WORDS = ("", "NA", "N/A", "null", "NaN")
 
 def rule_flags(spec: FeedSpec, as_of: AsOf = None) -> dict[str, Column]:
     """Boolean column per rule for one raw feed row."""
-    ent = F.regexp_replace(F.col(spec.entity), _OUTER_SPACE, "")
+    ent = strip_spaces(spec.entity)
     if spec.fmt is None:
         text = F.col(spec.date).cast("string")
         parsed = F.try_to_date(text, "yyyyMMdd")

@@ -17,6 +17,7 @@ from epipanel.functions import (
     round_cents,
     to_number,
 )
+from epipanel.functions.text import strip_spaces
 
 
 def one_col(spark, values, type_="string"):
@@ -88,3 +89,10 @@ def test_parse_date_fails_on_bad_text(spark):
     with pytest.raises(Exception, match="unparseable"):
         df.select(parse_date("x", "MM/dd/yyyy")).collect()
     assert df.limit(1).select(parse_date(F.col("x"), "MM/dd/yyyy")).first()[0] == dt.date(2021, 1, 2)
+
+
+def test_outer_spaces_are_those_of_any_script(spark):
+    spaces = [chr(i) for i in range(0x3001) if chr(i).isspace()]
+    raw = [f"{space}a{space}b{space}" for space in spaces] + ["\u200bx\u200b", " ", None]
+    got = [r[0] for r in one_col(spark, raw).select(strip_spaces("x")).collect()]
+    assert got == [text if text is None else text.strip() for text in raw]
