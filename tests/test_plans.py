@@ -12,12 +12,13 @@ import math
 import random
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epipanel.operators.series import add_series_stats, fill_calendar
-from epipanel.plans import panel
+from epipanel.plans import audits, panel, reports
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -54,6 +55,26 @@ def test_panel_statistics_plan_one_shuffle_and_one_window(spark):
     assert "hashpartitioning(type" in plan
 
 
+@pytest.mark.parametrize("job", [
+    panel.panel_stats, panel.county_panel_stats_weekly, audits.panel_quality_checks, reports.county_top_per_state,
+    reports.county_share_of_state, reports.case_fatality_ratio,
+])
+def test_tasks_are_given_few_series_each(spark, monkeypatch, job):
+    tables = data_dir("sf0.001")
+    monkeypatch.setattr(panel, "SERIES_PER_TASK", 3)
+    counties = spark.read.parquet(tables + "/county_cases_wide.parquet").count()
+    states = spark.read.parquet(tables + "/state_postal.parquet").count()
+    assert f", {math.ceil((counties + states) / 3)}), REPARTITION_BY_NUM" in formatted_plan(job(spark, tables))
+
+
+def test_refreshed_panel_is_written_in_files_of_few_series(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(panel, "SERIES_PER_TASK", 1)
+    stored = str(tmp_path / "stored")
+    panel.panel_incremental_refresh(spark, data_dir("sf0.001"), path=stored, buckets=2)
+    counties = spark.read.parquet(stored).where("type = 'county'").groupBy(F.input_file_name()).agg(F.count_distinct("name").alias("n"))
+    assert counties.agg(F.max("n")).first()[0] <= 10
+
+
 def test_published_extract_never_scans_county_files(spark):
     tables = data_dir("sf0.001")
     rows = panel.published_rows(panel.panel_stats(spark, tables, 7, levels=("state", "country")))
