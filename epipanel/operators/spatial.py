@@ -16,6 +16,7 @@ ship_by_value(__name__)
 EARTH_KM = 6371.0
 # Cells below this size would only cost rows.
 _LEAST_CELL_KM = 0.001
+_AXES = ("x", "y", "z")
 # Areas are summed in blocks of so many cells along each axis, and so many values of each place at a time.
 _BLOCK_CELLS = 3
 _VALUES_AT_ONCE = 128
@@ -63,6 +64,47 @@ def places_within(places: DataFrame, radius_km: float, key: str = "uid", lat: st
     return placed.join(around, list(space)).where(apart <= radius_km).select(key, "near")
 
 
+def dealt_to_blocks(places: DataFrame, radius_km: float) -> tuple[DataFrame, list[str]]:
+    """Each place once for every block of cubes that it or a place within the radius lies in, and the block's columns."""
+    placed = places.withColumns(cubes(radius_km, "lat", "lon"))
+    for axis in _AXES:
+        blocks = F.array_distinct(F.array(*[F.floor((F.col(axis) + step) / _BLOCK_CELLS) for step in (-1, 0, 1)]))
+        placed = placed.withColumn(f"block_{axis}", F.explode(blocks))
+    return placed, [f"block_{axis}" for axis in _AXES]
+
+
+def chained_within(places: DataFrame, radius_km: float, keys: list[str]) -> DataFrame:
+    """Links (``a``, ``b``) that join the same places as those between all places at most ``radius_km`` apart.
+
+    Only places with equal ``keys`` are linked; ``places`` has a ``node`` (a whole number), ``lat`` and ``lon``.
+    Pairs grow with the square of the places in an area.  A block links each of its places to the
+    smallest one that chains of near places reach inside it, so links grow with the places.
+    """
+    def chain(rows: pa.Table) -> pa.Table:
+        node, lat, lon = rows["node"].to_numpy(), np.radians(rows["lat"].to_numpy()), np.radians(rows["lon"].to_numpy())
+        first, left = node.copy(), np.arange(len(node))
+        while len(left):
+            group, ahead, left = [left[:1]], left[:1], left[1:]
+            while len(ahead) and len(left):
+                some, ahead = np.split(ahead, [min(len(ahead), max(1, _PAIRS_AT_ONCE // len(left)))])
+                near = within(lat, lon, some, left, radius_km).any(axis=0)
+                group.append(left[near])
+                ahead, left = np.concatenate([ahead, left[near]]), left[~near]
+            members = np.concatenate(group)
+            first[members] = node[members].min()
+        return pa.table({"a": node, "b": first})
+
+    placed, blocks = dealt_to_blocks(places, radius_km)
+    return placed.groupBy(*keys, *blocks).applyInArrow(chain, "a long, b long").where("a != b")
+
+
+def within(lat: np.ndarray, lon: np.ndarray, some: np.ndarray, others: np.ndarray, radius_km: float) -> np.ndarray:
+    """Which of the ``others`` (columns) are near each of ``some`` (rows), all given by their positions in radians."""
+    a, b = lat[some][:, None], lat[others]
+    half = np.sin((b - a) / 2) ** 2 + np.cos(a) * np.cos(b) * np.sin((lon[others] - lon[some][:, None]) / 2) ** 2
+    return np.arcsin(np.sqrt(np.minimum(half, 1.0))) * (2 * EARTH_KM) <= radius_km
+
+
 def sums_within(places: DataFrame, radius_km: float) -> DataFrame:
     """For each place and position of ``values``: sums over all places at most ``radius_km`` away, itself included.
 
@@ -74,20 +116,16 @@ def sums_within(places: DataFrame, radius_km: float) -> DataFrame:
     pair.  Each place is sent once to every block of cubes that it can count for, and a block
     adds up its places there.
     """
-    axes = ("x", "y", "z")
-    placed = places.withColumns(cubes(radius_km, "lat", "lon"))
-    for axis in axes:
-        blocks = F.array_distinct(F.array(*[F.floor((F.col(axis) + step) / _BLOCK_CELLS) for step in (-1, 0, 1)]))
-        placed = placed.withColumn(f"block_{axis}", F.explode(blocks))
+    placed, keys = dealt_to_blocks(places, radius_km)
     starts = F.sequence(F.lit(0), F.greatest(F.size("values") - 1, F.lit(0)), F.lit(_VALUES_AT_ONCE))
     placed = placed.withColumn("start", F.explode(starts)).withColumn(
         "values", F.slice("values", F.col("start") + 1, F.lit(_VALUES_AT_ONCE)))
 
     def add_up(rows: pa.Table) -> pa.Table:
-        numbers = {c: rows[c].to_numpy() for c in ("uid", "lat", "lon", *axes)}
+        numbers = {c: rows[c].to_numpy() for c in ("uid", "lat", "lon", *_AXES)}
         uid, lat, lon = numbers["uid"], np.radians(numbers["lat"]), np.radians(numbers["lon"])
-        cube = np.column_stack([numbers[axis] for axis in axes])
-        block = np.array([rows[f"block_{axis}"][0].as_py() for axis in axes])
+        cube = np.column_stack([numbers[axis] for axis in _AXES])
+        block = np.array([rows[key][0].as_py() for key in keys])
         own = (cube // _BLOCK_CELLS == block).all(axis=1)
         flat = pa.concat_arrays([chunk.flatten() for chunk in rows["values"].chunks])
         there = flat.is_valid().to_numpy(zero_copy_only=False).reshape(len(uid), -1)
@@ -101,9 +139,7 @@ def sums_within(places: DataFrame, radius_km: float) -> DataFrame:
             near = np.flatnonzero((np.abs(cube - middle) <= 1).all(axis=1))
             mine = np.flatnonzero((cube == middle).all(axis=1))
             for some in np.array_split(mine, math.ceil(len(mine) * len(near) / _PAIRS_AT_ONCE)):
-                a, b = lat[some][:, None], lat[near]
-                half = np.sin((b - a) / 2) ** 2 + np.cos(a) * np.cos(b) * np.sin((lon[near] - lon[some][:, None]) / 2) ** 2
-                close = (np.arcsin(np.sqrt(np.minimum(half, 1.0))) * (2 * EARTH_KM) <= radius_km).astype(float)
+                close = within(lat, lon, some, near, radius_km).astype(float)
                 total = close @ value[near]
                 if odd[near].any():
                     total[close @ odd[near] > 0] = np.nan
@@ -119,5 +155,4 @@ def sums_within(places: DataFrame, radius_km: float) -> DataFrame:
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds.values(), strict=False)] + list(sums), names=list(kinds))
 
     kinds = {"uid": pa.int64(), "at": pa.int32(), "places": pa.int64(), "weight": pa.float64(), "value": pa.float64()}
-    keys = [f"block_{axis}" for axis in axes]
     return placed.groupBy(*keys, "start").applyInArrow(add_up, "uid long, at int, places long, weight double, value double")

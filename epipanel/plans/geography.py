@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epipanel.operators.graph import linked_groups
 from epipanel.operators.reduce import largest_per_key
 from epipanel.operators.reshape import columns_from
-from epipanel.operators.spatial import places_within, sums_within
+from epipanel.operators.spatial import chained_within, sums_within
 from epipanel.plans.feeds import AsOf, county_cases_long, day_column_date
 from epipanel.session import stored
 from epipanel.sources.tables import COUNTY_DAY_OFFSET, read_wide_county
@@ -72,18 +72,17 @@ def outbreaks_from(cases: DataFrame, deaths: DataFrame, radius_km: float = RADIU
         F.col("UID").alias("uid"), F.col("Lat").alias("lat"), F.col("Long_").alias("lon"), changes.alias("changes"))
     dates = F.expr("array(" + ", ".join(f"DATE'{day}'" for day in days) + ")")
     people = deaths.where("Population > 0").select(F.col("UID").alias("uid"), F.col("Population").alias("people"))
-    daily = counties.join(people, "uid").select("uid", "people", F.posexplode("changes").alias("at", "new"))
-    weekly = daily.select("uid", "people", "new", F.get(dates, F.col("at")).alias("week")).where(F.dayofweek("week") == 7)
+    daily = counties.join(people, "uid").select("uid", "lat", "lon", "people", F.posexplode("changes").alias("at", "new"))
+    weekly = daily.select("uid", "lat", "lon", "people", "new", F.get(dates, F.col("at")).alias("week")).where(F.dayofweek("week") == 7)
     node = F.col("uid") * 1_000_000 + F.unix_date("week")
-    hot = weekly.where(F.col("new") / 7 / F.col("people") * 1e6 >= min_rate).select("uid", "week", "new", node.alias("node"))
+    hot = weekly.where(F.col("new") / 7 / F.col("people") * 1e6 >= min_rate).select(
+        "uid", "lat", "lon", "week", "new", node.alias("node"))
     # Used several times below.  Stored, the file with its column for each day is read and planned once.
     hot = stored(hot, "hot-weeks")
 
     following = hot.select("uid", F.date_sub("week", 7).alias("week"), F.col("node").alias("b"))
     in_time = hot.join(following, ["uid", "week"]).select(F.col("node").alias("a"), "b")
-    near = places_within(counties.select("uid", "lat", "lon"), radius_km).where("uid < near")
-    others = hot.select(F.col("uid").alias("near"), "week", F.col("node").alias("b"))
-    in_space = hot.join(near, "uid").join(others, ["near", "week"]).select(F.col("node").alias("a"), "b")
+    in_space = chained_within(hot.select("week", "node", "lat", "lon"), radius_km, ["week"])
 
     found = hot.join(linked_groups(hot, in_time.unionAll(in_space)), "node")
     peaks = found.groupBy("group", "week").agg(F.sum("new").alias("new")).groupBy("group").agg(

@@ -10,7 +10,7 @@ from fractions import Fraction
 import pytest
 
 from epipanel.operators.graph import linked_groups
-from epipanel.operators.spatial import EARTH_KM, places_within, sums_within
+from epipanel.operators.spatial import EARTH_KM, chained_within, places_within, sums_within
 from epipanel.plans.geography import allocate_unassigned, county_unassigned_allocated, neighbourhood_rates_from, outbreaks_from
 from epipanel.sources.tables import read_wide_county
 from tests.conftest import data_dir
@@ -55,6 +55,17 @@ def test_sums_within_equal_those_of_all_distances(spark, radius):
             assert found[uid, at] == (len(counted), *sums)
 
 
+def test_chained_places_are_those_of_all_pairs_by_few_links(spark):
+    draw = random.Random(8)
+    places = {i: (draw.uniform(40, 50), draw.uniform(-5, 15)) for i in range(400)}
+    rows = spark.createDataFrame([(i, i % 2, *p) for i, p in places.items()], "node long, week int, lat double, lon double")
+    links = [tuple(r) for r in chained_within(rows, 60.0, ["week"]).collect()]
+    pairs = [(i, j) for i in places for j in range(i % 2, i, 2) if kilometres(places[i], places[j]) <= 60]
+    assert joined(places, links) == joined(places, pairs)
+    crowd = spark.createDataFrame([(i, 0, 50.0 + i / 1e4, 10.0) for i in range(300)], "node long, week int, lat double, lon double")
+    assert chained_within(crowd, 60.0, ["week"]).count() <= 8 * 300  # 44,850 pairs
+
+
 def test_neighbourhood_sums(spark):
     ids = "UID long, iso2 string, iso3 string, code3 long, FIPS double, Admin2 string, Province_State string, Country_Region string, Lat double, Long_ double, Combined_Key string"
     days = ", ".join(f"d_2020_01_{day:02} double" for day in (1, 2, 8, 9))
