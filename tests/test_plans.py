@@ -67,6 +67,11 @@ def test_tasks_are_given_few_series_each(spark, monkeypatch, job):
     assert f", {math.ceil((counties + states) / 3)}), REPARTITION_BY_NUM" in formatted_plan(job(spark, tables))
 
 
+def test_county_files_are_joined_without_a_broadcast(spark):
+    plan = formatted_plan(panel.county_panel(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.M)) == 1
+
+
 def test_refreshed_panel_is_written_in_files_of_few_series(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(panel, "SERIES_PER_TASK", 1)
     stored = str(tmp_path / "stored")
