@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epipanel.operators.series import add_series_stats, fill_calendar
-from epipanel.plans import audits, panel, reports
+from epipanel.plans import audits, panel, releases, reports
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -72,6 +72,15 @@ def test_county_files_are_joined_without_a_broadcast(spark):
     assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.M)) == 1
 
 
+@pytest.mark.parametrize("job", [panel.state_panel, releases.release_as_filed])
+def test_jurisdiction_feeds_are_joined_by_few_series_each(spark, monkeypatch, job):
+    tables = data_dir("sf0.1")
+    monkeypatch.setattr(panel, "SERIES_PER_TASK", 2)
+    states = spark.read.parquet(tables + "/state_postal.parquet").count()
+    spread = rf"hashpartitioning\(name#\d+, date#\d+, {math.ceil(states / 2)}\), REPARTITION_BY_NUM"
+    assert len(re.findall(spread, formatted_plan(job(spark, tables)))) == 6
+
+
 def test_refreshed_panel_is_written_in_files_of_few_series(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(panel, "SERIES_PER_TASK", 1)
     stored = str(tmp_path / "stored")
