@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.bpe import SPLIT_PATTERN, parse_ranks, read_ranks
 from epipanel.llm.common import map_texts
-from epipanel.session import fresh_path
+from epipanel.session import fresh_path, shuffles_dropped
 
 SEQUENCE_TOKENS = 512
 SHARD_SLOTS = 16_384
+#: Shards are written in so many turns, so that only this part of all tokens is in shuffle files at once.
+WRITE_TURNS = 4
 #: The id after the last token of the vocabulary ends each text and fills its last sequence.
 END_ID = 50_256
 ROUNDS = 4
@@ -78,6 +80,9 @@ def order_sequences(
     by which a reader can check a record.  Null and empty texts are one
     sequence with nothing but end marks.  Repeated rows get sequences
     of their own; other columns are ignored.  An empty table has no sequences.
+
+    Each task has one shard of every turn in which ``write_shards`` writes them, in slot
+    order.  The metadata of ``shard`` holds the number of ``shards``.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(spark, tokenizer_dir))
@@ -123,7 +128,8 @@ def order_sequences(
 
     # One row goes to Python for each text, not for each sequence, so long texts are not copied.
     cut = encoded.withColumn("slots", slots("made_in", "first", "sequences"))
-    cut = cut.select("id", "n_ids", "ids", F.posexplode("slots").alias("part", "slot"))
+    # No text is without slots. The outer form spares a filter on that, which would compute them twice.
+    cut = cut.select("id", "n_ids", "ids", F.posexplode_outer("slots").alias("part", "slot"))
 
     width = 2 * sequence_tokens
     piece = F.substring("ids", F.col("part") * width + 1, F.lit(width))
@@ -140,17 +146,37 @@ def order_sequences(
     shard = F.floor(F.col("slot") / shard_slots).cast("int")
     return (
         placed.withColumn("shard", shard)
-        .repartitionById(shards, F.col("shard"))
+        .withMetadata("shard", {"shards": shards})
+        .repartitionById(_shards_in_turn(shards), F.col("shard") % _shards_in_turn(shards))
         .sortWithinPartitions("slot")
         .select("slot", "shard", id_column, "part", "n_tokens", "tokens", "crc")
     )
 
 
+def _shards_in_turn(shards: int) -> int:
+    return -(-shards // WRITE_TURNS)
+
+
 def write_shards(ordered: DataFrame, path: str) -> None:
     """Write one file for each shard: its sequences in slot order, each ended by one byte.
 
     A record is two bytes a token and a line end, so slot s starts at byte
     (s mod ``shard_slots``) times (2 x ``sequence_tokens`` + 1) of its shard's file.
     The writer commits whole files, so a lost executor leaves no half shard.
+
+    Neighbouring shards are written in one turn, and its shuffle files are dropped before
+    the next.  The two numbers in a file's name add up to its shard, and sorted names follow
+    the shards.  ``_SUCCESS`` appears after the last turn.
     """
-    ordered.select(F.col("tokens").cast("string").alias("value")).write.text(path)
+    shards = ordered.schema["shard"].metadata["shards"]
+    step = _shards_in_turn(shards)
+    with shuffles_dropped(ordered.sparkSession):
+        for first in range(0, shards, step):
+            turn = ordered.where(F.col("shard").between(first, first + step - 1))
+            (
+                turn.select(F.col("tokens").cast("string").alias("value"))
+                .write.mode("append" if first else "errorifexists")
+                .option("mapreduce.output.basename", f"part-{first:05d}")
+                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", first + step >= shards)
+                .text(path)
+            )

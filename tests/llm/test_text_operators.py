@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -282,6 +283,26 @@ def test_sequences_have_one_slot_each_and_read_back(spark, tmp_path):
     assert training_order.order_sequences(docs.limit(0)).count() == 0
 
 
+def test_shards_are_written_in_turns_that_leave_no_shuffle_files(spark, tmp_path):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for top in disk.localDirsString() for _, _, names in os.walk(top) for name in names if name.startswith("shuffle_")}
+
+    docs = rows_of(spark, [" ".join(words(n * 7, n)) for n in range(60)])
+    ordered = training_order.order_sequences(docs, sequence_tokens=32, shard_slots=50)
+    shards = ordered.agg(F.max("shard")).first()[0] + 1
+    before = shuffle_files()
+    training_order.write_shards(ordered, str(tmp_path / "shards"))
+    until = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    numbers = [[int(n) for n in s.name.split("-")[1:3]] for s in sorted((tmp_path / "shards").glob("part-*"))]
+    assert [first + place for first, place in numbers] == list(range(shards))
+    assert len({first for first, _ in numbers}) == training_order.WRITE_TURNS
+
+
 def test_names_need_an_introduction_and_numbers_a_label():
     """The persons and numbers are made up, and so are the words that could be names by their shape."""
     field = pii.ShapeField()
